@@ -86,6 +86,9 @@ class Warehouse:
                 self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
                 self.spark.sql(f"CREATE TABLE {layer}.{table} USING parquet "
                                f"LOCATION '{self.path(layer, table)}'")
+                if layer == "staging" and table == FACT_TABLE:
+                    # The fact is partitioned by day; register its partitions.
+                    self.spark.sql(f"ALTER TABLE {layer}.{table} RECOVER PARTITIONS")
 
     # -- publishing ----------------------------------------------------------
 

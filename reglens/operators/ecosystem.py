@@ -345,3 +345,137 @@ def crate_health_report(crates: DataFrame, versions: DataFrame, owners: DataFram
         F.coalesce(F.col("owners").cast("bigint"), zero).alias("owners"),
         F.coalesce(F.col("normal_dependents").cast("bigint"), zero).alias("normal_dependents"),
         F.coalesce(F.col("fact_downloads").cast("bigint"), zero).alias("fact_downloads"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over the raw tables registered as views under
+# their own names) stating what the figures above return; tests compare the
+# DataFrame plans with it.
+
+_FACT = "(SELECT version_id, downloads, date FROM version_downloads WHERE downloads >= 0)"
+_UTC = "CAST(CAST({c} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)"
+
+RESOLVE_OWNERS_SQL = f"""
+WITH l AS (SELECT 0::BIGINT AS kind, id, gh_login AS login, gh_id IN (-1, 0) AS deleted FROM users
+           UNION ALL SELECT 1::BIGINT, id, login, false FROM teams)
+SELECT o.crate_id, o.owner_id, o.owner_kind, l.login, l.deleted AS deleted_user,
+       {_UTC.format(c='o.created_at')} AS created_at, o.created_by
+FROM crate_owners o LEFT JOIN l ON l.kind = o.owner_kind AND l.id = o.owner_id"""
+
+OWNER_PORTFOLIO_SQL = f"""
+WITH l AS (SELECT 0::BIGINT AS kind, id, gh_login AS login FROM users
+           UNION ALL SELECT 1::BIGINT, id, login FROM teams),
+p AS (SELECT owner_kind, owner_id, crate_id, min({_UTC.format(c='created_at')}) AS first_owned
+      FROM crate_owners GROUP BY ALL),
+d AS (SELECT crate_id, sum(downloads) AS downloads FROM crate_downloads GROUP BY crate_id)
+SELECT p.owner_kind, p.owner_id, l.login, count(*) AS crates,
+       CAST(coalesce(sum(d.downloads), 0) AS BIGINT) AS downloads, min(p.first_owned) AS first_owned
+FROM p LEFT JOIN d USING (crate_id) LEFT JOIN l ON l.kind = p.owner_kind AND l.id = p.owner_id
+GROUP BY p.owner_kind, p.owner_id, l.login"""
+
+ABANDONED_CRATES_SQL = """
+WITH f AS (SELECT o.crate_id, o.owner_id,
+                  o.owner_kind = 0 AND o.owner_id IN (SELECT id FROM users WHERE gh_id IN (-1, 0)) AS gone
+           FROM crate_owners o),
+g AS (SELECT crate_id, bool_and(coalesce(gone, false)) AS all_gone, count(DISTINCT owner_id) AS owners
+      FROM f GROUP BY crate_id)
+SELECT c.id AS crate_id, c.name, g.owners FROM crates c JOIN g ON g.crate_id = c.id WHERE g.all_gone"""
+
+_ANCESTORS = """anc AS (SELECT d.id AS category_id, c.id AS ancestor_id FROM categories d JOIN categories c
+            ON d.slug = c.slug OR starts_with(d.slug, c.slug || '::'))"""
+
+CATEGORY_ROLLUP_SQL = f"""
+WITH {_ANCESTORS},
+known AS (SELECT * FROM crates_categories WHERE category_id IN (SELECT id FROM categories)),
+direct AS (SELECT category_id, count(DISTINCT crate_id) AS n FROM known GROUP BY 1),
+total AS (SELECT a.ancestor_id AS category_id, count(DISTINCT k.crate_id) AS n
+          FROM known k JOIN anc a ON a.category_id = k.category_id GROUP BY 1)
+SELECT c.id AS category_id, c.slug, coalesce(direct.n, 0) AS direct_crates, coalesce(total.n, 0) AS total_crates
+FROM categories c LEFT JOIN direct ON direct.category_id = c.id LEFT JOIN total ON total.category_id = c.id"""
+
+CATEGORY_DOWNLOADS_SQL = f"""
+WITH {_ANCESTORS},
+pkg AS (SELECT v.crate_id, sum(f.downloads) AS downloads FROM {_FACT} f JOIN versions v ON v.id = f.version_id
+        GROUP BY v.crate_id),
+pairs AS (SELECT DISTINCT a.ancestor_id AS category_id, k.crate_id FROM crates_categories k
+          JOIN anc a ON a.category_id = k.category_id),
+per AS (SELECT p.category_id, count(*) AS crates, coalesce(sum(pkg.downloads), 0) AS downloads
+        FROM pairs p LEFT JOIN pkg USING (crate_id) GROUP BY 1)
+SELECT c.id AS category_id, c.slug, coalesce(per.crates, 0) AS crates,
+       CAST(coalesce(per.downloads, 0) AS BIGINT) AS downloads
+FROM categories c LEFT JOIN per ON per.category_id = c.id"""
+
+TOP_CRATES_PER_CATEGORY_SQL = f"""
+WITH pkg AS (SELECT v.crate_id, sum(f.downloads) AS downloads FROM {_FACT} f
+             JOIN versions v ON v.id = f.version_id GROUP BY v.crate_id),
+pairs AS (SELECT DISTINCT category_id, crate_id FROM crates_categories),
+s AS (SELECT p.category_id, p.crate_id, CAST(coalesce(pkg.downloads, 0) AS BIGINT) AS downloads
+      FROM pairs p LEFT JOIN pkg USING (crate_id)),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY category_id ORDER BY downloads DESC, crate_id) AS INTEGER) AS rank FROM s)
+SELECT category_id, rank, crate_id, downloads FROM r WHERE rank <= 5"""
+
+PARSE_SEMVER_SQL = r"""
+WITH p AS (SELECT id, num, regexp_matches(num, '^([0-9]+)\.([0-9]+)\.([0-9]+)(-[^+]*)?(\+.*)?$') AS ok FROM versions)
+SELECT id AS version_id,
+  CASE WHEN ok THEN CAST(regexp_extract(num, '^([0-9]+)', 1) AS BIGINT) END AS major,
+  CASE WHEN ok THEN CAST(regexp_extract(num, '^[0-9]+\.([0-9]+)', 1) AS BIGINT) END AS minor,
+  CASE WHEN ok THEN CAST(regexp_extract(num, '^[0-9]+\.[0-9]+\.([0-9]+)', 1) AS BIGINT) END AS patch,
+  CASE WHEN ok AND regexp_matches(split_part(num, '+', 1), '-') THEN regexp_extract(split_part(num, '+', 1), '-(.*)$', 1) END AS pre,
+  CASE WHEN ok AND strpos(num, '+') > 0 THEN substr(num, strpos(num, '+') + 1) END AS build
+FROM p"""
+
+RELEASE_CADENCE_SQL = f"""
+WITH v AS (SELECT crate_id, id, {_UTC.format(c='created_at')} AS ts FROM versions),
+g AS (SELECT crate_id, ts, epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY crate_id ORDER BY ts, id)) AS gap FROM v)
+SELECT crate_id, count(*) AS versions, min(ts) AS first_release, max(ts) AS last_release,
+       quantile_cont(gap / 86400000000.0, 0.5)::DOUBLE AS median_gap_days
+FROM g GROUP BY crate_id HAVING count(*) >= 2"""
+
+LICENSE_MIX_SQL = """
+WITH l AS (SELECT v.license FROM default_versions d JOIN versions v ON v.id = d.version_id)
+SELECT license, count(*) AS crates, (count(*) * 100.0 / (SELECT count(*) FROM l))::DOUBLE AS share_pct
+FROM l GROUP BY license"""
+
+EDITION_ADOPTION_SQL = f"""
+WITH c AS (SELECT CAST(year({_UTC.format(c='created_at')}) AS BIGINT) AS year, edition, count(*) AS versions
+           FROM versions GROUP BY ALL)
+SELECT year, edition, versions, (versions * 100.0 / sum(versions) OVER (PARTITION BY year))::DOUBLE AS pct FROM c"""
+
+REVERSE_DEPENDENCIES_SQL = """
+SELECT d.crate_id, d.kind, count(DISTINCT dv.crate_id) AS dependents
+FROM dependencies d JOIN default_versions dv ON dv.version_id = d.version_id GROUP BY d.crate_id, d.kind"""
+
+CRATE_DOWNLOAD_TREND_SQL = f"""
+SELECT v.crate_id, c.name, CAST(date_trunc('month', f.date) AS DATE) AS month,
+       CAST(sum(f.downloads) AS BIGINT) AS downloads
+FROM {_FACT} f JOIN versions v ON v.id = f.version_id LEFT JOIN crates c ON c.id = v.crate_id
+GROUP BY v.crate_id, c.name, month"""
+
+DOWNLOAD_GROWTH_MOM_SQL = f"""
+WITH m AS (SELECT v.crate_id, CAST(date_trunc('month', f.date) AS DATE) AS month,
+                  CAST(sum(f.downloads) AS BIGINT) AS downloads
+           FROM {_FACT} f JOIN versions v ON v.id = f.version_id GROUP BY ALL)
+SELECT m.crate_id, m.month, m.downloads, p.downloads AS prev_downloads,
+       CASE WHEN p.downloads <> 0 THEN (m.downloads - p.downloads) * 100.0 / p.downloads END::DOUBLE AS growth_pct
+FROM m LEFT JOIN m p ON p.crate_id = m.crate_id AND p.month = m.month - INTERVAL 1 MONTH"""
+
+YANKED_DOWNLOADS_MONTHLY_SQL = f"""
+WITH m AS (SELECT CAST(date_trunc('month', f.date) AS DATE) AS month,
+  CAST(coalesce(sum(f.downloads) FILTER (WHERE v.yanked = 't'), 0) AS BIGINT) AS yanked_downloads,
+  CAST(coalesce(sum(f.downloads) FILTER (WHERE v.yanked = 'f'), 0) AS BIGINT) AS live_downloads
+  FROM {_FACT} f JOIN versions v ON v.id = f.version_id GROUP BY 1)
+SELECT *, CASE WHEN yanked_downloads + live_downloads <> 0
+  THEN yanked_downloads * 100.0 / (yanked_downloads + live_downloads) END::DOUBLE AS yanked_pct
+FROM m ORDER BY month"""
+
+RECONCILE_COUNTERS_SQL = """
+WITH a AS (SELECT 'categories.crates_cnt' AS counter, c.id AS entity_id, c.crates_cnt AS stored,
+                  coalesce((SELECT count(DISTINCT crate_id) FROM crates_categories k WHERE k.category_id = c.id), 0) AS computed
+           FROM categories c),
+b AS (SELECT 'default_versions.num_versions', d.crate_id, d.num_versions,
+             coalesce((SELECT count(*) FROM versions v WHERE v.crate_id = d.crate_id), 0) FROM default_versions d),
+e AS (SELECT 'crate_downloads.downloads', d.crate_id, d.downloads,
+             CAST(coalesce((SELECT sum(v.downloads) FROM versions v WHERE v.crate_id = d.crate_id), 0) AS BIGINT)
+      FROM crate_downloads d)
+SELECT * FROM (SELECT * FROM a UNION ALL SELECT * FROM b UNION ALL SELECT * FROM e) x
+WHERE stored IS DISTINCT FROM computed"""

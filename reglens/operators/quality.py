@@ -239,3 +239,35 @@ def profile_columns(df: DataFrame, table: str) -> DataFrame:
 
 def all_contracts() -> dict[str, Contract]:
     return dict(CONTRACTS)
+
+
+# Reference SQL (DuckDB dialect, over the raw tables registered as views under
+# their own names) for the declared tests the jobs run; tests compare with it.
+
+CHECK_NOT_NULL_SQL = """
+SELECT id, name, CAST(CAST(created_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS created_at,
+  CAST(CAST(updated_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS updated_at,
+  description, documentation, homepage, repository, readme, max_features, max_upload_size
+FROM crates WHERE created_at IS NULL"""
+
+CHECK_UNIQUE_SQL = """
+SELECT version_id, date, count(*) AS n_records
+FROM (SELECT * FROM version_downloads WHERE downloads >= 0)
+WHERE version_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
+
+CHECK_ACCEPTED_VALUES_SQL = """
+SELECT 'stg_dependencies' AS "table", 'kind' AS "column", kind AS value, count(*) AS n_records
+FROM dependencies WHERE kind IS NOT NULL AND kind NOT IN (0, 1, 2) GROUP BY kind
+UNION ALL
+SELECT 'stg_crate_owners', 'owner_kind', owner_kind, count(*)
+FROM crate_owners WHERE owner_kind IS NOT NULL AND owner_kind NOT IN (0, 1) GROUP BY owner_kind"""
+
+CHECK_RELATIONSHIP_SQL = """
+SELECT f.version_id, f.downloads, f.date
+FROM (SELECT * FROM version_downloads WHERE downloads >= 0) f
+WHERE f.version_id IS NOT NULL AND f.version_id NOT IN (SELECT id FROM versions WHERE id IS NOT NULL)"""
+
+CHECK_FORBIDDEN_NAMES_SQL = """
+SELECT id, name, CAST(CAST(created_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS created_at,
+  'Found a crate named Claude!' AS failure_reason
+FROM crates WHERE lower(name) IN ('claude-bot')"""

@@ -142,3 +142,43 @@ def stage_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
         if source in raw:
             out[table] = fn(raw[source])
     return out
+
+
+# Reference SQL (DuckDB dialect, over the raw tables registered as views under
+# their own names); tests compare the staging plans above with it.
+
+def _duck_cast(name: str, type_: str) -> str:
+    col = f'"{name}"'
+    if type_ == "timestamp_ntz":
+        return f"CAST(CAST({col} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS {col}"
+    duck = {"bigint": "BIGINT", "string": "VARCHAR", "boolean": "BOOLEAN", "date": "DATE"}[type_]
+    return f"CAST({col} AS {duck}) AS {col}"
+
+
+def staging_sql(table: str) -> str:
+    """SELECT that stages raw ``table`` to its contract, in DuckDB."""
+    contract = CONTRACTS[table]
+    cols = ", ".join(_duck_cast(c.name, c.type) for c in contract.columns)
+    return f"SELECT {cols} FROM {contract.source}"
+
+
+STAGE_CRATES_SQL = staging_sql("stg_crates")
+STAGE_VERSIONS_SQL = staging_sql("stg_versions")
+STAGE_DEPENDENCIES_SQL = staging_sql("stg_dependencies")
+STAGE_CRATE_DOWNLOADS_SQL = staging_sql("stg_crate_downloads")
+STAGE_DEFAULT_VERSIONS_SQL = staging_sql("stg_default_versions")
+STAGE_CRATE_OWNERS_SQL = staging_sql("stg_crate_owners")
+STAGE_USERS_SQL = staging_sql("stg_users")
+STAGE_TEAMS_SQL = staging_sql("stg_teams")
+STAGE_CATEGORIES_SQL = staging_sql("stg_categories")
+STAGE_CRATES_CATEGORIES_SQL = staging_sql("stg_crates_categories")
+
+STAGE_VERSION_DOWNLOADS_SQL = (
+    "SELECT version_id, downloads, CAST(date AS DATE) AS date FROM version_downloads WHERE downloads >= 0")
+
+QUARANTINE_INVALID_DOWNLOADS_SQL = """
+SELECT version_id, downloads, CAST(date AS DATE) AS date,
+       CASE WHEN downloads IS NULL THEN 'null_downloads' ELSE 'negative_downloads' END AS reason
+FROM version_downloads WHERE downloads IS NULL OR downloads < 0"""
+
+TO_UTC_SQL = "SELECT id, CAST(CAST(created_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS created_at FROM crates"

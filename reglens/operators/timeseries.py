@@ -65,3 +65,37 @@ def download_anomalies(fact: DataFrame, versions: DataFrame, threshold: float =
                .select("crate_id", "date", "downloads",
                        F.col("median").cast("double"), F.col("mad").cast("double"),
                        (F.col("absdev") / F.col("mad")).cast("double").alias("score")))
+
+
+# Reference SQL (DuckDB dialect, over the raw tables registered as views under
+# their own names); tests compare the plans above with it.
+
+_DAILY = """(SELECT v.crate_id, f.date, CAST(sum(f.downloads) AS BIGINT) AS downloads
+  FROM (SELECT * FROM version_downloads WHERE downloads >= 0) f JOIN versions v ON v.id = f.version_id
+  GROUP BY ALL)"""
+
+DOWNLOAD_ANOMALIES_SQL = f"""
+WITH d AS {_DAILY},
+m AS (SELECT crate_id, quantile_cont(downloads, 0.5) AS median FROM d GROUP BY crate_id),
+x AS (SELECT d.*, m.median, abs(d.downloads - m.median) AS dev FROM d JOIN m USING (crate_id)),
+mad AS (SELECT crate_id, quantile_cont(dev, 0.5) AS mad FROM x GROUP BY crate_id)
+SELECT x.crate_id, x.date, x.downloads, x.median::DOUBLE AS median, mad.mad::DOUBLE AS mad,
+       (x.dev / mad.mad)::DOUBLE AS score
+FROM x JOIN mad USING (crate_id) WHERE mad.mad > 0 AND x.dev > 5 * mad.mad"""
+
+DOWNLOAD_FORECAST_SQL = """
+WITH f AS (SELECT * FROM version_downloads WHERE downloads >= 0),
+b AS (SELECT CAST(date_trunc('month', min(date)) AS DATE) AS first_m,
+             CAST(date_trunc('month', max(date)) AS DATE) AS cur_m FROM f),
+n AS (SELECT CAST(datediff('month', first_m, cur_m) AS DOUBLE) AS n FROM b),
+pm AS (SELECT v.crate_id, CAST(datediff('month', b.first_m, date_trunc('month', f.date)) AS DOUBLE) AS i,
+              CAST(sum(f.downloads) AS DOUBLE) AS y
+       FROM f JOIN versions v ON v.id = f.version_id, b WHERE f.date < b.cur_m GROUP BY ALL),
+s AS (SELECT crate_id, sum(y) AS sy, sum(i * y) AS siy FROM pm GROUP BY crate_id),
+k AS (SELECT n, n * (n - 1) / 2 AS si, (n - 1) * n * (2 * n - 1) / 6 AS sii FROM n),
+fit AS (SELECT s.crate_id, k.n, k.si,
+               CASE WHEN k.n * k.sii - k.si * k.si = 0 THEN 0
+                    ELSE (k.n * s.siy - k.si * s.sy) / (k.n * k.sii - k.si * k.si) END AS slope, s.sy
+        FROM s, k)
+SELECT crate_id, slope::DOUBLE AS slope, greatest(0, (sy - slope * si) / n + slope * n)::DOUBLE AS forecast
+FROM fit"""

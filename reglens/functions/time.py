@@ -1,30 +1,38 @@
 """Zoned text instants to naive UTC timestamps.
 
-The dump spells instants as ``YYYY-MM-DD HH:MM:SS[.ffffff]±HH[:MM]``.  The
-offset is parsed from the text and subtracted from the local reading, so the
-result never depends on the session time zone (a cast through the session
-zone would be ambiguous in a daylight-saving fold).
+The dump spells instants as ``YYYY-MM-DD HH:MM:SS[.ffffff]±HH[:MM]``.  Spark's
+text-to-timestamp cast honours a written offset, which gives the instant; its
+microseconds since the epoch are then added to the naive epoch, so the result
+never passes through the session time zone (a route through the session zone
+would be ambiguous in a daylight-saving fold).  Text without an offset is read
+as UTC.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, functions as F
 from pyspark.sql.types import DataType, StringType, TimestampNTZType, TimestampType
 
-# local reading, then an optional offset: sign, hours, optional minutes; or Z.
-_INSTANT = (r"^\s*(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)\s*"
-            r"(?:([+-])(\d{1,2})(?::?(\d{2}))?|Z|UTC)?\s*$")
+_HAS_ZONE = r"(Z|UTC|[+-]\d{1,2}(:?\d{2})?)\s*$"
+_EPOCH = dt.datetime(1970, 1, 1)
 
 
 def _as_column(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _instant_to_utc(instant: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant),
+                           F.lit(_EPOCH.isoformat(sep=" ")).cast("timestamp_ntz"))
+
+
 def to_utc(col: Column | str, source_type: DataType | None = None) -> Column:
     """Convert a zoned instant to a ``timestamp_ntz`` in UTC.
 
-    ``source_type`` is the input column's type when known: text is parsed as
-    above; a ``timestamp`` (an instant) is rendered in UTC; a
+    ``source_type`` is the input column's type when known: text is parsed
+    with its offset; a ``timestamp`` (an instant) is rendered in UTC; a
     ``timestamp_ntz`` is taken to be UTC already.  NULL stays NULL, and text
     that is not an instant gives NULL.
     """
@@ -32,12 +40,7 @@ def to_utc(col: Column | str, source_type: DataType | None = None) -> Column:
     if isinstance(source_type, TimestampNTZType):
         return c
     if isinstance(source_type, TimestampType):
-        return F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))
+        return _instant_to_utc(c)
     text = c.cast(StringType()) if source_type is not None else c
-    local = F.regexp_extract(text, _INSTANT, 1)
-    local_ts = F.when(local != "", local).try_cast("timestamp_ntz")
-    sign = F.when(F.regexp_extract(text, _INSTANT, 2) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = F.coalesce(F.regexp_extract(text, _INSTANT, 3).try_cast("int"), F.lit(0))
-    minutes = F.coalesce(F.regexp_extract(text, _INSTANT, 4).try_cast("int"), F.lit(0))
-    offset_seconds = sign * (hours * 3600 + minutes * 60)
-    return F.timestamp_add("SECOND", -offset_seconds, local_ts)
+    zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("+00")))
+    return _instant_to_utc(zoned.try_cast("timestamp"))

@@ -109,36 +109,120 @@ def require_contract(df: DataFrame, table: str) -> None:
 
 
 # ---------------------------------------------------------------------------
-# hard constraints
+# shared metrics: one pass answers every declared test and hard constraint
 
-def _unique_violations(df: DataFrame, column: str) -> DataFrame:
-    """Non-NULL rows minus distinct non-NULL values, as one grouped count."""
-    per_value = (df.where(F.col(column).isNotNull()).groupBy(column)
-                   .agg(F.count(F.lit(1)).alias("n")))
-    return per_value.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("violations"))
+# metric each check reads
+TEST_METRIC = {"not_null": "nulls", "unique": "dup_values", "relationships": "orphan_rows",
+               "accepted_values": "outside_values", "forbidden_name": "forbidden_rows"}
+HARD_METRIC = {"not_null": "nulls", "unique": "dup_rows"}
 
+METRICS_SCHEMA = "`table` string, `column` string, metric string, value bigint"
 
-def constraint_violations(staged: dict[str, DataFrame]) -> DataFrame:
-    """One row per hard constraint: table, column, constraint, violations, ok."""
-    parts = []
+
+def _long(agg: DataFrame, table: str, items: list[tuple[str, str, str]]) -> DataFrame:
+    """Turn a one-row aggregate with columns named in ``items`` into
+    (table, column, metric, value) rows."""
+    stack = ", ".join(f"'{col}', '{metric}', `{alias}`" for col, metric, alias in items)
+    return agg.selectExpr(f"'{table}' AS `table`",
+                          f"stack({len(items)}, {stack}) AS (`column`, metric, value)").select(
+        "table", "column", "metric", F.col("value").cast("bigint").alias("value"))
+
+
+def table_metrics(staged: dict[str, DataFrame], with_tests: bool = True,
+                  with_hard: bool = True) -> DataFrame:
+    """Every metric the declared tests and hard constraints of ``staged`` need.
+
+    Per table, one fused aggregate counts NULLs, values outside accepted lists
+    and forbidden names; each unique column is one grouped count (giving both
+    the number of repeated values and the surplus rows); each relationship is
+    one anti join.
+    """
+    parts: list[DataFrame] = []
     for table, df in staged.items():
         contract = contract_for(table)
-        nn = [c.name for c in contract.columns if "not_null" in c.hard]
-        if nn:
-            agg = df.agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in nn])
-            stack = ", ".join(f"'{c}', `{c}`" for c in nn)
-            parts.append(agg.selectExpr(
-                f"'{table}' AS `table`",
-                f"stack({len(nn)}, {stack}) AS (`column`, violations)")
-                .withColumn("constraint", F.lit("not_null")))
-        for c in contract.columns:
-            if "unique" in c.hard:
-                parts.append(_unique_violations(df, c.name).select(
-                    F.lit(table).alias("table"), F.lit(c.name).alias("column"), "violations",
-                    F.lit("unique").alias("constraint")))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select("table", "column", "constraint", "violations",
-                      (F.col("violations") == 0).alias("ok"))
+        tests = contract.tests() if with_tests else []
+        null_cols = {t.column for t in tests if t.check == "not_null"}
+        unique_cols = {t.column for t in tests if t.check == "unique"}
+        if with_hard:
+            null_cols |= {c.name for c in contract.columns if "not_null" in c.hard}
+            unique_cols |= {c.name for c in contract.columns if "unique" in c.hard}
+        aggs, items = [], []
+        for col in [c.name for c in contract.columns if c.name in null_cols]:
+            alias = f"m{len(items)}"
+            aggs.append(F.count_if(F.col(col).isNull()).alias(alias))
+            items.append((col, "nulls", alias))
+        for t in tests:
+            if t.check == "accepted_values":
+                alias = f"m{len(items)}"
+                outside = F.when(~F.col(t.column).isin(list(t.values)), F.col(t.column))
+                aggs.append(F.count_distinct(outside).alias(alias))
+                items.append((t.column, "outside_values", alias))
+        if with_tests and table == "stg_crates":
+            alias = f"m{len(items)}"
+            banned = [n.lower() for n in FORBIDDEN_NAMES]
+            aggs.append(F.count_if(F.lower(F.col("name")).isin(banned)).alias(alias))
+            items.append(("name", "forbidden_rows", alias))
+        if aggs:
+            parts.append(_long(df.agg(*aggs), table, items))
+        for col in [c.name for c in contract.columns if c.name in unique_cols]:
+            per_value = (df.where(F.col(col).isNotNull()).groupBy(col)
+                           .agg(F.count(F.lit(1)).alias("n")))
+            agg = per_value.agg(F.count_if(F.col("n") > 1).alias("a"),
+                                F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("b"))
+            parts.append(_long(agg, table, [(col, "dup_values", "a"), (col, "dup_rows", "b")]))
+        for t in tests:
+            if t.check == "relationships" and t.parent in staged:
+                r = check_relationship(df.select(t.column), t.column, staged[t.parent], t.parent_column)
+                parts.append(_long(r.agg(F.count(F.lit(1)).alias("a")), table,
+                                   [(t.column, "orphan_rows", "a")]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _test_rows(staged: dict[str, DataFrame]) -> list[tuple]:
+    rows = []
+    for table in staged:
+        for t in contract_for(table).tests():
+            if t.check == "relationships" and t.parent not in staged:
+                continue
+            rows.append((table, t.column, t.check, t.severity, TEST_METRIC[t.check]))
+        if table == "stg_crates":
+            rows.append((table, "name", "forbidden_name", "error", TEST_METRIC["forbidden_name"]))
+    return rows
+
+
+def _hard_rows(staged: dict[str, DataFrame]) -> list[tuple]:
+    return [(table, c.name, h, HARD_METRIC[h])
+            for table in staged for c in contract_for(table).columns for h in c.hard]
+
+
+def report_from_metrics(spark: SparkSession, staged: dict[str, DataFrame],
+                        metrics: DataFrame) -> DataFrame:
+    tests = spark.createDataFrame(_test_rows(staged),
+                                  "`table` string, `column` string, `check` string, severity string, metric string")
+    j = tests.join(metrics, ["table", "column", "metric"], "left")
+    failures = F.coalesce(F.col("value"), F.lit(0)).cast("bigint")
+    return j.select("table", "column", "check", "severity", failures.alias("failures"),
+                    _status(F.col("severity"), failures).alias("status"))
+
+
+def constraints_from_metrics(spark: SparkSession, staged: dict[str, DataFrame],
+                             metrics: DataFrame) -> DataFrame:
+    hard = spark.createDataFrame(_hard_rows(staged),
+                                 "`table` string, `column` string, `constraint` string, metric string")
+    j = hard.join(metrics, ["table", "column", "metric"], "left")
+    violations = F.coalesce(F.col("value"), F.lit(0)).cast("bigint")
+    return j.select("table", "column", "constraint", violations.alias("violations"),
+                    (violations == 0).alias("ok"))
+
+
+def constraint_violations(staged: dict[str, DataFrame]) -> DataFrame:
+    """One row per hard constraint: table, column, constraint, violations, ok.
+
+    not_null counts NULL rows; unique counts non-NULL rows minus distinct
+    non-NULL values.
+    """
+    spark = next(iter(staged.values())).sparkSession
+    return constraints_from_metrics(spark, staged, table_metrics(staged, with_tests=False))
 
 
 # ---------------------------------------------------------------------------
@@ -156,49 +240,20 @@ def _status(severity: Column, failures: Column) -> Column:
 
 def quality_report(staged: dict[str, DataFrame]) -> DataFrame:
     """Every declared test of the given staged tables, plus the forbidden-name
-    test on ``stg_crates``, with failures and status."""
-    parts: list[DataFrame] = []
-    for table, df in staged.items():
-        contract: Contract = contract_for(table)
-        tests = [t for t in contract.tests()]
-        fused: list[tuple[str, str, str, Column]] = []
-        for t in tests:
-            if t.check == "not_null":
-                fused.append((t.column, "not_null", t.severity,
-                              F.count_if(F.col(t.column).isNull())))
-            elif t.check == "accepted_values":
-                outside = F.when(~F.col(t.column).isin(list(t.values)), F.col(t.column))
-                fused.append((t.column, "accepted_values", t.severity, F.count_distinct(outside)))
-            elif t.check == "unique":
-                u = check_unique(df.select(t.column), t.column)
-                parts.append(u.agg(F.count(F.lit(1)).alias("failures")).select(
-                    F.lit(table).alias("table"), F.lit(t.column).alias("column"),
-                    F.lit("unique").alias("check"), F.lit(t.severity).alias("severity"),
-                    "failures"))
-            elif t.check == "relationships":
-                if t.parent not in staged:
-                    continue
-                parent = staged[t.parent]
-                r = check_relationship(df.select(t.column), t.column, parent, t.parent_column)
-                parts.append(r.agg(F.count(F.lit(1)).alias("failures")).select(
-                    F.lit(table).alias("table"), F.lit(t.column).alias("column"),
-                    F.lit("relationships").alias("check"), F.lit(t.severity).alias("severity"),
-                    "failures"))
-        if table == "stg_crates":
-            banned = [n.lower() for n in FORBIDDEN_NAMES]
-            fused.append(("name", "forbidden_name", "error",
-                          F.count_if(F.lower(F.col("name")).isin(banned))))
-        if fused:
-            agg = df.agg(*[expr.cast("bigint").alias(f"f{i}") for i, (_, _, _, expr) in enumerate(fused)])
-            stack = ", ".join(f"'{col}', '{check}', '{sev}', f{i}"
-                              for i, (col, check, sev, _) in enumerate(fused))
-            parts.append(agg.selectExpr(
-                f"'{table}' AS `table`",
-                f"stack({len(fused)}, {stack}) AS (`column`, `check`, severity, failures)"))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select("table", "column", "check", "severity",
-                      F.col("failures").cast("bigint").alias("failures"),
-                      _status(F.col("severity"), F.col("failures")).alias("status"))
+    test on ``stg_crates``, with failures and status (one pass over each table)."""
+    spark = next(iter(staged.values())).sparkSession
+    return report_from_metrics(spark, staged, table_metrics(staged, with_hard=False))
+
+
+def checks_before_publish(staged: dict[str, DataFrame]) -> tuple[list, list]:
+    """Hard-constraint rows and quality-report rows of ``staged`` from one
+    Spark job (the metrics are collected once; they are a few rows per test)."""
+    spark = next(iter(staged.values())).sparkSession
+    collected = table_metrics(staged).collect()
+    metrics = spark.createDataFrame(collected, METRICS_SCHEMA)
+    report = report_from_metrics(spark, staged, metrics).collect()
+    hard = constraints_from_metrics(spark, staged, metrics).collect()
+    return hard, report
 
 
 class QualityFailure(RuntimeError):

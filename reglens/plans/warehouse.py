@@ -16,6 +16,7 @@ the session catalog.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -23,10 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from reglens.contracts import CONTRACTS, FACT_TABLE
 from reglens.operators import fact as fact_ops
 from reglens.operators import orphans
-from reglens.operators.quality import (ContractViolation, constraint_violations, enforce_contract,
+from reglens.operators.quality import (ContractViolation, checks_before_publish, enforce_contract,
                                        quality_report, require_passing)
-from reglens.operators.staging import (quarantine_invalid_downloads, stage_all,
-                                       stage_version_downloads)
+from reglens.operators.staging import quarantine_invalid_downloads, stage_all
 from reglens.sources.archives import archive_days, read_archives
 from reglens.sources.dump import list_dir
 from reglens.session import checkpoint_root
@@ -93,33 +93,23 @@ class Warehouse:
     # -- publishing ----------------------------------------------------------
 
     def publish_raw(self, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        for name, df in raw.items():
-            replace_table(df, self.path("raw", name))
+        """Replace the raw tables (written concurrently) and return them read back."""
+        _write_all({self.path("raw", name): df for name, df in raw.items()})
         return {name: self.read("raw", name) for name in raw}
 
-    def publish_snapshots(self, raw: dict[str, DataFrame]) -> None:
-        """Stage every snapshot table, refuse contract or hard-constraint
-        breaks, and replace the published staging tables."""
-        staged = {t: df for t, df in stage_all(raw).items() if t != FACT_TABLE}
-        _require_publishable(staged)
-        for table, df in staged.items():
-            replace_table(df, self.path("staging", table))
-
-    def publish_first_fact(self, raw_downloads: DataFrame) -> None:
-        """Derive the fact from the raw downloads and write it day by day;
-        rejected rows go to the quarantine table."""
-        fact = stage_version_downloads(raw_downloads)
-        _require_publishable({FACT_TABLE: fact})
-        write_days(fact, self.fact_path)
-        replace_table(quarantine_invalid_downloads(raw_downloads), self.quarantine_path)
+    def publish(self, staged: dict[str, DataFrame], fact_days: DataFrame | None,
+                quarantine: DataFrame | None) -> None:
+        """Replace the snapshot staging tables and write the fact's days."""
+        _write_all({self.path("staging", t): df for t, df in staged.items() if t != FACT_TABLE})
+        if fact_days is not None:
+            write_days(fact_days, self.fact_path)
+        if quarantine is not None:
+            replace_table(quarantine, self.quarantine_path)
 
     def publish_marts(self) -> None:
         fact = self.read("staging", FACT_TABLE)
         versions = self.read("staging", "stg_versions")
-        crates = self.read("staging", "stg_crates")
         replace_table(orphans.monthly_downloads(fact, versions), self.path("marts", "monthly_downloads"))
-        replace_table(orphans.orphan_headline_metrics(crates, versions, fact),
-                      self.path("marts", "orphan_headline_metrics"))
 
     def check(self) -> DataFrame:
         """Run every data test over the published staging tables; a failed
@@ -135,29 +125,50 @@ def quality_report_schema() -> str:
             "failures bigint, status string")
 
 
-def _require_publishable(staged: dict[str, DataFrame]) -> None:
+def _write_all(tables: dict[str, DataFrame], max_parallel: int = 4) -> None:
+    """Replace several tables, submitting the independent write jobs
+    concurrently so small tables do not leave the cluster idle."""
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
+        for f in [pool.submit(replace_table, df, path) for path, df in tables.items()]:
+            f.result()
+
+
+def _check_then_allow(staged: dict[str, DataFrame]) -> list:
+    """Contract and hard-constraint checks of the frames about to be
+    published, and the data-test report, from one pass.  Raises before
+    anything is published when a contract or hard constraint is broken."""
     for table, df in staged.items():
         bad = [r for r in enforce_contract(df, table) if r[-1] != "ok"]
         if bad:
             raise ContractViolation(f"{table}: contract check failed: {bad}")
-    violations = [r for r in constraint_violations(staged).collect() if not r["ok"]]
-    if violations:
+    hard, report = checks_before_publish(staged)
+    broken = [r for r in hard if not r["ok"]]
+    if broken:
         raise ContractViolation("hard constraints broken, nothing published: " + ", ".join(
-            f"{r['table']}.{r['column']} {r['constraint']} ({r['violations']})" for r in violations))
+            f"{r['table']}.{r['column']} {r['constraint']} ({r['violations']})" for r in broken))
+    return report
 
 
 def bootstrap(spark: SparkSession, raw: dict[str, DataFrame], root: str,
               build_marts: bool = True) -> DataFrame:
-    """First build of a warehouse at ``root`` from raw dump tables; returns the
-    quality report."""
+    """First build of a warehouse at ``root`` from raw dump tables.
+
+    Publishes the raw tables, stages every table, checks contracts, hard
+    constraints and data tests in one pass, publishes staging (the fact day by
+    day, rejected download rows to a quarantine table), and returns the
+    report.  A failed error test raises ``QualityFailure`` after publishing.
+    """
     wh = Warehouse(spark, root)
     published = wh.publish_raw(raw)
-    wh.publish_snapshots(published)
-    if "version_downloads" in published:
-        wh.publish_first_fact(published["version_downloads"])
-    if build_marts and {"version_downloads", "versions", "crates"} <= set(published):
+    staged = stage_all(published)
+    report = _check_then_allow(staged)
+    raw_dl = published.get("version_downloads")
+    wh.publish(staged, staged.get(FACT_TABLE),
+               quarantine_invalid_downloads(raw_dl) if raw_dl is not None else None)
+    if build_marts and {FACT_TABLE, "stg_versions"} <= set(staged):
         wh.publish_marts()
-    return wh.check()
+    require_passing(report)
+    return spark.createDataFrame(report, quality_report_schema())
 
 
 def refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str,
@@ -167,7 +178,8 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str,
 
     Raises ``StaleSourceError`` (before any staging change) when the raw
     downloads are more than three days old, and ``SchemaDriftError`` when the
-    new fact rows do not have the fact's columns and types.
+    new fact rows do not have the fact's columns and types.  Only the days of
+    ``incremental_slice`` are written to the fact; other days stay as they are.
     """
     wh = Warehouse(spark, root)
     published = wh.publish_raw(raw)
@@ -176,19 +188,22 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str,
     if fresh["status"] == "error":
         raise StaleSourceError(f"raw downloads are stale: latest {fresh['max_loaded_at']}, "
                                f"age {fresh['age_seconds']} s")
-    wh.publish_snapshots(published)
+    staged = stage_all(published)
     current = wh.read("staging", FACT_TABLE)
     batch = fact_ops.incremental_slice(raw_dl, current, as_of, lookback_days=lookback_days)
     fact_ops.require_same_schema(batch, current)
-    merged = fact_ops.upsert_touched_days(current, batch)
-    # Materialise before writing: the write replaces days the merge reads.
+    # Materialise the merged days before writing: the write replaces days the
+    # merge reads.
     checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
-    if not merged.isEmpty():
-        write_days(merged, wh.fact_path)
+    new_days = fact_ops.upsert_touched_days(current, batch).checkpoint(eager=True)
+    staged[FACT_TABLE] = current.join(fact_ops.touched_days(new_days), "date", "left_anti").select(
+        *current.columns).unionByName(new_days)
+    report = _check_then_allow(staged)
+    wh.publish(staged, None if new_days.isEmpty() else new_days, None)
     if build_marts:
         wh.publish_marts()
-    return wh.check()
+    require_passing(report)
+    return spark.createDataFrame(report, quality_report_schema())
 
 
 def backfill(spark: SparkSession, fact_path: str, archive: DataFrame,

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from reglens.contracts import (CONTRACTS, FORBIDDEN_NAMES, FORBIDDEN_REASON, Contract,
                                contract_for)
+from reglens.session import collect_concurrently
 
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
@@ -130,6 +131,21 @@ def _long(agg: DataFrame, table: str, items: list[tuple[str, str, str]]) -> Data
 
 def table_metrics(staged: dict[str, DataFrame], with_tests: bool = True,
                   with_hard: bool = True) -> DataFrame:
+    """All metrics as one lazy DataFrame (see ``metric_parts``)."""
+    return reduce(DataFrame.unionByName, metric_parts(staged, with_tests, with_hard))
+
+
+def collect_metrics(staged: dict[str, DataFrame], with_tests: bool = True,
+                    with_hard: bool = True) -> DataFrame:
+    """All metrics, computed as concurrent small jobs and returned as a small
+    local DataFrame."""
+    spark = next(iter(staged.values())).sparkSession
+    rows = [r for part in collect_concurrently(metric_parts(staged, with_tests, with_hard)) for r in part]
+    return spark.createDataFrame(rows, METRICS_SCHEMA)
+
+
+def metric_parts(staged: dict[str, DataFrame], with_tests: bool = True,
+                 with_hard: bool = True) -> list[DataFrame]:
     """Every metric the declared tests and hard constraints of ``staged`` need.
 
     Per table, one fused aggregate counts NULLs, values outside accepted lists
@@ -175,7 +191,7 @@ def table_metrics(staged: dict[str, DataFrame], with_tests: bool = True,
                 r = check_relationship(df.select(t.column), t.column, staged[t.parent], t.parent_column)
                 parts.append(_long(r.agg(F.count(F.lit(1)).alias("a")), table,
                                    [(t.column, "orphan_rows", "a")]))
-    return reduce(DataFrame.unionByName, parts)
+    return parts
 
 
 def _test_rows(staged: dict[str, DataFrame]) -> list[tuple]:
@@ -222,7 +238,7 @@ def constraint_violations(staged: dict[str, DataFrame]) -> DataFrame:
     non-NULL values.
     """
     spark = next(iter(staged.values())).sparkSession
-    return constraints_from_metrics(spark, staged, table_metrics(staged, with_tests=False))
+    return constraints_from_metrics(spark, staged, collect_metrics(staged, with_tests=False))
 
 
 # ---------------------------------------------------------------------------
@@ -242,15 +258,14 @@ def quality_report(staged: dict[str, DataFrame]) -> DataFrame:
     """Every declared test of the given staged tables, plus the forbidden-name
     test on ``stg_crates``, with failures and status (one pass over each table)."""
     spark = next(iter(staged.values())).sparkSession
-    return report_from_metrics(spark, staged, table_metrics(staged, with_hard=False))
+    return report_from_metrics(spark, staged, collect_metrics(staged, with_hard=False))
 
 
 def checks_before_publish(staged: dict[str, DataFrame]) -> tuple[list, list]:
     """Hard-constraint rows and quality-report rows of ``staged`` from one
     Spark job (the metrics are collected once; they are a few rows per test)."""
     spark = next(iter(staged.values())).sparkSession
-    collected = table_metrics(staged).collect()
-    metrics = spark.createDataFrame(collected, METRICS_SCHEMA)
+    metrics = collect_metrics(staged)
     report = report_from_metrics(spark, staged, metrics).collect()
     hard = constraints_from_metrics(spark, staged, metrics).collect()
     return hard, report
@@ -270,6 +285,9 @@ def require_passing(report_rows: Sequence) -> None:
 # ---------------------------------------------------------------------------
 # profiles
 
+PROFILE_SCHEMA = "`table` string, `column` string, type string, null_pct double, n_distinct bigint"
+
+
 def profile_columns(df: DataFrame, table: str) -> DataFrame:
     """Per column: type as read, NULL share in percent and exact distinct count."""
     fields = df.schema.fields

@@ -12,7 +12,7 @@ from reglens.operators import fact as fact_ops
 from reglens.operators import quality
 from reglens.operators import staging
 from reglens.plans.warehouse import BackfillGap, backfill
-from reglens.session import scratch_path
+from reglens.session import collect_concurrently, scratch_path
 from reglens.sources.archives import read_archives as read_archive_rows
 from reglens.sources.sinks import read_days, write_days
 from reglens.tables import REGISTRY_TABLES, read_table
@@ -177,9 +177,8 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column profiles of every table, one concurrent aggregate job per table."""
     parts = [quality.profile_columns(_raw(spark, tables_dir, name), name)
              for name in REGISTRY_TABLES + ("download_archive",)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = [r for part in collect_concurrently(parts) for r in part]
+    return spark.createDataFrame(rows, quality.PROFILE_SCHEMA)

@@ -100,3 +100,16 @@ __all__ = [
     "BROADCAST_BYTES", "build_session", "apply_runtime_settings",
     "checkpoint_root", "scratch_path", "local_path", "is_local_fs",
 ]
+
+
+def collect_concurrently(frames: list, max_parallel: int = 8) -> list[list]:
+    """Collect several small, independent results, submitting their Spark jobs
+    from concurrent threads so that many tiny stages overlap instead of
+    running one after another.  Each frame must be an aggregate whose result
+    is a handful of rows."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not frames:
+        return []
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(frames)))) as pool:
+        return list(pool.map(lambda df: df.collect(), frames))

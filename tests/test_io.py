@@ -27,12 +27,15 @@ def test_csv_header_order_quotes_newlines(spark):
     _write(f"{d}/crates.csv",
            'name,extra,id,readme,created_at,description,updated_at,documentation,homepage,'
            'repository,max_features,max_upload_size\n'
-           '"a ""quoted"" name",x,7,"line1\r\nline2",2020-01-02 03:04:05+02,"",,,,,,\n')
+           '"a ""quoted"" name",x,7,"line1\r\nline2",2020-01-02 03:04:05+02,"",,,,,,\n'
+           'padded,y,8,"ends with a newline\n",2020-01-02 03:04:05+00,"  blanks  ",,,,,,\n')
     df = dump.read_dump_table(spark, f"{d}/crates.csv")
-    r = df.first()
+    r = df.where("id = '7'").first()
     assert (r.id, r.name, r.readme, r.description, r.updated_at, r.extra) == (
         "7", 'a "quoted" name', "line1\r\nline2", "", None, "x")
-    s = stage_crates(df).first()
+    p = [x for x in df.collect() if x.id == "8"][0]
+    assert (p.readme, p.description) == ("ends with a newline\n", "  blanks  ")
+    s = stage_crates(df).where("id = 7").first()
     assert s.id == 7 and s.created_at == dt.datetime(2020, 1, 2, 1, 4, 5) and s.description == ""
 
 

@@ -36,11 +36,21 @@ def release_ids(versions: DataFrame) -> DataFrame:
                     .withColumn("live", F.lit(True)))
 
 
+def is_orphan(versions: DataFrame, col: str = "version_id") -> Column:
+    """True when ``col`` matches no release id (NULL ids match nothing).
+
+    An ``IN`` subquery in a projection is planned as an existence join: each
+    row gets a flag and is never multiplied, however the ids repeat, and no
+    de-duplication of the ids is needed.  The id side is broadcast when Spark
+    measures it under the broadcast threshold.
+    """
+    ids = versions.select(F.col("id")).where(F.col("id").isNotNull())
+    return ~F.coalesce(F.col(col).isin(ids), F.lit(False))
+
+
 def flag_orphans(fact: DataFrame, versions: DataFrame) -> DataFrame:
     """Every fact row with ``is_orphan``; row count equals the fact's."""
-    return (fact.join(release_ids(versions), "version_id", "left")
-                .select("version_id", "downloads", "date",
-                        F.col("live").isNull().alias("is_orphan")))
+    return fact.select("version_id", "downloads", "date", is_orphan(versions).alias("is_orphan"))
 
 
 def orphan_rows(fact: DataFrame, versions: DataFrame) -> DataFrame:
@@ -60,6 +70,9 @@ def version_rollup(fact: DataFrame, versions: DataFrame, *keys: Column) -> DataF
                        F.sum("downloads").alias("downloads"),
                        F.min("date").alias("first_date"),
                        F.max("date").alias("last_date")))
+    # A left join on de-duplicated ids, after the aggregate: Catalyst keeps an
+    # outer join above the aggregate, so the join input stays one row per
+    # release group whatever the size of the id side.
     return (rolled.join(release_ids(versions), "version_id", "left")
                   .withColumn("is_orphan", F.col("live").isNull())
                   .drop("live"))

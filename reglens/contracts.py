@@ -213,7 +213,6 @@ STAGING_NAME = {c.source: c.table for c in CONTRACTS.values()}
 
 # The fact is the only staging table that accumulates history.
 FACT_TABLE = "stg_version_downloads"
-SNAPSHOT_TABLES = tuple(t for t in CONTRACTS if t != FACT_TABLE)
 
 
 def contract_for(table: str) -> Contract:

@@ -14,8 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reglens.contracts import (CONTRACTS, FORBIDDEN_NAMES, FORBIDDEN_REASON, Contract,
-                               contract_for)
+from reglens.contracts import FORBIDDEN_NAMES, FORBIDDEN_REASON, contract_for
 from reglens.session import collect_concurrently
 
 
@@ -103,12 +102,6 @@ class ContractViolation(ValueError):
     """A staged table breaks its contract or a hard constraint."""
 
 
-def require_contract(df: DataFrame, table: str) -> None:
-    bad = [r for r in enforce_contract(df, table) if r[-1] != "ok"]
-    if bad:
-        raise ContractViolation(f"{table}: contract check failed: {bad}")
-
-
 # ---------------------------------------------------------------------------
 # shared metrics: one pass answers every declared test and hard constraint
 
@@ -129,12 +122,6 @@ def _long(agg: DataFrame, table: str, items: list[tuple[str, str, str]]) -> Data
         "table", "column", "metric", F.col("value").cast("bigint").alias("value"))
 
 
-def table_metrics(staged: dict[str, DataFrame], with_tests: bool = True,
-                  with_hard: bool = True) -> DataFrame:
-    """All metrics as one lazy DataFrame (see ``metric_parts``)."""
-    return reduce(DataFrame.unionByName, metric_parts(staged, with_tests, with_hard))
-
-
 def collect_metrics(staged: dict[str, DataFrame], with_tests: bool = True,
                     with_hard: bool = True) -> DataFrame:
     """All metrics, computed as concurrent small jobs and returned as a small
@@ -146,7 +133,8 @@ def collect_metrics(staged: dict[str, DataFrame], with_tests: bool = True,
 
 def metric_parts(staged: dict[str, DataFrame], with_tests: bool = True,
                  with_hard: bool = True) -> list[DataFrame]:
-    """Every metric the declared tests and hard constraints of ``staged`` need.
+    """One small aggregate per piece of every metric the declared tests and
+    hard constraints of ``staged`` need, as (table, column, metric, value).
 
     Per table, one fused aggregate counts NULLs, values outside accepted lists
     and forbidden names; each unique column is one grouped count (giving both
@@ -244,10 +232,6 @@ def constraint_violations(staged: dict[str, DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------------------
 # the quality report
 
-REPORT_SCHEMA = ("`table` string, `column` string, `check` string, severity string, "
-                 "failures bigint, status string")
-
-
 def _status(severity: Column, failures: Column) -> Column:
     return (F.when(failures == 0, "pass")
              .when(severity == "warn", "warn")
@@ -310,9 +294,6 @@ def profile_columns(df: DataFrame, table: str) -> DataFrame:
              F.col("n_distinct").cast("bigint").alias("n_distinct"))
 
 
-def all_contracts() -> dict[str, Contract]:
-    return dict(CONTRACTS)
-
 
 # Reference SQL (DuckDB dialect, over the raw tables registered as views under
 # their own names) for the declared tests the jobs run; tests compare with it.

@@ -21,7 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reglens.contracts import CONTRACTS, FACT_TABLE
+from reglens.contracts import FACT_TABLE
 from reglens.operators import fact as fact_ops
 from reglens.operators import orphans
 from reglens.operators.quality import (ContractViolation, checks_before_publish, enforce_contract,

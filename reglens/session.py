@@ -83,24 +83,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/reglens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used by local file APIs."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_fs(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-__all__ = [
-    "BROADCAST_BYTES", "build_session", "apply_runtime_settings",
-    "checkpoint_root", "scratch_path", "local_path", "is_local_fs",
-]
-
 
 def collect_concurrently(frames: list, max_parallel: int = 8) -> list[list]:
     """Collect several small, independent results, submitting their Spark jobs
@@ -113,3 +95,9 @@ def collect_concurrently(frames: list, max_parallel: int = 8) -> list[list]:
         return []
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(frames)))) as pool:
         return list(pool.map(lambda df: df.collect(), frames))
+
+
+__all__ = [
+    "BROADCAST_BYTES", "build_session", "apply_runtime_settings",
+    "checkpoint_root", "scratch_path", "collect_concurrently",
+]

@@ -82,8 +82,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/reglens/{name}-{uuid.uuid4().hex[:12]}"
 
-
-
 def collect_concurrently(frames: list, max_parallel: int = 8) -> list[list]:
     """Collect several small, independent results, submitting their Spark jobs
     from concurrent threads so that many tiny stages overlap instead of
@@ -96,7 +94,6 @@ def collect_concurrently(frames: list, max_parallel: int = 8) -> list[list]:
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(frames)))) as pool:
         return list(pool.map(lambda df: df.collect(), frames))
 
-
 __all__ = [
     "BROADCAST_BYTES", "build_session", "apply_runtime_settings",
     "checkpoint_root", "scratch_path", "collect_concurrently",

@@ -347,6 +347,52 @@ def crate_health_report(crates: DataFrame, versions: DataFrame, owners: DataFram
         F.coalesce(F.col("fact_downloads").cast("bigint"), zero).alias("fact_downloads"))
 
 
+# ---------------------------------------------------------------------------
+# keywords and requirement mix of default releases
+
+def keyword_downloads(versions: DataFrame, default_versions: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per keyword of the packages' default releases: distinct packages using
+    it and their non-orphan fact downloads, each package counted once.
+
+    Keywords are the decoded members of the default release's keyword set,
+    exact text (case and blanks kept); NULL members are ignored.
+    """
+    default_kw = (default_versions.select("crate_id", "version_id")
+                  .join(versions.select(F.col("id").alias("version_id"), "keywords"), "version_id", "inner"))
+    pairs = (explode_set_literal(default_kw, "keywords", ["crate_id"])
+             .where(F.col("member").isNotNull())
+             .select("crate_id", F.col("member").alias("keyword")).distinct())
+    dl = package_downloads(fact, versions)
+    return (pairs.join(dl, "crate_id", "left")
+                 .groupBy("keyword")
+                 .agg(F.count(F.lit(1)).alias("crates"),
+                      F.coalesce(F.sum("downloads"), F.lit(0)).cast("bigint").alias("downloads")))
+
+
+def dependency_kind_mix(dependencies: DataFrame, default_versions: DataFrame) -> DataFrame:
+    """Per package with a default release: its requirement rows by kind
+    (normal, build, dev) and the share of optional ones in percent (NULL
+    without requirements)."""
+    dv = default_versions.select("crate_id", "version_id")
+    per = (dependencies.select("version_id", "kind", "optional")
+                       .join(dv, "version_id", "inner")
+                       .groupBy("crate_id")
+                       .agg(F.count_if(F.col("kind") == 0).alias("normal"),
+                            F.count_if(F.col("kind") == 1).alias("build"),
+                            F.count_if(F.col("kind") == 2).alias("dev"),
+                            F.count(F.lit(1)).alias("rows"),
+                            F.count_if(F.col("optional")).alias("optional_rows")))
+    base = dv.select("crate_id").where(F.col("crate_id").isNotNull()).distinct()
+    zero = F.lit(0).cast("bigint")
+    return (base.join(per, "crate_id", "left")
+                .select("crate_id",
+                        F.coalesce(F.col("normal").cast("bigint"), zero).alias("normal"),
+                        F.coalesce(F.col("build").cast("bigint"), zero).alias("build"),
+                        F.coalesce(F.col("dev").cast("bigint"), zero).alias("dev"),
+                        F.when(F.col("rows") > 0, F.col("optional_rows") * F.lit(100.0) / F.col("rows"))
+                         .cast("double").alias("optional_pct")))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, over the raw tables registered as views under
 # their own names) stating what the figures above return; tests compare the
@@ -479,3 +525,13 @@ e AS (SELECT 'crate_downloads.downloads', d.crate_id, d.downloads,
       FROM crate_downloads d)
 SELECT * FROM (SELECT * FROM a UNION ALL SELECT * FROM b UNION ALL SELECT * FROM e) x
 WHERE stored IS DISTINCT FROM computed"""
+
+DEPENDENCY_KIND_MIX_SQL = """
+WITH dv AS (SELECT DISTINCT crate_id FROM default_versions WHERE crate_id IS NOT NULL),
+p AS (SELECT v.crate_id, count(*) FILTER (WHERE d.kind = 0) AS normal, count(*) FILTER (WHERE d.kind = 1) AS build,
+             count(*) FILTER (WHERE d.kind = 2) AS dev, count(*) AS n,
+             count(*) FILTER (WHERE d.optional = 't') AS opt
+      FROM dependencies d JOIN default_versions v ON v.version_id = d.version_id GROUP BY v.crate_id)
+SELECT dv.crate_id, coalesce(p.normal, 0) AS normal, coalesce(p.build, 0) AS build, coalesce(p.dev, 0) AS dev,
+       CASE WHEN p.n > 0 THEN p.opt * 100.0 / p.n END::DOUBLE AS optional_pct
+FROM dv LEFT JOIN p USING (crate_id)"""

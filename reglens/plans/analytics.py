@@ -163,3 +163,14 @@ def download_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def download_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.download_anomalies(_fact(spark, tables_dir),
                                          _staged(spark, tables_dir, "versions"))
+
+
+def keyword_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return eco.keyword_downloads(_staged(spark, tables_dir, "versions"),
+                                 _staged(spark, tables_dir, "default_versions"),
+                                 _fact(spark, tables_dir))
+
+
+def dependency_kind_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return eco.dependency_kind_mix(_staged(spark, tables_dir, "dependencies"),
+                                   _staged(spark, tables_dir, "default_versions"))

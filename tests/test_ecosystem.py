@@ -112,3 +112,23 @@ def test_category_laws(spark, sf01):
             parent = r.slug.rsplit("::", 1)[0]
             if parent in by_slug:
                 assert by_slug[parent].total_crates >= r.total_crates
+
+
+def test_keyword_downloads_brute_force(spark, odd_dir):
+    versions = {r.id: r for r in spark.read.parquet(f"{odd_dir}/versions.parquet").collect()}
+    defaults = spark.read.parquet(f"{odd_dir}/default_versions.parquet").collect()
+    per_pkg = defaultdict(int)
+    for r in spark.read.parquet(f"{odd_dir}/version_downloads.parquet").collect():
+        if r.downloads is not None and r.downloads >= 0 and r.version_id in versions:
+            per_pkg[versions[r.version_id].crate_id] += r.downloads
+    kw_pkgs = defaultdict(set)
+    for d in defaults:
+        v = versions.get(d.version_id)
+        if v is None or v.keywords is None:
+            continue
+        for m in _pg_members(v.keywords):
+            if m is not None:
+                kw_pkgs[m].add(d.crate_id)
+    want = {k: (len(p), sum(per_pkg.get(c, 0) for c in p)) for k, p in kw_pkgs.items()}
+    got = {r.keyword: (r.crates, r.downloads) for r in analytics.keyword_downloads(spark, odd_dir).collect()}
+    assert got == want

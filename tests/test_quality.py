@@ -101,3 +101,19 @@ def test_profile_empty_table(spark):
     df = spark.createDataFrame([], "d date")
     r = quality.profile_columns(df, "t").first()
     assert (r["type"], r["null_pct"], r["n_distinct"]) == ("date", None, 0)
+
+
+def test_profile_columns_brute_force(spark, sf01):
+    from reglens.plans.loading import profile_columns
+    from tests.conftest import duck
+    con = duck(sf01)
+    got = {(r["table"], r["column"]): (r["null_pct"], r["n_distinct"])
+           for r in profile_columns(spark, sf01).collect()}
+    for table in ("versions", "version_downloads", "crate_owners"):
+        cols = [c[0] for c in con.execute(f"DESCRIBE SELECT * FROM {table}").fetchall()]
+        n = con.execute(f"SELECT count(*) FROM {table}").fetchone()[0]
+        for c in cols:
+            nulls, distinct = con.execute(
+                f'SELECT count(*) FILTER (WHERE "{c}" IS NULL), count(DISTINCT "{c}") FROM {table}').fetchone()
+            pct, nd = got[(table, c)]
+            assert nd == distinct and abs(pct - nulls * 100.0 / n) < 1e-9

@@ -302,16 +302,18 @@ def reconcile_counters(categories: DataFrame, links: DataFrame, default_versions
         links.groupBy(F.col("category_id").alias("entity_id"))
              .agg(F.count_distinct("crate_id").alias("computed")),
         "categories.crates_cnt")
+    # One aggregate over the releases answers both package counters.
+    per_pkg = versions.groupBy(F.col("crate_id").alias("entity_id")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("downloads").alias("dl"))
     nv = mismatches(
         default_versions.select(F.col("crate_id").alias("entity_id"),
                                 F.col("num_versions").alias("stored")),
-        versions.groupBy(F.col("crate_id").alias("entity_id")).agg(F.count(F.lit(1)).alias("computed")),
+        per_pkg.select("entity_id", F.col("n").alias("computed")),
         "default_versions.num_versions")
     dl = mismatches(
         crate_downloads.select(F.col("crate_id").alias("entity_id"),
                                F.col("downloads").alias("stored")),
-        versions.groupBy(F.col("crate_id").alias("entity_id"))
-                .agg(F.sum("downloads").alias("computed")),
+        per_pkg.select("entity_id", F.col("dl").alias("computed")),
         "crate_downloads.downloads")
     return cat.unionByName(nv).unionByName(dl)
 

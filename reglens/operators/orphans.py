@@ -78,6 +78,13 @@ def version_rollup(fact: DataFrame, versions: DataFrame, *keys: Column) -> DataF
                   .drop("live"))
 
 
+def version_month_rollup(fact: DataFrame, versions: DataFrame) -> DataFrame:
+    """The one rollup every dashboard figure can be answered from: the fact at
+    (version_id, month) grain with rows, downloads, first and last day, and the
+    orphan flag.  Materialise it once to serve all figures from one scan."""
+    return version_rollup(fact, versions, month_of().alias("month"))
+
+
 def _orphan_sum(col: str) -> Column:
     return F.coalesce(F.sum(F.when(F.col("is_orphan"), F.col(col))), F.lit(0)).cast("bigint")
 
@@ -94,12 +101,16 @@ def warehouse_totals(crates: DataFrame, versions: DataFrame, fact: DataFrame) ->
 
 def _headline_parts(fact: DataFrame, versions: DataFrame) -> DataFrame:
     """One row of orphan aggregates from a single pass over the fact."""
-    r = version_rollup(fact, versions)
+    return headline_parts_from(version_rollup(fact, versions))
+
+
+def headline_parts_from(r: DataFrame) -> DataFrame:
+    """One row of orphan aggregates from a rollup at version (or finer) grain."""
     o = F.col("is_orphan")
     return r.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("total_records"),
         F.coalesce(F.sum("downloads"), F.lit(0)).cast("bigint").alias("total_downloads"),
-        F.count_if(o & F.col("version_id").isNotNull()).cast("bigint").alias("orphan_ids"),
+        F.count_distinct(F.when(o, F.col("version_id"))).cast("bigint").alias("orphan_ids"),
         _orphan_sum("rows").alias("orphan_records"),
         _orphan_sum("downloads").alias("orphan_downloads"),
         F.min(F.when(o, F.col("first_date"))).alias("earliest"),
@@ -164,7 +175,11 @@ def orphan_average_gap(fact: DataFrame, versions: DataFrame) -> DataFrame:
 
 def orphan_headline_metrics(crates: DataFrame, versions: DataFrame, fact: DataFrame) -> DataFrame:
     """The dashboard header in one row, from one pass over the fact."""
-    p = _headline_parts(fact, versions)
+    return headline_metrics_from(crates, versions, version_rollup(fact, versions))
+
+
+def headline_metrics_from(crates: DataFrame, versions: DataFrame, rollup: DataFrame) -> DataFrame:
+    p = headline_parts_from(rollup)
     versions_rows = _versions_rows(versions)
     return p.select(
         crates.select(F.count(F.lit(1))).scalar().alias("total_crates"),
@@ -187,7 +202,10 @@ def orphan_headline_metrics(crates: DataFrame, versions: DataFrame, fact: DataFr
 
 def monthly_downloads(fact: DataFrame, versions: DataFrame) -> DataFrame:
     """Per month: orphan, valid and total downloads and the orphan share (3 places)."""
-    r = version_rollup(fact, versions, month_of().alias("month"))
+    return monthly_downloads_from(version_month_rollup(fact, versions))
+
+
+def monthly_downloads_from(r: DataFrame) -> DataFrame:
     o = F.col("is_orphan")
     m = r.groupBy("month").agg(
         _orphan_sum("downloads").alias("orphan_downloads"),
@@ -201,7 +219,11 @@ def monthly_downloads(fact: DataFrame, versions: DataFrame) -> DataFrame:
 
 def monthly_orphan_ids(fact: DataFrame, versions: DataFrame) -> DataFrame:
     """Per month with orphans: distinct orphan ids, orphan rows and downloads."""
-    r = version_rollup(fact, versions, month_of().alias("month")).where(F.col("is_orphan"))
+    return monthly_orphan_ids_from(version_month_rollup(fact, versions))
+
+
+def monthly_orphan_ids_from(rollup: DataFrame) -> DataFrame:
+    r = rollup.where(F.col("is_orphan"))
     return (r.groupBy("month")
              .agg(F.count("version_id").alias("distinct_orphan_ids"),
                   F.sum("rows").cast("bigint").alias("orphan_records"),
@@ -220,9 +242,16 @@ def monthly_orphan_summary(monthly_ids: DataFrame) -> DataFrame:
 
 def top_orphans(fact: DataFrame, versions: DataFrame, k: int = 30) -> DataFrame:
     """The ``k`` orphan ids with the most downloads (ties: smaller id first)."""
-    r = version_rollup(fact, versions).where(F.col("is_orphan"))
+    return top_orphans_from(version_rollup(fact, versions), k)
+
+
+def top_orphans_from(rollup: DataFrame, k: int = 30) -> DataFrame:
+    r = (rollup.where(F.col("is_orphan"))
+               .groupBy("version_id")
+               .agg(F.sum("rows").alias("rows"), F.sum("downloads").alias("downloads"),
+                    F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")))
     return (r.select("version_id",
-                     F.col("rows").alias("record_count"),
+                     F.col("rows").cast("bigint").alias("record_count"),
                      F.col("downloads").cast("bigint").alias("total_downloads"),
                      F.col("first_date").alias("first_seen"),
                      F.col("last_date").alias("last_seen"),
@@ -233,7 +262,10 @@ def top_orphans(fact: DataFrame, versions: DataFrame, k: int = 30) -> DataFrame:
 
 def monthly_orphan_rate(fact: DataFrame, versions: DataFrame) -> DataFrame:
     """Per month: all rows, orphan rows and the orphan share of rows (unrounded)."""
-    r = version_rollup(fact, versions, month_of().alias("month"))
+    return monthly_orphan_rate_from(version_month_rollup(fact, versions))
+
+
+def monthly_orphan_rate_from(r: DataFrame) -> DataFrame:
     m = r.groupBy("month").agg(F.sum("rows").cast("bigint").alias("total_records"),
                                _orphan_sum("rows").alias("orphan_records"))
     return m.select("month", "total_records", "orphan_records",
@@ -255,7 +287,16 @@ def yearly_orphans(fact: DataFrame, versions: DataFrame) -> DataFrame:
     Grouping by (year, version_id) first turns both distinct counts into plain
     counts, so no row-multiplying ``Expand`` is planned.
     """
-    r = version_rollup(fact, versions, F.year("date").cast("bigint").alias("year"))
+    return yearly_orphans_from(version_rollup(fact, versions, F.year("date").cast("bigint").alias("year")))
+
+
+def yearly_orphans_from(rollup: DataFrame) -> DataFrame:
+    """Yearly figures from a rollup at (version_id, year) or (version_id, month) grain."""
+    if "year" not in rollup.columns:
+        rollup = (rollup.groupBy("version_id", F.year("month").cast("bigint").alias("year"))
+                        .agg(F.sum("rows").alias("rows"), F.sum("downloads").alias("downloads"),
+                             F.first("is_orphan").alias("is_orphan")))
+    r = rollup
     o = F.col("is_orphan")
     y = r.groupBy("year").agg(
         F.count("version_id").alias("total_version_ids"),

@@ -107,9 +107,20 @@ class Warehouse:
             replace_table(quarantine, self.quarantine_path)
 
     def publish_marts(self) -> None:
+        """Dashboard marts from one scan of the fact: the (release, month)
+        rollup is written once and every figure is derived from it."""
         fact = self.read("staging", FACT_TABLE)
         versions = self.read("staging", "stg_versions")
-        replace_table(orphans.monthly_downloads(fact, versions), self.path("marts", "monthly_downloads"))
+        crates = self.read("staging", "stg_crates")
+        replace_table(orphans.version_month_rollup(fact, versions),
+                      self.path("marts", "version_month_rollup"))
+        rollup = self.read("marts", "version_month_rollup")
+        _write_all({
+            self.path("marts", "monthly_downloads"): orphans.monthly_downloads_from(rollup),
+            self.path("marts", "monthly_orphan_rate"): orphans.monthly_orphan_rate_from(rollup),
+            self.path("marts", "yearly_orphans"): orphans.yearly_orphans_from(rollup),
+            self.path("marts", "orphan_headline_metrics"): orphans.headline_metrics_from(crates, versions, rollup),
+        })
 
     def check(self) -> DataFrame:
         """Run every data test over the published staging tables; a failed

@@ -178,3 +178,20 @@ def test_schema_drift(spark):
     assert fact_ops.schema_drift(b, f) == [("downloads", "retyped"), ("source_file", "added")]
     assert fact_ops.schema_drift(f, f) == []
     assert fact_ops.schema_drift(f.drop("date"), f) == [("date", "removed")]
+
+
+def test_figures_from_one_rollup_equal_direct_ones(spark, fact, versions):
+    crates = spark.createDataFrame([(1,)], "id bigint")
+    rollup = orphans.version_month_rollup(fact, versions).checkpoint(eager=True)
+    pairs = [
+        (orphans.monthly_downloads(fact, versions), orphans.monthly_downloads_from(rollup)),
+        (orphans.monthly_orphan_ids(fact, versions), orphans.monthly_orphan_ids_from(rollup)),
+        (orphans.monthly_orphan_rate(fact, versions), orphans.monthly_orphan_rate_from(rollup)),
+        (orphans.yearly_orphans(fact, versions), orphans.yearly_orphans_from(rollup)),
+        (orphans.top_orphans(fact, versions), orphans.top_orphans_from(rollup)),
+        (orphans.orphan_headline_metrics(crates, versions, fact),
+         orphans.headline_metrics_from(crates, versions, rollup)),
+    ]
+    for direct, shared in pairs:
+        assert [tuple(r) for r in direct.collect()] == [tuple(r) for r in shared.collect()]
+        assert direct.schema == shared.schema

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from reglens.operators.orphans import release_ids
+from reglens.session import checkpoint_root
 from reglens.sources.sinks import replace_table
 
 DOWNLOAD_SCHEMA = StructType([
@@ -25,10 +26,16 @@ DOWNLOAD_SCHEMA = StructType([
 ])
 
 
-def monthly_orphan_counts(rows: DataFrame, versions: DataFrame) -> DataFrame:
-    """Per month: all valid rows and orphan rows (works on a stream or a table)."""
+def monthly_orphan_counts(rows: DataFrame, versions: DataFrame | None = None,
+                          ids: DataFrame | None = None) -> DataFrame:
+    """Per month: all valid rows and orphan rows (works on a stream or a table).
+
+    ``ids`` are the distinct release ids with a ``live`` marker
+    (``orphans.release_ids``); they are derived from ``versions`` when not given.
+    """
+    live = ids if ids is not None else release_ids(versions)
     flagged = (rows.where(F.col("downloads") >= 0)
-                   .join(release_ids(versions), "version_id", "left"))
+                   .join(live, "version_id", "left"))
     return (flagged.groupBy(F.trunc("date", "month").alias("month"))
                    .agg(F.count(F.lit(1)).alias("total_records"),
                         F.count_if(F.col("live").isNull()).alias("orphan_records")))
@@ -52,7 +59,11 @@ def stream_monthly_orphan_rate(spark: SparkSession, source_dir: str, versions: D
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source_dir)
-    counts = monthly_orphan_counts(rows, versions)
+    # The release ids are the static side of the join: derive them once, when
+    # the query starts, instead of once per micro-batch.
+    checkpoint_root(spark)
+    ids = release_ids(versions).checkpoint(eager=True)
+    counts = monthly_orphan_counts(rows, ids=ids)
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         replace_table(batch, result_path)

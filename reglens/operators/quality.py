@@ -168,17 +168,54 @@ def metric_parts(staged: dict[str, DataFrame], with_tests: bool = True,
             items.append(("name", "forbidden_rows", alias))
         if aggs:
             parts.append(_long(df.agg(*aggs), table, items))
-        for col in [c.name for c in contract.columns if c.name in unique_cols]:
-            per_value = (df.where(F.col(col).isNotNull()).groupBy(col)
-                           .agg(F.count(F.lit(1)).alias("n")))
-            agg = per_value.agg(F.count_if(F.col("n") > 1).alias("a"),
-                                F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("b"))
-            parts.append(_long(agg, table, [(col, "dup_values", "a"), (col, "dup_rows", "b")]))
-        for t in tests:
+        ucols = [c.name for c in contract.columns if c.name in unique_cols]
+        if ucols:
+            parts.append(_unique_metrics(df, table, ucols))
+    parts.extend(_relationship_metrics(staged, with_tests))
+    return parts
+
+
+def _unique_metrics(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
+    """Repeated values and surplus rows of each unique column of one table,
+    from a single grouped count: the columns' values are unpivoted with their
+    column name (as text, which keeps distinct values distinct)."""
+    if len(cols) == 1:
+        keyed = df.select(F.lit(cols[0]).alias("column"), F.col(cols[0]).cast("string").alias("v"))
+    else:
+        keyed = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("v")) for c in cols]))
+            .alias("kv")).select("kv.column", "kv.v")
+    per_value = (keyed.where(F.col("v").isNotNull()).groupBy("column", "v")
+                      .agg(F.count(F.lit(1)).alias("n")))
+    per_col = per_value.groupBy("column").agg(
+        F.count_if(F.col("n") > 1).cast("bigint").alias("a"),
+        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("b"))
+    return per_col.selectExpr(f"'{table}' AS `table`", "`column`",
+                              "stack(2, 'dup_values', a, 'dup_rows', b) AS (metric, value)")
+
+
+def _relationship_metrics(staged: dict[str, DataFrame], with_tests: bool) -> list[DataFrame]:
+    """Child rows without a parent, one anti join per parent key: the keys of
+    every child column that refers to the same parent are checked together."""
+    if not with_tests:
+        return []
+    by_parent: dict[tuple[str, str], list[tuple[str, str]]] = {}
+    for table in staged:
+        for t in contract_for(table).tests():
             if t.check == "relationships" and t.parent in staged:
-                r = check_relationship(df.select(t.column), t.column, staged[t.parent], t.parent_column)
-                parts.append(_long(r.agg(F.count(F.lit(1)).alias("a")), table,
-                                   [(t.column, "orphan_rows", "a")]))
+                by_parent.setdefault((t.parent, t.parent_column), []).append((table, t.column))
+    parts = []
+    for (parent, pcol), children in by_parent.items():
+        keys = reduce(DataFrame.unionByName, [
+            staged[table].select(F.lit(table).alias("table"), F.lit(col).alias("column"),
+                                 F.col(col).alias("k")).where(F.col("k").isNotNull())
+            for table, col in children])
+        parent_keys = staged[parent].select(F.col(pcol).alias("__key")).where(
+            F.col("__key").isNotNull()).distinct()
+        missing = keys.join(parent_keys, F.col("k") == F.col("__key"), "left_anti")
+        parts.append(missing.groupBy("table", "column").agg(F.count(F.lit(1)).alias("value"))
+                            .select("table", "column", F.lit("orphan_rows").alias("metric"),
+                                    F.col("value").cast("bigint").alias("value")))
     return parts
 
 

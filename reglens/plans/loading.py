@@ -121,6 +121,22 @@ def backfill_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
         return gap.loaded
 
 
+# Reference SQL (DuckDB dialect, over the given tables registered as views
+# under their own names) for ``backfill_downloads``: the default plan of 31
+# days before the fact's first day (2014-11-15 skipped), loaded newest first
+# down to the first planned day without an archive file.
+BACKFILL_DOWNLOADS_SQL = """
+WITH f AS (SELECT * FROM version_downloads WHERE downloads >= 0),
+a AS (SELECT CAST(regexp_extract(file_name, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS date FROM download_archive),
+s AS (SELECT min(date) - 1 AS start FROM f),
+plan AS (SELECT CAST(d AS DATE) AS date FROM s, generate_series(s.start - 30, s.start, INTERVAL 1 DAY) g(d)
+         WHERE CAST(d AS DATE) <> DATE '2014-11-15'),
+gap AS (SELECT max(p.date) AS day FROM plan p WHERE p.date NOT IN (SELECT date FROM a))
+SELECT a.date, count(*) AS rows FROM a
+WHERE a.date IN (SELECT date FROM plan) AND a.date > coalesce((SELECT day FROM gap), DATE '0001-01-01')
+GROUP BY a.date"""
+
+
 def late_download_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_ops.late_download_rows(_fact(spark, tables_dir), read_archives(spark, tables_dir))
 

@@ -196,7 +196,8 @@ def _unique_metrics(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
 
 def _relationship_metrics(staged: dict[str, DataFrame], with_tests: bool) -> list[DataFrame]:
     """Child rows without a parent, one anti join per parent key: the keys of
-    every child column that refers to the same parent are checked together."""
+    every child column that refers to the same parent are checked together,
+    as distinct keys with their row counts."""
     if not with_tests:
         return []
     by_parent: dict[tuple[str, str], list[tuple[str, str]]] = {}
@@ -212,8 +213,11 @@ def _relationship_metrics(staged: dict[str, DataFrame], with_tests: bool) -> lis
             for table, col in children])
         parent_keys = staged[parent].select(F.col(pcol).alias("__key")).where(
             F.col("__key").isNotNull()).distinct()
-        missing = keys.join(parent_keys, F.col("k") == F.col("__key"), "left_anti")
-        parts.append(missing.groupBy("table", "column").agg(F.count(F.lit(1)).alias("value"))
+        # Count rows per distinct key first (map-side), so the anti join sees
+        # distinct keys, not every child row, even for the download fact.
+        per_key = keys.groupBy("table", "column", "k").agg(F.count(F.lit(1)).alias("n"))
+        missing = per_key.join(parent_keys, F.col("k") == F.col("__key"), "left_anti")
+        parts.append(missing.groupBy("table", "column").agg(F.sum("n").alias("value"))
                             .select("table", "column", F.lit("orphan_rows").alias("metric"),
                                     F.col("value").cast("bigint").alias("value")))
     return parts

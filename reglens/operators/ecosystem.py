@@ -192,22 +192,73 @@ def latest_versions(versions: DataFrame) -> DataFrame:
                             F.col("best.num").alias("num")))
 
 
+def _range_split(df: DataFrame, *cols: str) -> DataFrame:
+    """Range-partition ``df`` on ``cols`` (which splits even one hot key over
+    several partitions) and tag each row with its partition id."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(parts, *cols).withColumn("pid", F.spark_partition_id())
+
+
+def consecutive_gaps(versions: DataFrame) -> DataFrame:
+    """(crate_id, gap_days) between each release and the previous release of
+    the same package, ordered by created_at then id.
+
+    The releases are range-partitioned on (crate_id, created_at, id), so a
+    package with a huge share of all releases is split over several tasks;
+    the previous release is looked up within each partition, and for a
+    partition's first row in the last row of the partition before it (a table
+    of one row per partition).
+    """
+    split = _range_split(versions.select("crate_id", "created_at", "id"), "crate_id", "created_at", "id")
+    w = Window.partitionBy("pid").orderBy("crate_id", "created_at", "id")
+    within = split.select("pid", "crate_id", "created_at",
+                          F.lag("crate_id").over(w).alias("prev_crate"),
+                          F.lag("created_at").over(w).alias("prev_ts"),
+                          F.row_number().over(w).alias("rn"))
+    last = split.groupBy("pid").agg(F.max(F.struct("crate_id", "created_at", "id")).alias("last"))
+    before = (last.select("pid", F.lag("last").over(Window.orderBy("pid")).alias("before"))
+                  .select("pid", F.col("before.crate_id").alias("b_crate"),
+                          F.col("before.created_at").alias("b_ts")))
+    joined = within.join(before, "pid", "left")
+    prev_crate = F.when(F.col("rn") == 1, F.col("b_crate")).otherwise(F.col("prev_crate"))
+    prev_ts = F.when(F.col("rn") == 1, F.col("b_ts")).otherwise(F.col("prev_ts"))
+    gap = F.when(prev_crate == F.col("crate_id"),
+                 F.timestamp_diff("MICROSECOND", prev_ts, F.col("created_at")) / F.lit(86_400_000_000.0))
+    return joined.select("crate_id", gap.alias("gap_days")).where(F.col("gap_days").isNotNull())
+
+
+def exact_median(values: DataFrame, key: str, value: str) -> DataFrame:
+    """Exact median of ``value`` per ``key`` (mean of the two middle values
+    for an even count) without gathering a key's values in one task: values
+    are range-sorted, each partition's rank offset per key comes from a table
+    of per-partition counts, and only the middle ranks are kept."""
+    split = _range_split(values.select(key, value), key, value)
+    counts = split.groupBy("pid", key).agg(F.count(F.lit(1)).alias("c"))
+    cw = Window.partitionBy(key).orderBy("pid")
+    offsets = counts.select("pid", key, (F.sum("c").over(cw) - F.col("c")).alias("offset"),
+                            F.sum("c").over(Window.partitionBy(key)).alias("n"))
+    rw = Window.partitionBy("pid", key).orderBy(value)
+    ranked = (split.withColumn("rn", F.row_number().over(rw))
+                   .join(offsets, ["pid", key], "inner")
+                   .withColumn("rank", F.col("offset") + F.col("rn")))
+    lo = F.floor((F.col("n") + 1) / 2)
+    hi = F.floor((F.col("n") + 2) / 2)
+    return (ranked.where((F.col("rank") == lo) | (F.col("rank") == hi))
+                  .groupBy(key).agg(F.avg(value).alias("median")))
+
+
 def release_cadence(versions: DataFrame) -> DataFrame:
     """Per package with two or more releases: count, first and last release,
-    and the median gap in days between consecutive releases."""
-    w = Window.partitionBy("crate_id").orderBy("created_at", "id")
-    gaps = versions.select(
-        "crate_id", "created_at",
-        (F.timestamp_diff("MICROSECOND", F.lag("created_at").over(w), F.col("created_at"))
-         / F.lit(86_400_000_000.0)).alias("gap_days"))
-    return (gaps.groupBy("crate_id")
-                .agg(F.count(F.lit(1)).alias("versions"),
-                     F.min("created_at").alias("first_release"),
-                     F.max("created_at").alias("last_release"),
-                     F.percentile(F.col("gap_days"), F.lit(0.5)).alias("median_gap_days"))
-                .where(F.col("versions") >= 2)
-                .select("crate_id", F.col("versions").cast("bigint"), "first_release",
-                        "last_release", F.col("median_gap_days").cast("double")))
+    and the median gap in days between consecutive releases (exact).  No step
+    keeps one package's releases together in a single task."""
+    per_pkg = versions.groupBy("crate_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min("created_at").alias("first_release"),
+        F.max("created_at").alias("last_release")).where(F.col("versions") >= 2)
+    med = exact_median(consecutive_gaps(versions), "crate_id", "gap_days")
+    return (per_pkg.join(med, "crate_id", "left")
+                   .select("crate_id", F.col("versions").cast("bigint"), "first_release",
+                           "last_release", F.col("median").cast("double").alias("median_gap_days")))
 
 
 def license_mix(default_versions: DataFrame, versions: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from reglens.operators.approx import package_daily_totals
-from reglens.operators.ecosystem import package_downloads
+from reglens.operators.ecosystem import exact_median, package_downloads
 
 
 def download_forecast(fact: DataFrame, versions: DataFrame) -> DataFrame:
@@ -51,15 +51,15 @@ def download_anomalies(fact: DataFrame, versions: DataFrame, threshold: float =
     """Package-days whose total deviates from the package's median day by more
     than ``threshold`` median absolute deviations (MAD > 0).
 
-    Medians are exact (the mean of the two middle values for an even count).
-    The groups are a package's days, so each holds at most one value per
-    calendar day however many fact rows feed it.
+    Medians are exact (the mean of the two middle values for an even count)
+    and computed from distributed ranks, so no package's days are gathered
+    in one task.
     """
     daily = package_daily_totals(fact, versions)
-    med = daily.groupBy("crate_id").agg(F.percentile("downloads", 0.5).alias("median"))
+    med = exact_median(daily, "crate_id", "downloads")
     dev = daily.join(med, "crate_id", "inner").withColumn(
         "absdev", F.abs(F.col("downloads") - F.col("median")))
-    mad = dev.groupBy("crate_id").agg(F.percentile("absdev", 0.5).alias("mad"))
+    mad = exact_median(dev, "crate_id", "absdev").withColumnRenamed("median", "mad")
     return (dev.join(mad, "crate_id", "inner")
                .where((F.col("mad") > 0) & (F.col("absdev") > F.lit(threshold) * F.col("mad")))
                .select("crate_id", "date", "downloads",

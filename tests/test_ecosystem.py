@@ -132,3 +132,27 @@ def test_keyword_downloads_brute_force(spark, odd_dir):
     want = {k: (len(p), sum(per_pkg.get(c, 0) for c in p)) for k, p in kw_pkgs.items()}
     got = {r.keyword: (r.crates, r.downloads) for r in analytics.keyword_downloads(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_release_cadence_hot_package(spark):
+    import datetime as dt
+    import random
+    import statistics
+    from reglens.operators.ecosystem import release_cadence
+    rnd = random.Random(3)
+    base = dt.datetime(2020, 1, 1)
+    rows, rid = [], 0
+    for crate, n in ((1, 900), (2, 3), (3, 1), (4, 40)):
+        for _ in range(n):
+            rid += 1
+            # Whole minutes, so some releases of a package share a timestamp.
+            rows.append((rid, crate, base + dt.timedelta(minutes=rnd.randrange(0, 5000))))
+    df = spark.createDataFrame(rows, "id bigint, crate_id bigint, created_at timestamp_ntz")
+    got = {r.crate_id: r for r in release_cadence(df).collect()}
+    for crate in (1, 2, 4):
+        ts = sorted((t, i) for i, c, t in rows if c == crate)
+        gaps = [(b[0] - a[0]).total_seconds() / 86400 for a, b in zip(ts, ts[1:])]
+        r = got[crate]
+        assert r.versions == len(ts)
+        assert abs(r.median_gap_days - statistics.median(gaps)) < 1e-12
+    assert 3 not in got

@@ -6,6 +6,8 @@ import functools
 import json
 from collections import defaultdict
 
+import pytest
+
 from reglens.functions.time import to_utc
 from reglens.plans import analytics
 from tests.test_functions import _semver_cmp
@@ -156,3 +158,23 @@ def test_release_cadence_hot_package(spark):
         assert r.versions == len(ts)
         assert abs(r.median_gap_days - statistics.median(gaps)) < 1e-12
     assert 3 not in got
+
+
+@pytest.mark.parametrize("parts", ["3", "16"])
+def test_exact_median_across_partitions(spark, parts):
+    import random
+    import statistics
+    from reglens.operators.ecosystem import exact_median
+    rnd = random.Random(11)
+    rows = [(1, float(rnd.randrange(50))) for _ in range(1001)]          # dominant key, odd count
+    rows += [(2, float(v)) for v in (5, 1, 3, 3)]                        # even count with a repeat
+    rows += [(3, 7.0)]                                                   # single value
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    try:
+        df = spark.createDataFrame(rows, "k bigint, v double")
+        got = {r.k: r.median for r in exact_median(df, "k", "v").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    for k in (1, 2, 3):
+        assert got[k] == statistics.median([v for kk, v in rows if kk == k])

@@ -178,3 +178,12 @@ def test_exact_median_across_partitions(spark, parts):
         spark.conf.set("spark.sql.shuffle.partitions", old)
     for k in (1, 2, 3):
         assert got[k] == statistics.median([v for kk, v in rows if kk == k])
+
+
+def test_set_decoding_of_dependency_features(spark, odd_dir):
+    from reglens.operators.ecosystem import explode_set
+    deps = spark.read.parquet(f"{odd_dir}/dependencies.parquet").select("id", "features")
+    want = sorted((r.id, i + 1, m) for r in deps.collect() if r.features is not None
+                  for i, m in enumerate(_pg_members(r.features)))
+    got = sorted(tuple(r) for r in explode_set(deps, "features").collect())
+    assert got == want

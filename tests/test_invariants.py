@@ -47,3 +47,37 @@ def test_health_report_sums_match_parts(spark, tables):
     in_crates = versions.join(crates, "crate_id", "left_semi").count()
     assert report[0] == (trend or 0)
     assert report[1] == in_crates
+
+
+def test_category_downloads_grow_towards_the_root(spark, tables):
+    rows = {r.slug: r for r in analytics.category_downloads(spark, tables).collect()}
+    for slug, r in rows.items():
+        if "::" in slug:
+            parent = rows.get(slug.rsplit("::", 1)[0])
+            if parent is not None:
+                assert parent.crates >= r.crates and parent.downloads >= r.downloads
+
+
+def test_growth_agrees_with_trend(spark, tables):
+    import datetime as dt
+    trend = {(r.crate_id, r.month): r.downloads for r in analytics.crate_download_trend(spark, tables).collect()}
+    for r in analytics.download_growth_mom(spark, tables).collect():
+        prev_month = (r.month.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
+        assert r.downloads == trend[(r.crate_id, r.month)]
+        assert r.prev_downloads == trend.get((r.crate_id, prev_month))
+        if r.prev_downloads:
+            assert abs(r.growth_pct - (r.downloads - r.prev_downloads) * 100.0 / r.prev_downloads) < 1e-9
+        else:
+            assert r.growth_pct is None
+
+
+def test_top_crates_ranks_are_contiguous_and_ordered(spark, tables):
+    from collections import defaultdict
+    per = defaultdict(list)
+    for r in analytics.top_crates_per_category(spark, tables).collect():
+        per[r.category_id].append(r)
+    for rows in per.values():
+        rows.sort(key=lambda r: r.rank)
+        assert [r.rank for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 5
+        for a, b in zip(rows, rows[1:]):
+            assert (a.downloads, -a.crate_id) >= (b.downloads, -b.crate_id)

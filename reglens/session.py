@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # Relations up to this many bytes (as measured by the planner, or at run time
 # by AQE) are broadcast; anything larger takes a shuffle join instead.
@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(BROADCAST_BYTES),
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
+    # Checkpoints of finished loop iterations go when nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -78,9 +80,34 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused path under the checkpoint root for one run's tables."""
+    """A new, unused path under the checkpoint root for one run's tables.
+
+    The application removes the folder when it ends, so results that read from
+    it stay readable for as long as the session lives.
+    """
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/reglens/{name}-{uuid.uuid4().hex[:12]}"
+    own = f"{root}/reglens/{uuid.uuid4().hex[:12]}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(own)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.mkdirs(folder)
+    fs.deleteOnExit(folder)
+    return f"{own}/{name}"
+
+
+def persist(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return the written copy;
+    later plans start from the checkpoint files."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def persist_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint ``df`` and return it with aggregate ``metrics`` computed in
+    the same job (an observation on the written rows)."""
+    obs = Observation(f"reglens-{uuid.uuid4().hex[:12]}")
+    written = persist(df.observe(obs, *[expr.alias(name) for name, expr in metrics.items()]))
+    return written, obs.get
+
 
 def collect_concurrently(frames: list, max_parallel: int = 8) -> list[list]:
     """Collect several small, independent results, submitting their Spark jobs
@@ -94,7 +121,8 @@ def collect_concurrently(frames: list, max_parallel: int = 8) -> list[list]:
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(frames)))) as pool:
         return list(pool.map(lambda df: df.collect(), frames))
 
+
 __all__ = [
     "BROADCAST_BYTES", "build_session", "apply_runtime_settings",
-    "checkpoint_root", "scratch_path", "collect_concurrently",
+    "checkpoint_root", "scratch_path", "persist", "persist_observed", "collect_concurrently",
 ]

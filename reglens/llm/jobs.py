@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reglens.llm import simhash, warc
+from reglens.llm import decontaminate, simhash, token_counts, warc
 from reglens.tables import read_table
 
 
@@ -16,3 +18,15 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint every document and group near-duplicates."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats passages of the benchmark."""
+    return decontaminate.contamination(read_table(spark, tables_dir, "documents"),
+                                       read_table(spark, tables_dir, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document under the byte-level vocabulary in ``TOKENIZER_DIR``."""
+    return token_counts.token_counts(read_table(spark, tables_dir, "documents"),
+                                     os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

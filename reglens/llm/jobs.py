@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reglens.llm import decontaminate, simhash, token_counts, warc
+from reglens.llm import decontaminate, mixing, privacy, quality, simhash, token_counts, warc
 from reglens.tables import read_table
 
 
@@ -30,3 +30,18 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document under the byte-level vocabulary in ``TOKENIZER_DIR``."""
     return token_counts.token_counts(read_table(spark, tables_dir, "documents"),
                                      os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeat and drop documents until each source weighs the square root of its size."""
+    return mixing.mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure every document and judge it by its language's and source's usual values."""
+    return quality.judge_quality(read_table(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, and the terms that give it away."""
+    return privacy.personal_data(read_table(spark, tables_dir, "documents"))

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reglens.llm import decontaminate, mixing, privacy, quality, simhash, token_counts, warc
+from reglens.llm import (decontaminate, languages, mixing, privacy, quality, simhash, suffix_tree, token_counts,
+                         toxicity, warc)
 from reglens.tables import read_table
 
 
+def fold(id_col: str, folds: int) -> Column:
+    """A document's fold, from the CRC-32 of its id as text."""
+    return F.crc32(F.col(id_col).cast("string")) % folds
+
+
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every web page as WARC records and report what the archives hold."""
     return warc.archive_pages(read_table(spark, tables_dir, "pages"))
@@ -45,3 +51,27 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document, and the terms that give it away."""
     return privacy.personal_data(read_table(spark, tables_dir, "documents"))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of every document; one fold of seven is held out of training."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = fold("doc_id", 7) == 2
+    scored = suffix_tree.score_texts(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; one fold of five is held out of training."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = fold("doc_id", 5) == 0
+    model = languages.fit_languages(docs.where(~held_out))
+    return languages.with_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; one fold of five is held out of training."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = fold("doc_id", 5) == 0
+    model = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    return toxicity.with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -17,8 +17,8 @@ LETTER_BYTES = bytes(b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-_BASE = np.uint64(0x100000001B3)
-_UNDO = np.uint64(pow(0x100000001B3, -1, 1 << 64))
+_BASE = np.uint64(0xD1342543DE82EF95)
+_UNDO = np.uint64(pow(0xD1342543DE82EF95, -1, 1 << 64))
 #: Words handled at once, which bounds the memory beside the texts.
 SLICE = 200_000
 
@@ -47,11 +47,15 @@ class Words:
 def cut_words(texts: list[str | None]) -> tuple[Words, np.ndarray]:
     """The words of ``texts``, and the number of each text's first word, with
     the number of all words at the end."""
-    lowered = [(t or "").lower().encode() for t in texts]
-    line = np.frombuffer(b" ".join([b"", *lowered, b""]).translate(LETTER_BYTES), np.uint8)
-    letter = line != 32
-    edges = np.flatnonzero(letter[1:] != letter[:-1]) + 1
-    begins = np.cumsum([1] + [len(t) + 1 for t in lowered])
+    return words_between_blanks([(t or "").lower().encode().translate(LETTER_BYTES) for t in texts])
+
+
+def words_between_blanks(texts: list[bytes]) -> tuple[Words, np.ndarray]:
+    """Like ``cut_words``, of texts whose words already lie between blanks (0x20)."""
+    line = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
+    inside = line != 32
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    begins = np.cumsum([1] + [len(t) + 1 for t in texts])
     start, end = edges[::2], edges[1::2]
     return Words(line, start, end, _keys(line, start, end)), np.searchsorted(start, begins)
 
@@ -66,7 +70,7 @@ def _keys(line: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     for low in range(0, len(start), SLICE):
         a, b = start[low:low + SLICE], end[low:low + SLICE]
         origin, size = a[0], b[-1] - a[0]
-        sums = np.cumsum(np.cumprod(np.full(size, _BASE)) * line[origin:origin + size])
+        sums = np.cumsum(np.cumprod(np.full(size, _BASE)) * (line[origin:origin + size] + np.uint64(1)))
         sums = np.concatenate((np.zeros(1, np.uint64), sums))
         keys.append((sums[b - origin] - sums[a - origin]) * np.cumprod(np.full(size, _UNDO))[a - origin])
     return np.concatenate(keys)

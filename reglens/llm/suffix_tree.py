@@ -35,8 +35,6 @@ DEPTH = 5
 END = 10
 #: Bytes whose contexts are held at once.
 SLICE = 1 << 22
-#: Weight of the suffix's distribution, in occurrences.
-SMOOTHING = 4.0
 #: Word frequencies that executors hold; the others are joined.
 FREQUENT_WORDS = 200_000
 END_TOKEN = 0
@@ -110,12 +108,16 @@ class SuffixTree:
         total = np.zeros(len(texts))
         for grams, begins, low in _grams(texts):
             codes, found = pd.factorize(grams)
-            sums = np.concatenate(([0.0], np.cumsum(self.log10(found)[codes])))
             inside = np.clip(begins - low, 0, len(grams))
-            total += sums[inside[1:]] - sums[inside[:-1]]
+            total += _sums(self.log10(found)[codes], inside)
         return total
 
 
+def _sums(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Sum of each text's values; ``begins`` has their first ones and the end."""
+    return np.bincount(np.repeat(np.arange(len(begins) - 1), np.diff(begins)), values, len(begins) - 1)
+
+
 def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places in a sorted table, and whether the wanted numbers are there."""
     if not len(table):
@@ -124,12 +126,13 @@ def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return place, table[place] == wanted
 
 
-def fit_suffix_tree(counts: DataFrame, least_gain: float = 1e-5, least_nats: float = 5.0) -> SuffixTree:
+def fit_suffix_tree(counts: DataFrame, least_gain: float = 1e-6, least_nats: float = 5.0) -> SuffixTree:
     """Keep the contexts that predict better than their suffix.
 
     ``counts`` comes from ``corpus_counts``.  A context must gain ``least_gain``
-    nats per byte of the corpus, and ``least_nats`` in all, so that chance in a
-    small corpus isn't taken for structure.
+    nats per byte of the corpus, and ``least_nats`` in all, beyond what chance
+    gains it (about half a nat for each different byte seen after it; one is
+    deducted).
     """
     def last(size: object) -> str:
         return f"(key & (shiftleft(1L, 8 * ({size})) - 1))"
@@ -137,7 +140,7 @@ def fit_suffix_tree(counts: DataFrame, least_gain: float = 1e-5, least_nats: flo
     whole = counts.where("NOT is_word").select("key", "n")
     levels = persist(whole.select("n", "key", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("size"))
                      .groupBy("size", F.expr(last("size + 1")).alias("key")).agg(F.sum("n").alias("n")))
-    contexts = persist(levels.groupBy("size", F.shiftright("key", 8).alias("context")).agg(F.sum("n").alias("n_context")))
+    contexts = persist(levels.groupBy("size", F.shiftright("key", 8).alias("context")).agg(F.sum("n").alias("n_context"), F.count("n").alias("n_bytes")))
     given = persist(levels.withColumn("context", F.shiftright("key", 8)).join(contexts, ["size", "context"]))
     shorter = given.select((F.col("size") + 1).alias("size"), F.col("key").alias("suffix"),
                            (F.col("n") / F.col("n_context")).alias("p_suffix"))
@@ -145,12 +148,14 @@ def fit_suffix_tree(counts: DataFrame, least_gain: float = 1e-5, least_nats: flo
     total = sum(singles.values())
     gained = (given.where("size > 0").withColumn("suffix", F.expr(last("size"))).join(shorter, ["size", "suffix"])
                    .groupBy("size", "context")
-                   .agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("n_context") / F.col("p_suffix"))).alias("gain"))
+                   .agg((F.sum(F.col("n") * F.log(F.col("n") / F.col("n_context") / F.col("p_suffix")))
+                         - F.max("n_bytes")).alias("gain"))
                    .where(F.col("gain") >= max(least_nats, least_gain * total)))
     # A kept context keeps its suffixes, so that each has one to be smoothed with.
     kept = (gained.select(F.col("context").alias("key"), F.explode(F.sequence(F.lit(1), F.col("size"))).alias("size"))
                   .select("size", F.expr(last("size")).alias("context")).distinct())
-    rows = given.join(kept, ["size", "context"]).select("size", "context", "key", "n", "n_context").toPandas()
+    rows = given.join(kept, ["size", "context"]).select(
+        "size", "context", "key", "n", "n_context", "n_bytes").toPandas()
 
     single = (np.array([singles.get(b, 0) for b in range(256)]) + 1.0) / (total + 256)
     tree = SuffixTree(single, [])
@@ -158,15 +163,16 @@ def fit_suffix_tree(counts: DataFrame, least_gain: float = 1e-5, least_nats: flo
         level = rows[rows["size"] == size].sort_values("key")
         states = level.drop_duplicates("context").sort_values("context")
         suffix = 10 ** tree.log10(level["key"].to_numpy(np.int64))
-        tree.levels.append((
-            states["context"].to_numpy(np.int64), SMOOTHING / (states["n_context"].to_numpy(float) + SMOOTHING),
-            level["key"].to_numpy(np.int64),
-            (level["n"].to_numpy(float) + SMOOTHING * suffix) / (level["n_context"].to_numpy(float) + SMOOTHING)))
+        # The more different bytes follow a context, the likelier another new one.
+        share = (states["n_bytes"] / (states["n_context"] + states["n_bytes"])).to_numpy(float)
+        given = (level["n"] + level["n_bytes"] * suffix) / (level["n_context"] + level["n_bytes"])
+        tree.levels.append((states["context"].to_numpy(np.int64), share,
+                            level["key"].to_numpy(np.int64), given.to_numpy(float)))
     return tree
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                least_gain: float = 1e-5) -> DataFrame:
+                least_gain: float = 1e-6) -> DataFrame:
     """Score every whole text of ``docs`` with models learned from ``training``.
 
     Returns one row per row of ``docs``: ``id_col``, ``n_tokens`` (words and one
@@ -196,12 +202,11 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
             codes, distinct = pd.factorize(found.key.view(np.int64))
             place, known = _find(keys, distinct)
             points = np.where(known, np.log10((often[place] if len(often) else 0) + 1), 0)
-            sums = np.concatenate(([0.0], np.cumsum(points[codes])))
             rest = np.flatnonzero(~known[codes])
             cuts = np.searchsorted(rest, first)
             yield pd.DataFrame({
                 "row": batch["row"], "id": batch["id"], "n_tokens": np.diff(first) + 1,
-                "points": sums[first[1:]] - sums[first[:-1]], "score": tree.scores(texts),
+                "points": _sums(points[codes], first), "score": tree.scores(texts),
                 "others": [distinct[codes[rest[a:b]]] for a, b in zip(cuts, cuts[1:])]})
 
     kind = docs.schema[id_col].dataType.simpleString()

@@ -33,8 +33,8 @@ def to_utc(col: Column | str, source_type: DataType | None = None) -> Column:
 
     ``source_type`` is the input column's type when known: text is parsed
     with its offset; a ``timestamp`` (an instant) is rendered in UTC; a
-    ``timestamp_ntz`` is taken to be UTC already.  NULL stays NULL, and text
-    that is not an instant gives NULL.
+    ``timestamp_ntz`` is taken to be UTC already.  NULL stays NULL; text
+    that is not an instant is an error.
     """
     c = _as_column(col)
     if isinstance(source_type, TimestampNTZType):
@@ -43,4 +43,4 @@ def to_utc(col: Column | str, source_type: DataType | None = None) -> Column:
         return _instant_to_utc(c)
     text = c.cast(StringType()) if source_type is not None else c
     zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("+00")))
-    return _instant_to_utc(zoned.try_cast("timestamp"))
+    return _instant_to_utc(zoned.cast("timestamp"))

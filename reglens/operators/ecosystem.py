@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from reglens.functions.semver import precedence_key, semver_parts
 from reglens.functions.sets import explode_set_literal
+from reglens.session import persist
 
 
 # ---------------------------------------------------------------------------
@@ -87,7 +88,7 @@ def owner_portfolio(owners: DataFrame, users: DataFrame, teams: DataFrame,
 def abandoned_crates(crates: DataFrame, owners: DataFrame, users: DataFrame) -> DataFrame:
     """Packages with at least one owner row, every one a deleted user account."""
     deleted = users.where(F.col("gh_id").isin(-1, 0)).select(
-        F.col("id").alias("owner_id")).distinct().withColumn("deleted", F.lit(True))
+        F.col("id").alias("owner_id"), F.lit(True).alias("deleted"))
     flagged = owners.join(deleted, "owner_id", "left").select(
         "crate_id", "owner_id",
         ((F.col("owner_kind") == 0) & F.coalesce(F.col("deleted"), F.lit(False))).alias("gone"))
@@ -163,6 +164,34 @@ def explode_set(df: DataFrame, column: str = "keywords", id_col: str = "id") ->
     return explode_set_literal(src, column, ["version_id"])
 
 
+def keyword_trends(versions: DataFrame, default_versions: DataFrame, fact: DataFrame) -> DataFrame:
+    """Monthly packages and downloads per keyword: ``month``, ``keyword``,
+    ``crates``, ``downloads``.
+
+    A package has the keywords of its default release, each once, and counts in
+    full for each of them with the downloads of all its releases.
+    """
+    per_release = fact.groupBy("version_id", F.trunc("date", "month").alias("month")).agg(
+        F.sum("downloads").alias("downloads"))
+    per_package = (per_release.join(versions.select(F.col("id").alias("version_id"), "crate_id"), "version_id")
+                              .groupBy("crate_id", "month").agg(F.sum("downloads").alias("downloads")))
+    default = versions.join(default_versions.select(F.col("version_id").alias("id")), "id", "left_semi")
+    keywords = explode_set_literal(default.select("crate_id", "keywords"), "keywords", ["crate_id"]).where(
+        F.col("member").isNotNull()).select("crate_id", F.col("member").alias("keyword")).distinct()
+    return (per_package.join(keywords, "crate_id").groupBy("month", "keyword")
+                       .agg(F.count(F.lit(1)).alias("crates"), F.sum("downloads").cast("bigint").alias("downloads")))
+
+
+def owner_churn(owners: DataFrame) -> DataFrame:
+    """Owners added to packages per month: ``month``, ``user_owners``,
+    ``team_owners``.  An owner joins a package once, at the earliest time stated."""
+    joined = (owners.where(F.col("owner_kind").isin(0, 1)).groupBy("crate_id", "owner_kind", "owner_id")
+                    .agg(F.min("created_at").alias("since")))
+    return joined.groupBy(F.trunc(F.col("since").cast("date"), "month").alias("month")).agg(
+        F.count_if(F.col("owner_kind") == 0).alias("user_owners"),
+        F.count_if(F.col("owner_kind") == 1).alias("team_owners"))
+
+
 def explode_features(versions: DataFrame) -> DataFrame:
     """(version_id, feature, enables) rows from the JSON feature map."""
     fmap = F.from_json(F.col("features"), "map<string,array<string>>")
@@ -194,9 +223,10 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 def _range_split(df: DataFrame, *cols: str) -> DataFrame:
     """Range-partition ``df`` on ``cols`` (which splits even one hot key over
-    several partitions) and tag each row with its partition id."""
+    several partitions) and tag each row with its partition id.  The result is
+    written, so that all its readers see the same partitions."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(parts, *cols).withColumn("pid", F.spark_partition_id())
+    return persist(df.repartitionByRange(parts, *cols).withColumn("pid", F.spark_partition_id()))
 
 
 def consecutive_gaps(versions: DataFrame) -> DataFrame:

@@ -29,28 +29,20 @@ def _round_half_even(x: Column, places: int) -> Column:
 
 
 def release_ids(versions: DataFrame) -> DataFrame:
-    """Distinct existing release ids, as ``version_id`` with a ``live`` marker."""
-    return (versions.select(F.col("id").alias("version_id"))
-                    .where(F.col("version_id").isNotNull())
-                    .distinct()
-                    .withColumn("live", F.lit(True)))
+    """Existing release ids, as ``version_id`` with a ``live`` marker.
 
-
-def is_orphan(versions: DataFrame, col: str = "version_id") -> Column:
-    """True when ``col`` matches no release id (NULL ids match nothing).
-
-    An ``IN`` subquery in a projection is planned as an existence join: each
-    row gets a flag and is never multiplied, however the ids repeat, and no
-    de-duplication of the ids is needed.  The id side is broadcast when Spark
-    measures it under the broadcast threshold.
+    ``id`` is unique by the table's contract.  De-duplicating it here would
+    put an aggregate before each join, and Spark then no longer splits the rows
+    of a release with a large share of the fact.
     """
-    ids = versions.select(F.col("id")).where(F.col("id").isNotNull())
-    return ~F.coalesce(F.col(col).isin(ids), F.lit(False))
+    return (versions.select(F.col("id").alias("version_id"), F.lit(True).alias("live"))
+                    .where(F.col("version_id").isNotNull()))
 
 
 def flag_orphans(fact: DataFrame, versions: DataFrame) -> DataFrame:
     """Every fact row with ``is_orphan``; row count equals the fact's."""
-    return fact.select("version_id", "downloads", "date", is_orphan(versions).alias("is_orphan"))
+    return (fact.join(release_ids(versions), "version_id", "left")
+                .select("version_id", "downloads", "date", F.col("live").isNull().alias("is_orphan")))
 
 
 def orphan_rows(fact: DataFrame, versions: DataFrame) -> DataFrame:

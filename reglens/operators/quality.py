@@ -44,7 +44,7 @@ def check_accepted_values(df: DataFrame, column: str, values: Iterable) -> DataF
 def check_relationship(child: DataFrame, column: str, parent: DataFrame,
                        parent_column: str) -> DataFrame:
     """Child rows whose non-NULL key has no parent row (repeats kept)."""
-    keys = parent.select(F.col(parent_column).alias("__key")).where(F.col("__key").isNotNull()).distinct()
+    keys = parent.select(F.col(parent_column).alias("__key")).where(F.col("__key").isNotNull())
     return (child.where(F.col(column).isNotNull())
                  .join(keys, F.col(column) == F.col("__key"), "left_anti"))
 
@@ -102,6 +102,13 @@ class ContractViolation(ValueError):
     """A staged table breaks its contract or a hard constraint."""
 
 
+def require_contract(df: DataFrame, table: str) -> None:
+    """Raise unless ``df`` has exactly the columns of the table's contract."""
+    bad = [r for r in enforce_contract(df, table) if r[-1] != "ok"]
+    if bad:
+        raise ContractViolation(f"{table}: contract check failed: {bad}")
+
+
 # ---------------------------------------------------------------------------
 # shared metrics: one pass answers every declared test and hard constraint
 

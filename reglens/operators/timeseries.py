@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from reglens.operators.approx import package_daily_totals
-from reglens.operators.ecosystem import exact_median, package_downloads
+from reglens.operators.ecosystem import package_downloads
 
 
 def download_forecast(fact: DataFrame, versions: DataFrame) -> DataFrame:
@@ -56,10 +56,10 @@ def download_anomalies(fact: DataFrame, versions: DataFrame, threshold: float =
     in one task.
     """
     daily = package_daily_totals(fact, versions)
-    med = exact_median(daily, "crate_id", "downloads")
+    med = daily.groupBy("crate_id").agg(F.median("downloads").alias("median"))
     dev = daily.join(med, "crate_id", "inner").withColumn(
         "absdev", F.abs(F.col("downloads") - F.col("median")))
-    mad = exact_median(dev, "crate_id", "absdev").withColumnRenamed("median", "mad")
+    mad = dev.groupBy("crate_id").agg(F.median("absdev").alias("mad"))
     return (dev.join(mad, "crate_id", "inner")
                .where((F.col("mad") > 0) & (F.col("absdev") > F.lit(threshold) * F.col("mad")))
                .select("crate_id", "date", "downloads",

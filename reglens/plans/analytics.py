@@ -174,3 +174,17 @@ def keyword_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dependency_kind_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eco.dependency_kind_mix(_staged(spark, tables_dir, "dependencies"),
                                    _staged(spark, tables_dir, "default_versions"))
+
+
+def keyword_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return eco.keyword_trends(_staged(spark, tables_dir, "versions"), _staged(spark, tables_dir, "default_versions"),
+                              _fact(spark, tables_dir))
+
+
+def owner_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return eco.owner_churn(_staged(spark, tables_dir, "crate_owners"))
+
+
+def dependency_depth_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.dependency_depth_histogram(_staged(spark, tables_dir, "dependencies"),
+                                            _staged(spark, tables_dir, "default_versions"))

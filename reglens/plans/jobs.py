@@ -14,15 +14,15 @@ from reglens.tables import read_tables
 TOP_PACKAGES_SQL = """
 WITH per_package AS (
   SELECT v.crate_id, SUM(f.downloads) AS downloads
-  FROM staging.stg_version_downloads f
-  JOIN staging.stg_versions v ON f.version_id = v.id
+  FROM staging_stg_version_downloads f
+  JOIN staging_stg_versions v ON f.version_id = v.id
   GROUP BY v.crate_id
 ), releases AS (
-  SELECT crate_id, COUNT(*) AS releases FROM staging.stg_versions GROUP BY crate_id
+  SELECT crate_id, COUNT(*) AS releases FROM staging_stg_versions GROUP BY crate_id
 )
 SELECT c.id AS crate_id, c.name, p.downloads, r.releases
 FROM per_package p
-JOIN staging.stg_crates c ON c.id = p.crate_id
+JOIN staging_stg_crates c ON c.id = p.crate_id
 JOIN releases r ON r.crate_id = p.crate_id
 ORDER BY p.downloads DESC, c.id
 LIMIT 10

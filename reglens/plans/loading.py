@@ -11,10 +11,10 @@ from reglens.functions.time import to_utc as to_utc_col
 from reglens.operators import fact as fact_ops
 from reglens.operators import quality
 from reglens.operators import staging
-from reglens.plans.warehouse import BackfillGap, backfill
+from reglens.plans.warehouse import BackfillGap, backfill, quality_report_schema
 from reglens.session import collect_concurrently, scratch_path
 from reglens.sources.archives import read_archives as read_archive_rows
-from reglens.sources.sinks import read_days, write_days
+from reglens.sources.sinks import read_days, replace_table, write_days
 from reglens.tables import REGISTRY_TABLES, read_table
 
 # Instant the freshness grade is taken at, unless given: two days and one
@@ -46,11 +46,21 @@ def to_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crates.select("id", to_utc_col(F.col("created_at")).alias("created_at"))
 
 
+def replace_and_read(df: DataFrame, name: str) -> DataFrame:
+    """Replace the table ``name`` of a new scratch folder and read it back."""
+    path = scratch_path(df.sparkSession, name)
+    replace_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _stage(name: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return staging.STAGE_FUNCTIONS[STAGING_NAME[name]](_raw(spark, tables_dir, name))
+        table = STAGING_NAME[name]
+        staged = staging.STAGE_FUNCTIONS[table](_raw(spark, tables_dir, name))
+        quality.require_contract(staged, table)
+        return replace_and_read(staged, table)
     job.__name__ = f"stage_{name}"
-    job.__doc__ = f"Stage raw {name} to its contract."
+    job.__doc__ = f"Stage raw {name} to its contract, replace its staging table and return that."
     return job
 
 
@@ -67,11 +77,14 @@ stage_crates_categories = _stage("crates_categories")
 
 
 def stage_version_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _fact(spark, tables_dir)
+    """Load the fact, write it by day and return the written table."""
+    return read_days(spark, _published_fact(spark, tables_dir, "fact"))
 
 
 def quarantine_invalid_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staging.quarantine_invalid_downloads(_raw(spark, tables_dir, "version_downloads"))
+    """Write the download rows that the fact rejects to a table and return it."""
+    return replace_and_read(staging.quarantine_invalid_downloads(
+        _raw(spark, tables_dir, "version_downloads")), "quarantine")
 
 
 # -- fact maintenance ----------------------------------------------------
@@ -189,7 +202,10 @@ def enforce_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quality_report(staged_tables(spark, tables_dir))
+    """Every data test's result; a failed error test fails the run."""
+    rows = quality.quality_report(staged_tables(spark, tables_dir)).collect()
+    quality.require_passing(rows)
+    return spark.createDataFrame(rows, quality_report_schema())
 
 
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

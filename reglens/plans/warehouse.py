@@ -9,8 +9,8 @@ rebuilds the snapshot tables, adds only new complete days to the fact and
 rechecks.  ``backfill`` extends the fact backwards from daily archives.
 
 Tables are path-based, so no metastore service is needed; ``register`` makes
-them queryable by name as ``raw.<t>``, ``staging.<t>`` and ``marts.<t>`` in
-the session catalog.
+them queryable as the temporary views ``raw_<t>``, ``staging_<t>`` and
+``marts_<t>`` of the session, and touches no table of the catalog.
 """
 
 from __future__ import annotations
@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from reglens.contracts import FACT_TABLE
 from reglens.operators import fact as fact_ops
 from reglens.operators import orphans
-from reglens.operators.quality import (ContractViolation, checks_before_publish, enforce_contract,
-                                       quality_report, require_passing)
+from reglens.operators.quality import (ContractViolation, checks_before_publish, require_contract,
+                                       require_passing)
 from reglens.operators.staging import quarantine_invalid_downloads, stage_all
-from reglens.sources.archives import archive_days, read_archives
-from reglens.sources.dump import list_dir
-from reglens.session import checkpoint_root
+from reglens.sources.archives import archive_days, archive_table, read_archives
+from reglens.sources.dump import list_dir, load_dump
+from reglens.session import persist, scratch_path
 from reglens.sources.sinks import read_days, replace_table, write_days
 
 LAYERS = ("raw", "staging", "marts")
@@ -79,16 +79,10 @@ class Warehouse:
         return {t: self.read(layer, t) for t in self.tables(layer)}
 
     def register(self) -> None:
-        """Expose every table as ``<layer>.<table>`` in the session catalog."""
+        """Expose every table as the temporary view ``<layer>_<table>``."""
         for layer in LAYERS:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
             for table in self.tables(layer):
-                self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
-                self.spark.sql(f"CREATE TABLE {layer}.{table} USING parquet "
-                               f"LOCATION '{self.path(layer, table)}'")
-                if layer == "staging" and table == FACT_TABLE:
-                    # The fact is partitioned by day; register its partitions.
-                    self.spark.sql(f"ALTER TABLE {layer}.{table} RECOVER PARTITIONS")
+                self.read(layer, table).createOrReplaceTempView(f"{layer}_{table}")
 
     # -- publishing ----------------------------------------------------------
 
@@ -106,6 +100,16 @@ class Warehouse:
         if quarantine is not None:
             replace_table(quarantine, self.quarantine_path)
 
+    def extended_quarantine(self, raw_downloads: DataFrame) -> DataFrame:
+        """Download rows that the raw table's rules reject, and those recorded
+        earlier for days before the raw table begins."""
+        rejected = quarantine_invalid_downloads(raw_downloads)
+        first = raw_downloads.agg(F.min(F.col("date").cast("date"))).first()[0]
+        if first is None or not list_dir(self.spark, self.quarantine_path):
+            return rejected
+        earlier = self.spark.read.parquet(self.quarantine_path).where(F.col("date") < F.lit(first))
+        return persist(rejected.unionByName(earlier))  # the write replaces what it reads
+
     def publish_marts(self) -> None:
         """Dashboard marts from one scan of the fact: the (release, month)
         rollup is written once and every figure is derived from it."""
@@ -119,17 +123,11 @@ class Warehouse:
             self.path("marts", "monthly_downloads"): orphans.monthly_downloads_from(rollup),
             self.path("marts", "monthly_orphan_rate"): orphans.monthly_orphan_rate_from(rollup),
             self.path("marts", "yearly_orphans"): orphans.yearly_orphans_from(rollup),
+            self.path("marts", "monthly_orphan_ids"): orphans.monthly_orphan_ids_from(rollup),
+            self.path("marts", "top_orphans"): orphans.top_orphans_from(rollup),
             self.path("marts", "orphan_headline_metrics"): orphans.headline_metrics_from(crates, versions, rollup),
         })
 
-    def check(self) -> DataFrame:
-        """Run every data test over the published staging tables; a failed
-        error test raises, warn tests only report."""
-        staged = self.read_layer("staging")
-        rows = quality_report(staged).collect()
-        require_passing(rows)
-        return self.spark.createDataFrame(rows, quality_report_schema())
-
 
 def quality_report_schema() -> str:
     return ("`table` string, `column` string, `check` string, severity string, "
@@ -149,9 +147,7 @@ def _check_then_allow(staged: dict[str, DataFrame]) -> list:
     published, and the data-test report, from one pass.  Raises before
     anything is published when a contract or hard constraint is broken."""
     for table, df in staged.items():
-        bad = [r for r in enforce_contract(df, table) if r[-1] != "ok"]
-        if bad:
-            raise ContractViolation(f"{table}: contract check failed: {bad}")
+        require_contract(df, table)
     hard, report = checks_before_publish(staged)
     broken = [r for r in hard if not r["ok"]]
     if broken:
@@ -200,17 +196,17 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str,
         raise StaleSourceError(f"raw downloads are stale: latest {fresh['max_loaded_at']}, "
                                f"age {fresh['age_seconds']} s")
     staged = stage_all(published)
+    # All columns that the fact is stored with, not just the contract's.
+    fact_ops.require_same_schema(staged[FACT_TABLE], spark.read.parquet(wh.fact_path))
     current = wh.read("staging", FACT_TABLE)
     batch = fact_ops.incremental_slice(raw_dl, current, as_of, lookback_days=lookback_days)
-    fact_ops.require_same_schema(batch, current)
     # Materialise the merged days before writing: the write replaces days the
     # merge reads.
-    checkpoint_root(spark)
-    new_days = fact_ops.upsert_touched_days(current, batch).checkpoint(eager=True)
-    staged[FACT_TABLE] = current.join(fact_ops.touched_days(new_days), "date", "left_anti").select(
-        *current.columns).unionByName(new_days)
+    new_days = persist(fact_ops.upsert_touched_days(current, batch))
+    days = fact_ops.touched_days(new_days)
+    staged[FACT_TABLE] = current.where(~fact_ops.on_days(days)).unionByName(new_days)
     report = _check_then_allow(staged)
-    wh.publish(staged, None if new_days.isEmpty() else new_days, None)
+    wh.publish(staged, new_days if days else None, wh.extended_quarantine(raw_dl))
     if build_marts:
         wh.publish_marts()
     require_passing(report)
@@ -241,8 +237,7 @@ def backfill(spark: SparkSession, fact_path: str, archive: DataFrame,
         load.append(day)
     loaded = spark.createDataFrame([], "date date, rows bigint")
     if load:
-        checkpoint_root(spark)
-        batch = read_archives(archive, dates=load).checkpoint(eager=True)
+        batch = persist(read_archives(archive, dates=load))
         write_days(batch, fact_path)
         loaded = batch.groupBy("date").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.col("date").desc())
     if missing is not None:
@@ -250,6 +245,29 @@ def backfill(spark: SparkSession, fact_path: str, archive: DataFrame,
     return loaded
 
 
+def read_dump(spark: SparkSession, dump_root: str) -> dict[str, DataFrame]:
+    """The raw tables of the one dump folder under ``dump_root``."""
+    raw_root = scratch_path(spark, "dump")
+    loaded = load_dump(spark, dump_root, raw_root).collect()
+    return {r["table"]: spark.read.parquet(f"{raw_root}/{r['table']}") for r in loaded}
+
+
+def bootstrap_from_dump(spark: SparkSession, dump_root: str, root: str) -> DataFrame:
+    """First build of a warehouse from a dump folder of CSV files."""
+    return bootstrap(spark, read_dump(spark, dump_root), root)
+
+
+def refresh_from_dump(spark: SparkSession, dump_root: str, root: str, as_of: dt.datetime | str) -> DataFrame:
+    """Refresh a warehouse from a later dump folder of CSV files."""
+    return refresh(spark, read_dump(spark, dump_root), root, as_of)
+
+
+def backfill_from_files(spark: SparkSession, fact_path: str, folder: str, days: int | None = None,
+                        to_date: dt.date | str | None = None) -> DataFrame:
+    """Extend the fact backwards from a folder of daily ``YYYY-MM-DD.csv`` files."""
+    return backfill(spark, fact_path, archive_table(spark, folder), days=days, to_date=to_date)
+
+
 def table_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Tables by layer with row counts, sorted by layer and name."""
     wh = Warehouse(spark, root)
@@ -270,16 +288,16 @@ class ReadOnlyQueryError(ValueError):
 
 
 def adhoc_query(spark: SparkSession, sql: str) -> DataFrame:
-    """Run a read-only SELECT or WITH query over the registered layers.
+    """Run a read-only SELECT or WITH query over the registered layers' views.
 
     The text is wrapped as a subquery, which admits ``WITH`` and rejects any
     statement that is not a query.  This guards against mistakes; it is not a
     sandbox.
     """
-    text = sql.strip().rstrip(";")
+    text = sql.strip().removesuffix(";")
     head = text.lstrip("(").split(None, 1)[0].upper() if text else ""
     if head not in ("SELECT", "WITH"):
         raise ReadOnlyQueryError("only SELECT or WITH queries are allowed")
-    return spark.sql(f"SELECT * FROM ({text}) AS adhoc")
+    return spark.sql(f"SELECT * FROM ({text}\n) AS adhoc")
 
 

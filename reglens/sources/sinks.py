@@ -16,10 +16,10 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_days(df: DataFrame, path: str, date_col: str = "date") -> None:
+def write_days(df: DataFrame, path: str, date_col: str = "date", *more: str) -> None:
     """Overwrite exactly the days present in ``df`` in the table at ``path``.
 
-    The table is partitioned by day.  Dynamic partition overwrite replaces
+    The table is partitioned by day, and within it by the columns ``more``.  Dynamic partition overwrite replaces
     only the partitions the batch writes.  A rebalance on the day column lets
     adaptive execution split a very large day over several writers and merge
     small days, so files stay reasonably sized whatever the skew.
@@ -27,7 +27,7 @@ def write_days(df: DataFrame, path: str, date_col: str = "date") -> None:
     (df.hint("rebalance", date_col)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(date_col)
+       .partitionBy(date_col, *more)
        .parquet(path))
 
 

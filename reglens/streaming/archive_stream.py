@@ -1,11 +1,10 @@
 """Daily archive files as a resumable stream into the day-partitioned fact.
 
 The file source records every processed file in the checkpoint, so each file
-is loaded exactly once across stops and restarts.  Each micro-batch writes
-its days with dynamic partition overwrite: a batch that is re-run after a
-failure rewrites the same days with the same rows, so the sink is idempotent.
-A day's rows come from that day's file only, so replacing a day never drops
-rows of another file.
+is loaded exactly once across stops and restarts.  The table is partitioned by
+day and by the micro-batch that loaded the rows (``batch``), and each batch
+overwrites its own partitions only: one that is re-run after a failure rewrites
+the same rows, and a day that comes in several files keeps the rows of all.
 """
 
 from __future__ import annotations
@@ -41,8 +40,8 @@ def stream_archive_days(spark: SparkSession, source_dir: str, target_path: str,
     present and stops; otherwise it keeps watching the folder."""
     rows = archive_file_stream(spark, source_dir, max_files_per_trigger)
 
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        write_days(batch, target_path)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write_days(batch.withColumn("batch", F.lit(batch_id)), target_path, "date", "batch")
 
     writer = (rows.writeStream.foreachBatch(write_batch)
                   .option("checkpointLocation", checkpoint_path)

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from reglens.operators import fact as fact_ops
-from reglens.operators import orphans
+from reglens.operators import ecosystem, graph, orphans
 from reglens.operators.staging import stage_version_downloads
 
 D = dt.date
@@ -195,3 +195,34 @@ def test_figures_from_one_rollup_equal_direct_ones(spark, fact, versions):
     for direct, shared in pairs:
         assert [tuple(r) for r in direct.collect()] == [tuple(r) for r in shared.collect()]
         assert direct.schema == shared.schema
+
+
+def test_keyword_trends(spark):
+    versions = spark.createDataFrame(
+        [(1, 10, "{web,web,Web}"), (2, 10, "{old}"), (3, 20, "{web}"), (4, 30, None)],
+        "id bigint, crate_id bigint, keywords string")
+    default = spark.createDataFrame([(1,), (3,), (4,)], "version_id bigint")
+    oct_, nov = dt.date(2024, 10, 5), dt.date(2024, 11, 1)
+    fact = spark.createDataFrame([(1, 5, oct_), (2, 7, oct_), (3, 1, oct_), (3, 2, nov), (4, 9, nov), (99, 50, nov)],
+                                 "version_id bigint, downloads bigint, date date")
+    got = sorted(map(tuple, ecosystem.keyword_trends(versions, default, fact).collect()))
+    first, second = dt.date(2024, 10, 1), dt.date(2024, 11, 1)
+    assert got == [(first, "Web", 1, 12), (first, "web", 2, 13), (second, "web", 1, 2)]
+
+
+def test_owner_churn(spark):
+    at = dt.datetime
+    owners = spark.createDataFrame(
+        [(1, 7, 0, at(2024, 2, 1)), (1, 7, 0, at(2024, 1, 31, 23)), (2, 7, 0, at(2024, 2, 3)),
+         (1, 7, 1, at(2024, 2, 9)), (1, 8, 2, at(2024, 2, 9))],
+        "crate_id bigint, owner_id bigint, owner_kind int, created_at timestamp_ntz")
+    got = sorted(map(tuple, ecosystem.owner_churn(owners).collect()))
+    assert got == [(dt.date(2024, 1, 1), 1, 0), (dt.date(2024, 2, 1), 1, 1)]
+
+
+def test_dependency_depth_histogram(spark):
+    deps = spark.createDataFrame([(1, 20, 0), (2, 30, 0), (3, 10, 0), (1, 30, 2)],
+                                 "version_id bigint, crate_id bigint, kind int")
+    default = spark.createDataFrame([(10, 1), (20, 2), (30, 3), (40, 4)], "crate_id bigint, version_id bigint")
+    got = sorted(map(tuple, graph.dependency_depth_histogram(deps, default).collect()))
+    assert got == [(0, 0, 1), (0, 2, 3), (1, 0, 4), (2, 0, 3), (2, 1, 1)]

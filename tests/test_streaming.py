@@ -55,3 +55,15 @@ def test_archive_stream_loads_each_file_once(spark):
     got = sorted(tuple(r) for r in spark.read.parquet(target).select("version_id", "downloads", "date").collect())
     want = sorted(tuple(r) for r in read_archive_files(spark, paths).collect())
     assert got == want and len(got) == 6
+
+
+def test_a_day_in_several_files_and_batches_keeps_all_rows(spark):
+    source, target, ckpt = _tmp("parts"), _tmp("fact"), _tmp("ckpt")
+    for part in range(3):
+        folder = f"{source}/2024-07-01.csv/{part}"
+        os.makedirs(folder)
+        with open(f"{folder}/part-{part}.csv", "w") as fh:
+            fh.write("version_id,downloads\n" + "".join(f"{part},{n}\n" for n in range(5)))
+    archive_stream.stream_archive_days(spark, source, target, ckpt, max_files_per_trigger=1).awaitTermination()
+    got = spark.read.parquet(target)
+    assert got.count() == 15 and [r[0] for r in got.select("date").distinct().collect()] == [D(2024, 7, 1)]

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reglens.operators.fact import SchemaDriftError
+from reglens.operators.staging import stage_all
 from reglens.plans.warehouse import (BackfillGap, StaleSourceError, Warehouse, adhoc_query, backfill,
+                                     backfill_from_files, bootstrap_from_dump,
                                      bootstrap, refresh, table_inventory, ReadOnlyQueryError)
 from reglens.sources.sinks import read_days, write_days
 from reglens.tables import read_tables
@@ -59,28 +61,63 @@ def test_refresh_stops_on_stale_source(spark, built):
         refresh(spark, raw, root, "2024-12-10 00:00:00", build_marts=False)
 
 
-def test_refresh_refuses_schema_drift(spark, built):
-    root, raw, _ = built
-    drifted = dict(raw)
-    drifted["version_downloads"] = raw["version_downloads"].withColumn("source_file", F.lit("x"))
-    # The slice keeps the fact's columns, so drift can only come from a changed
-    # fact; simulate a retyped published fact instead.
-    wh = Warehouse(spark, root)
-    assert wh.read("staging", "stg_version_downloads").schema["downloads"].dataType.simpleString() == "bigint"
+@pytest.mark.parametrize("change", [
+    lambda f: f.withColumn("source_file", F.lit("x")),
+    lambda f: f.drop("downloads"),
+    lambda f: f.withColumn("downloads", F.col("downloads").cast("string")),
+], ids=["added", "removed", "retyped"])
+def test_refresh_refuses_schema_drift(spark, built, tmp_path, change):
+    _, raw, _ = built
+    root = str(tmp_path)
+    change(raw["version_downloads"].where("downloads >= 0")).limit(50).write.partitionBy("date").parquet(
+        f"{root}/staging/stg_version_downloads")
     with pytest.raises(SchemaDriftError):
-        from reglens.operators.fact import require_same_schema
-        require_same_schema(drifted["version_downloads"], wh.read("staging", "stg_version_downloads"))
+        refresh(spark, raw, root, dt.datetime(2024, 12, 1, 9, 0))
 
 
 def test_adhoc_query_is_read_only(spark, built):
     root, _, _ = built
     Warehouse(spark, root).register()
-    n = adhoc_query(spark, "WITH x AS (SELECT count(*) AS n FROM staging.stg_crates) SELECT n FROM x").first().n
+    n = adhoc_query(spark, "WITH x AS (SELECT count(*) AS n FROM staging_stg_crates) SELECT n FROM x -- all").first().n
     assert n == spark.read.parquet(f"{root}/staging/stg_crates").count()
     with pytest.raises(ReadOnlyQueryError):
-        adhoc_query(spark, "DROP TABLE staging.stg_crates")
+        adhoc_query(spark, "DROP TABLE staging_stg_crates")
     with pytest.raises(Exception):
-        adhoc_query(spark, "SELECT 1; DROP TABLE staging.stg_crates")
+        adhoc_query(spark, "SELECT 1; DROP TABLE staging_stg_crates")
+
+
+def test_registering_leaves_catalog_tables_alone(spark, built):
+    spark.sql("CREATE DATABASE IF NOT EXISTS raw")
+    spark.sql("CREATE TABLE raw.crates USING parquet AS SELECT 7 AS n")
+    try:
+        Warehouse(spark, built[0]).register()
+        assert adhoc_query(spark, "SELECT n FROM raw.crates").first().n == 7
+    finally:
+        spark.sql("DROP DATABASE raw CASCADE")
+
+
+def test_warehouse_from_a_dump_equals_one_from_tables(spark, built, tmp_path):
+    _, raw, _ = built
+    for name, df in raw.items():
+        (df.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).csv(f"{tmp_path}/dump/2024-12-01/data/{name}.csv"))
+    bootstrap_from_dump(spark, f"{tmp_path}/dump", f"{tmp_path}/wh")
+    loaded = Warehouse(spark, f"{tmp_path}/wh")
+    for table, want in stage_all(raw).items():
+        got = loaded.read("staging", table)
+        assert got.schema.simpleString() == want.schema.simpleString()
+        if table not in ("stg_crates", "stg_versions", "stg_dependencies"):  # CSV has no NULL text
+            assert got.count() == want.count() and want.exceptAll(got).isEmpty(), table
+
+
+def test_backfill_from_daily_files(spark, tmp_path):
+    write_days(spark.createDataFrame([(1, 5, D(2024, 2, 1))], "version_id bigint, downloads bigint, date date"),
+               f"{tmp_path}/fact")
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "2024-01-31.csv").write_text("version_id,downloads\n3,4\n3,4\n")
+    loaded = backfill_from_files(spark, f"{tmp_path}/fact", f"{tmp_path}/files", to_date=D(2024, 1, 31))
+    assert [tuple(r) for r in loaded.collect()] == [(D(2024, 1, 31), 2)]
+    assert read_days(spark, f"{tmp_path}/fact").count() == 3
 
 
 def test_backfill_stops_at_first_missing_day(spark):

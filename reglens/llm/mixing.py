@@ -85,7 +85,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, total: float
     """
     sizes = persist(source_sizes(docs, source_col, text_col))
     rates = repetition_rates(sizes, tempered_weights(sizes) if weights is None else weights, total)
-    draws = F.ceil(F.col("rate") / RATE_STEP).cast("int")
+    draws = F.greatest(F.ceil(F.col("rate") / RATE_STEP).cast("int"), F.lit(1))
     plans = rates.where("rate > 0").select(
         F.col("source").alias("__source"), draws.alias("__draws"),
         F.col("rate").alias("__rate")).withColumn("__sums", distribution(F.col("__rate") / F.col("__draws")))

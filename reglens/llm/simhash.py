@@ -80,7 +80,7 @@ def links_of(members: np.ndarray, max_distance: int) -> Iterator[tuple[int, int]
         frontier, rest = [rest[0]], rest[1:]
         while frontier and len(rest):
             seed = frontier.pop()
-            near = np.bitwise_count(rest ^ seed) <= max_distance
+            near = np.bitwise_count((rest ^ seed).view(np.uint64)) <= max_distance  # of signed ones it counts |x|
             for other in rest[near]:
                 yield int(seed), int(other)
             frontier.extend(rest[near])

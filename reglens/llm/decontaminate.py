@@ -30,6 +30,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from reglens.llm.batches import parts
 from reglens.session import persist
 
 SHINGLE_WORDS = 5
@@ -120,7 +121,7 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, window_words: in
 
 def _add_hits(block: BenchmarkBlock, n: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (batch[part].copy() for batch in batches for part in parts(batch["__text"])):
             words = [words_of(t) for t in batch["__text"]]
             hits = block.hits(words)
             batch["n_words"] = [len(w) for w in words]

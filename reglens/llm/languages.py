@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from reglens.llm.batches import parts
 from reglens.llm.word_features import BITS, SLICE, Words, affixes, cut_words, trigrams
 
 UNDETERMINED = "und"
@@ -71,14 +72,24 @@ class LanguageModel:
 
     def languages(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The language of each text and its share of the text's words, as the
-        mean of their marginals."""
+        mean of their marginals.
+
+        Texts of like length are worked on together, since the recursions take
+        as many steps as the longest of them has words.
+        """
+        order = sorted(range(len(texts)), key=lambda i: len(texts[i] or ""))
+        ordered = [texts[i] for i in order]
+        found = {i: x for part in parts(ordered) for i, x in zip(order[part], self._languages(ordered[part]))}
+        return [found[i][0] for i in range(len(texts))], [found[i][1] for i in range(len(texts))]
+
+    def _languages(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
         words, first = cut_words(texts)
         sums = np.concatenate((np.zeros((1, len(self.labels))), np.cumsum(self.marginals(words, first), axis=0, dtype=np.float64)))
         share = (sums[first[1:]] - sums[first[:-1]]) / np.maximum(np.diff(first), 1)[:, None]
         best = share.argmax(axis=1)
         known = [bool(n) and _has_letter(t) for n, t in zip(np.diff(first), texts)]
-        return ([self.labels[b] if k else UNDETERMINED for b, k in zip(best, known)],
-                [float(min(1.0, s[b])) if k else 0.0 for s, b, k in zip(share, best, known)])
+        for s, b, k in zip(share, best, known):
+            yield (self.labels[b], float(min(1.0, s[b]))) if k else (UNDETERMINED, 0.0)
 
 
 def _has_letter(text: str | None) -> bool:
@@ -152,9 +163,11 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 800, sample_chars: int
     characters, which bounds what the driver holds; rows without text or
     language are left out.
     """
-    usable = labelled.where(F.col(lang_col).isNotNull() & F.length(text_col).between(1, sample_chars))
-    rows = usable.select(text_col, lang_col, F.xxhash64(F.lit("sample"), id_col).alias("order")).orderBy(
-        "order", text_col).limit(sample_rows).collect()
+    usable = labelled.where(F.col(lang_col).isNotNull() & F.length(text_col).between(1, sample_chars)).select(
+        text_col, lang_col, F.xxhash64(F.lit("sample"), id_col).alias("order"))
+    # The last number drawn is found first, so that only the sample's texts travel.
+    last = usable.select("order").orderBy("order").limit(sample_rows).agg(F.max("order")).first()[0]
+    rows = usable.where(F.col("order") <= F.lit(last)).orderBy("order", text_col).limit(sample_rows).collect()
     return fit([r[0] for r in rows], [r[1] for r in rows])
 
 

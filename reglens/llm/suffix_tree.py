@@ -28,13 +28,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from reglens.llm.batches import parts
 from reglens.llm.word_features import words_between_blanks
 from reglens.session import persist
 
 DEPTH = 5
 END = 10
 #: Bytes whose contexts are held at once.
-SLICE = 1 << 22
+SLICE = 1 << 21
 #: Word frequencies that executors hold; the others are joined.
 FREQUENT_WORDS = 200_000
 END_TOKEN = 0
@@ -67,8 +68,8 @@ def corpus_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     and of each byte with its context."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [normal_form(t) for t in batch["text"]]
+        for texts in (batch["text"][part] for batch in batches for part in parts(batch["text"])):
+            texts = [normal_form(t) for t in texts]
             words, _ = words_between_blanks(texts)
             codes, found = pd.factorize(words.key.view(np.int64))
             yield pd.DataFrame({"is_word": True, "key": np.append(found, END_TOKEN),
@@ -196,7 +197,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tree, keys, often = shared.value
-        for batch in batches:
+        for batch in (batch[part] for batch in batches for part in parts(batch["text"])):
             texts = [normal_form(t) for t in batch["text"]]
             found, first = words_between_blanks(texts)
             codes, distinct = pd.factorize(found.key.view(np.int64))

@@ -18,8 +18,8 @@ from functools import lru_cache
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-#: Encoded at once, in characters.
-BATCH_CHARS = 1 << 22
+from reglens.llm.batches import parts
+
 #: Pieces remembered between batches; beyond it the memory starts anew.
 KNOWN_PIECES = 1_200_000
 #: Whatever some definition of blank characters holds.
@@ -111,19 +111,6 @@ def counter(path: str) -> Callable[[list[str]], list[int]]:
     return _load(path)
 
 
-def balanced(texts: list[str], most: int = BATCH_CHARS) -> Iterator[list[str]]:
-    """``texts`` in order, in lists of about ``most`` characters at most."""
-    batch, size = [], 0
-    for text in texts:
-        if batch and size + len(text) > most:
-            yield batch
-            batch, size = [], 0
-        batch.append(text)
-        size += len(text)
-    if batch:
-        yield batch
-
-
 def token_counts(docs: DataFrame, tokenizer: str, limit: int = 1024, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """Count the tokens of every whole text.
@@ -138,7 +125,7 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 1024, id_col: str
     def count(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
         count_batch = counter(tokenizer)
         for texts in series:
-            yield pd.Series([n for batch in balanced(texts.tolist()) for n in count_batch(batch)], dtype="int64")
+            yield pd.Series([n for part in parts(texts) for n in count_batch(texts[part].tolist())], dtype="int64")
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     counted = docs.select(F.col(id_col), F.octet_length(text).cast("bigint").alias("n_bytes"),

@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from reglens.llm.batches import parts
 from reglens.llm.word_features import BITS, Words, affixes, cut_words
 
 #: Terms that name people by the same trait, so that each can stand for another.
@@ -60,7 +61,8 @@ class ToxicityModel:
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """Probability of each text being toxic."""
-        return 1 / (1 + np.exp(-self.logits(*cut_words(texts))))
+        logits = [self.logits(*cut_words(texts[part])) for part in parts(texts)]
+        return 1 / (1 + np.exp(-np.concatenate([*logits, np.empty(0)])))
 
 
 def _per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:

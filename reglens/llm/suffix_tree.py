@@ -33,7 +33,6 @@ from reglens.llm.word_features import words_between_blanks
 from reglens.session import persist
 
 DEPTH = 5
-END = 10
 #: Bytes whose contexts are held at once.
 SLICE = 1 << 21
 #: Word frequencies that executors hold; the others are joined.
@@ -50,17 +49,20 @@ def _grams(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
     """Every byte with its ``DEPTH`` predecessors as one number, oldest byte
     highest, in slices: the numbers, where each text begins among all bytes, and
     the slice's own begin.  Line breaks stand before a text's first byte."""
-    lines = [b" ".join(t.split()) + b"\n" for t in texts]
-    begins = np.cumsum([0] + [len(x) for x in lines])
+    lines = [b"\n" * DEPTH + b" ".join(t.split()) + b"\n" for t in texts]
+    starts = np.cumsum([0] + [len(x) for x in lines])
     line = np.frombuffer(b"".join(lines), np.uint8)
-    for low in range(0, len(line), SLICE):
-        at = np.arange(low, min(low + SLICE, len(line)))
-        own = begins[np.searchsorted(begins, at, side="right") - 1]
-        key = line[at].astype(np.int64)
-        for back in range(1, DEPTH + 1):
-            previous = np.where(at - back >= own, line[np.maximum(at - back, 0)], END)
-            key |= previous.astype(np.int64) << 8 * back
-        yield key, begins, low
+    own = np.ones(len(line), bool)
+    own[(starts[:-1, None] + np.arange(DEPTH)).ravel()] = False
+    begins, done = starts - DEPTH * np.arange(len(starts)), 0
+    for low in range(DEPTH, len(line), SLICE):
+        high = min(low + SLICE, len(line))
+        key = np.zeros(high - low, np.int64)
+        for back in range(DEPTH + 1):
+            key |= line[low - back:high - back].astype(np.int64) << 8 * back
+        key = key[own[low:high]]
+        yield key, begins, done
+        done += len(key)
 
 
 def corpus_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -127,7 +129,7 @@ def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return place, table[place] == wanted
 
 
-def fit_suffix_tree(counts: DataFrame, least_gain: float = 1e-6, least_nats: float = 5.0) -> SuffixTree:
+def fit_suffix_tree(counts: DataFrame, least_gain: float = 2e-6, least_nats: float = 5.0) -> SuffixTree:
     """Keep the contexts that predict better than their suffix.
 
     ``counts`` comes from ``corpus_counts``.  A context must gain ``least_gain``
@@ -173,7 +175,7 @@ def fit_suffix_tree(counts: DataFrame, least_gain: float = 1e-6, least_nats: flo
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                least_gain: float = 1e-6) -> DataFrame:
+                least_gain: float = 2e-6) -> DataFrame:
     """Score every whole text of ``docs`` with models learned from ``training``.
 
     Returns one row per row of ``docs``: ``id_col``, ``n_tokens`` (words and one

@@ -273,6 +273,16 @@ def orphan_rate_summary(monthly_rate: DataFrame) -> DataFrame:
         F.max("orphan_percentage").alias("peak_rate"))
 
 
+def daily_totals(fact: DataFrame, versions: DataFrame) -> DataFrame:
+    """Rows and downloads per day, and the orphans' part of both."""
+    orphan = F.col("is_orphan")
+    return flag_orphans(fact, versions).groupBy("date").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.coalesce(F.sum("downloads"), F.lit(0)).cast("bigint").alias("downloads"),
+        F.count_if(orphan).alias("orphan_records"),
+        F.coalesce(F.sum(F.when(orphan, F.col("downloads"))), F.lit(0)).cast("bigint").alias("orphan_downloads"))
+
+
 def yearly_orphans(fact: DataFrame, versions: DataFrame) -> DataFrame:
     """Per calendar year: ids seen, orphan rows/ids/downloads and orphan shares.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reglens.operators import approx, ecosystem as eco, graph, staging, timeseries
+from reglens.operators import approx, ecosystem as eco, graph, names, releases, staging, timeseries
 from reglens.tables import read_table
 
 
@@ -188,3 +188,17 @@ def owner_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dependency_depth_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.dependency_depth_histogram(_staged(spark, tables_dir, "dependencies"),
                                             _staged(spark, tables_dir, "default_versions"))
+
+
+def release_uptake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return releases.release_uptake(_staged(spark, tables_dir, "versions"), _fact(spark, tables_dir))
+
+
+def outdated_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return releases.outdated_dependencies(_staged(spark, tables_dir, "dependencies"),
+                                          _staged(spark, tables_dir, "default_versions"),
+                                          _staged(spark, tables_dir, "versions"))
+
+
+def lookalike_crates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return names.lookalike_crates(_staged(spark, tables_dir, "crates"), _staged(spark, tables_dir, "crate_downloads"))

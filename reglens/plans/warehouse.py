@@ -16,9 +16,9 @@ them queryable as the temporary views ``raw_<t>``, ``staging_<t>`` and
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reglens.contracts import FACT_TABLE
@@ -32,6 +32,8 @@ from reglens.sources.dump import list_dir, load_dump
 from reglens.session import persist, scratch_path
 from reglens.sources.sinks import read_days, replace_table, write_days
 
+log = logging.getLogger(__name__)
+
 LAYERS = ("raw", "staging", "marts")
 
 
@@ -268,6 +270,23 @@ def backfill_from_files(spark: SparkSession, fact_path: str, folder: str, days:
     return backfill(spark, fact_path, archive_table(spark, folder), days=days, to_date=to_date)
 
 
+def extend_from_archives(spark: SparkSession, root: str, folder: str) -> dt.date | None:
+    """Backfill a warehouse from a folder of daily files as far back as they go
+    without a gap, then publish the dashboard tables over the longer fact.
+
+    Returns the day whose missing file ended the backfill, if one did; it is
+    also logged.
+    """
+    wh, missing = Warehouse(spark, root), None
+    try:
+        backfill_from_files(spark, wh.fact_path, folder)
+    except BackfillGap as gap:
+        missing = gap.missing
+        log.warning("%s", gap)
+    wh.publish_marts()
+    return missing
+
+
 def table_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Tables by layer with row counts, sorted by layer and name."""
     wh = Warehouse(spark, root)
@@ -299,5 +318,3 @@ def adhoc_query(spark: SparkSession, sql: str) -> DataFrame:
     if head not in ("SELECT", "WITH"):
         raise ReadOnlyQueryError("only SELECT or WITH queries are allowed")
     return spark.sql(f"SELECT * FROM ({text}\n) AS adhoc")
-
-

@@ -115,9 +115,13 @@ def test_backfill_from_daily_files(spark, tmp_path):
                f"{tmp_path}/fact")
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "2024-01-31.csv").write_text("version_id,downloads\n3,4\n3,4\n")
-    loaded = backfill_from_files(spark, f"{tmp_path}/fact", f"{tmp_path}/files", to_date=D(2024, 1, 31))
-    assert [tuple(r) for r in loaded.collect()] == [(D(2024, 1, 31), 2)]
-    assert read_days(spark, f"{tmp_path}/fact").count() == 3
+    # A day may also be a folder of part files.
+    (tmp_path / "files" / "2024-01-30.csv").mkdir()
+    for part in (0, 1):
+        (tmp_path / "files" / "2024-01-30.csv" / f"part-{part}.csv").write_text(f"version_id,downloads\n{part},7\n")
+    loaded = backfill_from_files(spark, f"{tmp_path}/fact", f"{tmp_path}/files", to_date=D(2024, 1, 30))
+    assert [tuple(r) for r in loaded.collect()] == [(D(2024, 1, 31), 2), (D(2024, 1, 30), 2)]
+    assert read_days(spark, f"{tmp_path}/fact").count() == 5
 
 
 def test_backfill_stops_at_first_missing_day(spark):

@@ -3,14 +3,13 @@
 The tree predicts a text byte by byte.  Its states are contexts: the last bytes,
 up to ``DEPTH`` of them.  A context is kept only if what follows it differs
 enough from what follows its own suffix: their divergence, times the context's
-occurrences, must reach a share ``least_gain`` of the corpus.  Each kept state's
-distribution is smoothed with that of its longest proper suffix, and a text is
-scored by the longest kept suffix at every byte.
+occurrences, must reach ``least_nats``.  Each kept state's distribution is
+smoothed with that of its longest proper suffix, and a text is scored by the
+longest kept suffix at every byte.
 
-All contexts' gains together cannot exceed the entropy of single bytes (under
-``ln 256`` a byte), so at most ``DEPTH * ln(256) / least_gain`` states are kept,
-however large the corpus.  That bounds the tree, which executors hold whole;
-its counts cover every training text.
+The test looks at a context's own counts only, so the tree grows with the corpus.
+Its states are a table.  Executors hold one block of it at a time: the contexts
+that end with certain two bytes, which are all that the bytes after these need.
 
 Texts count as lower-case words (runs of non-blank characters) joined by one
 blank, and end with a line break, which is predicted like any byte.
@@ -23,20 +22,24 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from reglens.llm.batches import parts
 from reglens.llm.word_features import words_between_blanks
-from reglens.session import persist
+from reglens.session import persist, scratch_path
 
 DEPTH = 5
 #: Bytes whose contexts are held at once.
 SLICE = 1 << 21
 #: Word frequencies that executors hold; the others are joined.
 FREQUENT_WORDS = 200_000
+#: Rows of states (a context and a byte after it) that executors hold at once.
+BLOCK_STATES = 1 << 22
+PAIRS = 1 << 16
 END_TOKEN = 0
 BLANK_BYTES = bytes(32 if b in b"\t\n\x0b\f\r" else b for b in range(256))
 
@@ -89,10 +92,12 @@ class SuffixTree:
     """``single`` has the probability of each byte by itself; ``levels`` has, for
     contexts of 1, 2, ... bytes, the kept contexts and the weight of their
     suffix, then the bytes seen after them (with the context) and their
-    probabilities; all in order of the numbers."""
+    probabilities; all in order of the numbers.  It scores the bytes after
+    ``pairs`` (the last two bytes as a number, end exclusive)."""
 
     single: np.ndarray
     levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+    pairs: tuple[int, int] = (0, PAIRS)
 
     def log10(self, grams: np.ndarray) -> np.ndarray:
         """log10 probability of the last byte of each number after the others."""
@@ -107,11 +112,15 @@ class SuffixTree:
         return np.log10(p)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each text in normal form."""
+        """log10 probability of the bytes after ``pairs`` in each text in normal form."""
         total = np.zeros(len(texts))
         for grams, begins, low in _grams(texts):
-            codes, found = pd.factorize(grams)
             inside = np.clip(begins - low, 0, len(grams))
+            if self.pairs != (0, PAIRS):
+                pair = grams >> 8 & PAIRS - 1
+                own = np.flatnonzero((pair >= self.pairs[0]) & (pair < self.pairs[1]))
+                grams, inside = grams[own], np.searchsorted(own, inside)
+            codes, found = pd.factorize(grams)
             total += _sums(self.log10(found)[codes], inside)
         return total
 
@@ -129,13 +138,14 @@ def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return place, table[place] == wanted
 
 
-def fit_suffix_tree(counts: DataFrame, least_gain: float = 2e-6, least_nats: float = 5.0) -> SuffixTree:
-    """Keep the contexts that predict better than their suffix.
+def kept_states(counts: DataFrame, least_nats: float = 5.0) -> DataFrame:
+    """The contexts that predict better than their suffix: ``size`` of the context,
+    ``key`` (the context and a byte seen after it) and its occurrences ``n``.
+    Single bytes have size 0.
 
-    ``counts`` comes from ``corpus_counts``.  A context must gain ``least_gain``
-    nats per byte of the corpus, and ``least_nats`` in all, beyond what chance
-    gains it (about half a nat for each different byte seen after it; one is
-    deducted).
+    ``counts`` comes from ``corpus_counts``.  A context must gain ``least_nats``
+    beyond what chance gains it (about half a nat for each different byte seen
+    after it; one is deducted).
     """
     def last(size: object) -> str:
         return f"(key & (shiftleft(1L, 8 * ({size})) - 1))"
@@ -147,35 +157,70 @@ def fit_suffix_tree(counts: DataFrame, least_gain: float = 2e-6, least_nats: flo
     given = persist(levels.withColumn("context", F.shiftright("key", 8)).join(contexts, ["size", "context"]))
     shorter = given.select((F.col("size") + 1).alias("size"), F.col("key").alias("suffix"),
                            (F.col("n") / F.col("n_context")).alias("p_suffix"))
-    singles = {r["key"]: r["n"] for r in levels.where("size = 0").collect()}  # 256 at most
-    total = sum(singles.values())
     gained = (given.where("size > 0").withColumn("suffix", F.expr(last("size"))).join(shorter, ["size", "suffix"])
                    .groupBy("size", "context")
                    .agg((F.sum(F.col("n") * F.log(F.col("n") / F.col("n_context") / F.col("p_suffix")))
                          - F.max("n_bytes")).alias("gain"))
-                   .where(F.col("gain") >= max(least_nats, least_gain * total)))
+                   .where(F.col("gain") >= least_nats))
     # A kept context keeps its suffixes, so that each has one to be smoothed with.
     kept = (gained.select(F.col("context").alias("key"), F.explode(F.sequence(F.lit(1), F.col("size"))).alias("size"))
                   .select("size", F.expr(last("size")).alias("context")).distinct())
-    rows = given.join(kept, ["size", "context"]).select(
-        "size", "context", "key", "n", "n_context", "n_bytes").toPandas()
+    states = given.join(kept, ["size", "context"]).select("size", "key", "n")
+    return persist(states.union(levels.where("size = 0").select("size", "key", "n")))
+
+
+def blocks_of(states: DataFrame) -> list[tuple[int, int]]:
+    """Ranges of ``pairs`` that have about ``BLOCK_STATES`` rows each."""
+    rows = np.zeros(PAIRS, np.int64)
+    for pair, n in states.where("size > 1").groupBy(_pair()).count().collect():  # PAIRS at most
+        rows[pair] = n
+    cuts = np.flatnonzero(np.diff(np.cumsum(rows) // BLOCK_STATES)) + 1
+    bounds = [0, *cuts.tolist(), PAIRS]
+    return list(zip(bounds, bounds[1:]))
 
-    single = (np.array([singles.get(b, 0) for b in range(256)]) + 1.0) / (total + 256)
-    tree = SuffixTree(single, [])
+
+def _pair() -> Column:
+    return F.shiftright("key", 8).bitwiseAND(F.lit(PAIRS - 1))
+
+
+def load_tree(states: DataFrame, pairs: tuple[int, int] = (0, PAIRS)) -> SuffixTree:
+    """The part of the tree that scores the bytes after ``pairs``."""
+    own = (F.col("size") <= 1) | ((_pair() >= pairs[0]) & (_pair() < pairs[1]))
+    rows = states.where(own).toArrow().to_pandas().sort_values(["size", "key"])
+    sizes, keys, counts = (rows[c].to_numpy(np.int64) for c in ("size", "key", "n"))
+    alone = np.bincount(keys[sizes == 0], counts[sizes == 0], 256)
+    tree = SuffixTree((alone + 1) / (alone.sum() + 256), [], pairs)
     for size in range(1, DEPTH + 1):
-        level = rows[rows["size"] == size].sort_values("key")
-        states = level.drop_duplicates("context").sort_values("context")
-        suffix = 10 ** tree.log10(level["key"].to_numpy(np.int64))
+        key, n = keys[sizes == size], counts[sizes == size]
+        contexts, place = np.unique(key >> 8, return_inverse=True)
         # The more different bytes follow a context, the likelier another new one.
-        share = (states["n_bytes"] / (states["n_context"] + states["n_bytes"])).to_numpy(float)
-        given = (level["n"] + level["n_bytes"] * suffix) / (level["n_context"] + level["n_bytes"])
-        tree.levels.append((states["context"].to_numpy(np.int64), share,
-                            level["key"].to_numpy(np.int64), given.to_numpy(float)))
+        n_bytes = np.bincount(place, minlength=len(contexts))
+        weight = np.bincount(place, n, len(contexts)) + n_bytes
+        given = (n + n_bytes[place] * 10 ** tree.log10(key)) / weight[place]
+        tree.levels.append((contexts, n_bytes / weight, key, given))
     return tree
 
 
+def fit_suffix_tree(counts: DataFrame, least_nats: float = 5.0) -> SuffixTree:
+    """The whole tree of ``kept_states``, for corpora whose tree fits in memory."""
+    return load_tree(kept_states(counts, least_nats))
+
+
+def _block_scores(texts: DataFrame, tree: SuffixTree) -> DataFrame:
+    """``row`` and ``score`` of every text by one block of the tree."""
+    shared = texts.sparkSession.sparkContext.broadcast(tree)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in (batch[part] for batch in batches for part in parts(batch["text"])):
+            yield pd.DataFrame({"row": batch["row"], "score": shared.value.scores([normal_form(t) for t in batch["text"]])})
+
+    scored = persist(texts.select("row", "text").mapInPandas(score, "row long, score double"))
+    shared.unpersist()
+    return scored
+
+
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                least_gain: float = 2e-6) -> DataFrame:
+                least_nats: float = 5.0) -> DataFrame:
     """Score every whole text of ``docs`` with models learned from ``training``.
 
     Returns one row per row of ``docs``: ``id_col``, ``n_tokens`` (words and one
@@ -190,12 +235,20 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     counts = persist(corpus_counts(training, text_col))
     words = counts.where("is_word").select("key", "n")
     n, v = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    tree = fit_suffix_tree(counts, least_gain)
+    states = kept_states(counts, least_nats)
+    blocks = blocks_of(states)
     # The rarer words, and any beyond the limit, are found by the join below.
     rare = words.agg(F.percentile_approx("n", max(0.0, 1 - FREQUENT_WORDS / max(v, 1)), 10_000)).first()[0] or 0
     frequent = words.where(F.col("n") >= rare).limit(FREQUENT_WORDS).toPandas().sort_values("key")
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (tree, frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(
+        (load_tree(states, blocks[0]), frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+                        F.col(text_col).alias("text"))
+    if len(blocks) > 1:  # Every block must find the same row numbers.
+        path = scratch_path(spark, "texts")
+        texts.write.parquet(path)
+        texts = spark.read.parquet(path)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tree, keys, often = shared.value
@@ -213,10 +266,13 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                 "others": [distinct[codes[rest[a:b]]] for a, b in zip(cuts, cuts[1:])]})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    scored = persist(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                                 F.col(text_col).alias("text"))
-                         .mapInPandas(score, f"row long, id {kind}, n_tokens long, points double, score double, "
-                                             "others array<long>"))
+    scored = persist(texts.mapInPandas(score, f"row long, id {kind}, n_tokens long, points double, score double, "
+                                              "others array<long>"))
+    shared.unpersist()
+    if len(blocks) > 1:
+        rest = [_block_scores(texts, load_tree(states, pairs)) for pairs in blocks[1:]]
+        summed = reduce(DataFrame.union, rest, scored.select("row", "score")).groupBy("row").agg(F.sum("score").alias("score"))
+        scored = persist(scored.drop("score").join(summed, "row"))
     looked_up = (scored.select("row", F.explode("others").alias("key")).join(words, "key", "left")
                        .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more"),
                                            F.count_if(F.col("n").isNull()).alias("unknown")))

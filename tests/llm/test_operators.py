@@ -200,6 +200,24 @@ def test_suffix_tree_distributions_sum_to_one(docs_of):
         assert math.isclose((10 ** tree.log10(past | np.arange(256))).sum(), 1, rel_tol=1e-9)
 
 
+def test_suffix_tree_keeps_contexts_however_large_the_corpus(spark):
+    """After "q" always comes "u", in a few of very many bytes."""
+    grams = [(b"aaaaaa", 10**10), (b"aaaaaq", 50), (b"aaaaqu", 50), (b"aaaaau", 10**6)]
+    counts = spark.createDataFrame([(False, int.from_bytes(g, "big"), n) for g, n in grams], "is_word boolean, key long, n long")
+    after_q = np.array([int.from_bytes(b"aaaaqu", "big")])
+    assert 10 ** suffix_tree.fit_suffix_tree(counts).log10(after_q)[0] > 0.9
+
+
+def test_suffix_tree_scores_in_blocks(docs_of, monkeypatch):
+    docs = docs_of([*ODD_TEXTS, *[prose(s, 80, 12) for s in range(60)]])
+    whole = by_id(suffix_tree.score_texts(docs, docs))
+    monkeypatch.setattr(suffix_tree, "BLOCK_STATES", 100)
+    assert len(suffix_tree.blocks_of(suffix_tree.kept_states(suffix_tree.corpus_counts(docs)))) > 2
+    blocks = by_id(suffix_tree.score_texts(docs, docs))
+    assert len(blocks) == len(whole)
+    assert all(math.isclose(blocks[i].score, whole[i].score, rel_tol=1e-9) for i in whole)
+
+
 # -- languages and toxicity ------------------------------------------------
 
 LEXICON = {"aa": "taro kimu sato nari".split(), "bb": "blenk schturm grond vleck".split(), "cc": "ouille tréeau çane".split()}

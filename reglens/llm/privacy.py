@@ -9,9 +9,10 @@ term's occurrences that stand beside the entity, the term discloses
 
     log2(P(e|t) / P(e))  of the entity's  -log2(P(e))  bits.
 
-A term that discloses more than the threshold share of them is marked wherever
-it stands beside that entity, and generalised in the text like the entity.
-Everyday words occur in too many other places to disclose anything.
+A term that discloses more than the threshold share of them gives the entity
+away wherever it stands, so each of its occurrences in any text is generalised
+like the entity.  Everyday words occur in too many other places to disclose
+anything.
 
 Everything is a DataFrame expression.  Texts are scanned where they lie; only
 hashes, counts and spans are shuffled.
@@ -37,6 +38,10 @@ KINDS = tuple(LABELS)
 TERM = r"\p{L}{3,}+"
 #: Terms beside an entity: so many on either side, within so many characters.
 REACH, REACH_CHARS = 3, 64
+#: Occurrences beside an entity that a term needs as evidence.
+SUPPORT = 3
+#: Disclosing terms (eight bytes each) that every executor can hold.
+BROADCAST_TERMS = 1_000_000
 
 
 def _luhn(digits: Column) -> Column:
@@ -59,13 +64,13 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def _spans(text: Column, pattern: str) -> Column:
+def _spans(text: Column, pattern: str | Column) -> Column:
     """Matches of a pattern in order: ``start`` and ``end`` (code points, end
     exclusive), the ``match``, and the text ``before`` it since the last one.
 
     A split leaves what lies between the matches, so lengths give the places.
     """
-    between, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), 0)
+    between, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     placed = F.aggregate(
         F.arrays_zip(between.alias("before"), matches.alias("match")),
         F.struct(F.lit(0).alias("at"), F.expr(
@@ -105,12 +110,12 @@ def find_personal_data(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def _terms_beside(found: DataFrame) -> DataFrame:
-    """One row for each term beside an entity: the document's ``row``, hashes of
-    ``entity`` and ``term``, and the term's ``start`` and ``end``."""
+    """One row for each term beside an entity: the document's ``__row``, the
+    entity's ``kind``, and hashes of ``entity`` and ``term``."""
     def entities_of(kind: str) -> Column:
         return F.transform(kind, lambda x: F.struct(
-            F.xxhash64(F.lit(kind), x["match"]).alias("entity"),
-            *[x[c].alias(c) for c in ("start", "end", "before", "after")]))
+            F.lit(kind).alias("kind"), F.xxhash64(F.lit(kind), x["match"]).alias("entity"),
+            x["before"].alias("before"), x["after"].alias("after")))
 
     entities = F.flatten(F.array(*map(entities_of, PATTERNS)))
     each = (found.select("__row", F.explode(entities).alias("e")).select("__row", "e.*")
@@ -119,54 +124,58 @@ def _terms_beside(found: DataFrame) -> DataFrame:
     before = F.filter("b", lambda x: x["match"].isNotNull() & ((x["start"] > 0) | (F.length("before") < REACH_CHARS)))
     after = F.filter("a", lambda x: x["match"].isNotNull() & (
         (x["end"] < F.length("after")) | (F.length("after") < REACH_CHARS)))
-    beside = F.concat(
-        F.transform(F.slice(F.reverse(before), 1, REACH), lambda x: F.struct(
-            F.xxhash64(F.lower(x["match"])).alias("term"),
-            (F.col("start") - F.length("before") + x["start"]).alias("start"),
-            (F.col("start") - F.length("before") + x["end"]).alias("end"))),
-        F.transform(F.slice(after, 1, REACH), lambda x: F.struct(
-            F.xxhash64(F.lower(x["match"])).alias("term"),
-            (F.col("end") + x["start"]).alias("start"), (F.col("end") + x["end"]).alias("end"))))
-    return each.select("__row", "entity", F.explode(beside).alias("t")).select("__row", "entity", "t.*")
-
-
-def disclosing_terms(beside: DataFrame, text: DataFrame, threshold: float, support: int) -> DataFrame:
-    """Pairs of ``entity`` and ``term`` where the term gives away more than the
-    share ``threshold`` of the entity's information.
-
-    ``text`` has the corpus in its one column.  A pair needs ``support``
-    occurrences to count as evidence.
+    beside = F.concat(F.slice(F.reverse(before), 1, REACH), F.slice(after, 1, REACH))
+    return each.select("__row", "kind", "entity", F.explode(beside).alias("t")).select(
+        "__row", "kind", "entity", F.xxhash64(F.lower("t.match")).alias("term"))
+
+
+def _words(text: Column) -> Column:
+    """The words of a text as written, without those inside e-mail addresses."""
+    outside = F.when(text.contains("@"), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.split(outside, r"\P{L}+")
+
+
+def disclosing_terms(beside: DataFrame, text: DataFrame, threshold: float) -> DataFrame:
+    """Hashes of each ``term`` that gives away more than the share ``threshold``
+    of the information of an entity it stands beside.
+
+    ``text`` has the corpus in its one column.
     """
-    words = persist(text.select(F.explode(F.split(F.lower(F.col(text.columns[0])), r"\P{L}+")).alias("w"))
-                        .where("w != ''").groupBy(F.xxhash64("w").alias("term")).agg(F.count(F.lit(1)).alias("n_term")))
+    words = persist(text.select(F.explode(_words(F.col(text.columns[0]))).alias("w")).where("w != ''")
+                        .groupBy(F.xxhash64(F.lower("w")).alias("term")).agg(F.count(F.lit(1)).alias("n_term")))
     total = words.agg(F.sum("n_term")).first()[0] or 0
     pairs = beside.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
     entities = beside.groupBy("entity").agg(F.count_distinct("__row").alias("n_entity"))
-    known = pairs.where(F.col("n_both") >= support).join(entities, "entity").join(words, "term")
-    bits = -F.log2(F.col("n_entity") / F.greatest(F.lit(total), F.col("n_entity") + 1))
+    known = pairs.where(F.col("n_both") >= SUPPORT).join(entities, "entity").join(words, "term")
     given = F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))
-    return known.where(bits + F.log2(given) > threshold * bits).select("entity", "term")
-
-
-def _found_with_terms(docs: DataFrame, id_col: str, text_col: str, threshold: float, support: int) -> DataFrame:
-    """Per distinct document: its identity ``__row`` and all spans by kind."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    found = persist(find_personal_data(docs.select(F.col(id_col), F.col(text_col)), text)
-                    .withColumn("__row", F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("hash")))
-                    .drop(text_col))
-    beside = persist(_terms_beside(found))
-    disclosing = broadcast_within(disclosing_terms(beside, docs.select(text_col), threshold, support))
-    terms = persist(beside.join(disclosing, ["entity", "term"]).groupBy(F.col("__row").alias("__of")).agg(
-        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("term")))
-    return found.join(terms, F.col("__row").eqNullSafe(F.col("__of")), "left").select(
-        id_col, "__row", *PATTERNS, F.coalesce("term", F.expr("CAST(array() AS array<struct<start:int,end:int>>)")).alias("term"))
+    bits = -F.log2(F.col("n_entity") / F.greatest(F.lit(total), F.col("n_entity") + 1))
+    return known.where(bits + F.log2(given) > threshold * bits).select("term").distinct()
+
+
+def _found_with_terms(docs: DataFrame, id_col: str, text_col: str, threshold: float) -> DataFrame:
+    """Each row of ``docs`` as ``__doc``, with its spans by kind."""
+    whole = docs.select(F.struct("*").alias("__doc"))
+    text = F.coalesce(F.col("__doc")[text_col], F.lit(""))
+    row = F.struct(F.col("__doc")[id_col].alias("id"), F.xxhash64(text).alias("hash"))
+    beside = persist(_terms_beside(find_personal_data(whole.withColumn("__row", row), text)))
+    disclosing = broadcast_within(disclosing_terms(beside, docs.select(text_col), threshold), BROADCAST_TERMS)
+    words = whole.select(row.alias("__of"), F.explode(F.array_distinct(_words(text))).alias("w"))
+    named = (words.where(F.length("w") >= 3).join(disclosing, F.xxhash64(F.lower("w")) == F.col("term"))
+                  .groupBy("__of").agg(F.collect_set("w").alias("__terms")))
+    found = find_personal_data(whole.join(broadcast_within(named), row.eqNullSafe(F.col("__of")), "left"), text)
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("__terms", "|"), F.lit(r")(?!\p{L})"))
+    # Addresses are replaced as a whole, with any term inside.
+    terms = F.filter(_spans(text, pattern), lambda x: x["match"].isNotNull() & ~F.exists(
+        "email", lambda e: (e["start"] < x["end"]) & (x["start"] < e["end"])))
+    return found.withColumn("term", F.when(F.col("__terms").isNotNull(), terms).otherwise(F.expr(
+        "CAST(array() AS array<struct<start:int,end:int,match:string,before:string>>)"))).select("__doc", *KINDS)
 
 
 def _written(kind: str) -> Column:
     return F.transform(kind, lambda x: F.concat_ws(":", F.lit(kind), x["start"], x["end"]))
 
 
-def personal_data(docs: DataFrame, threshold: float = 0.9, support: int = 3, id_col: str = "doc_id",
+def personal_data(docs: DataFrame, threshold: float = 0.9, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """The personal data in every whole text, with the terms that disclose it.
 
@@ -177,35 +186,32 @@ def personal_data(docs: DataFrame, threshold: float = 0.9, support: int = 3, id_
     spans.  Repeated rows have the same spans, and count as often as they
     occur.  Other columns are ignored.
     """
-    found = _found_with_terms(docs, id_col, text_col, threshold, support)
+    found = _found_with_terms(docs, id_col, text_col, threshold)
     base = F.array_join(F.flatten(F.array(*map(_written, PATTERNS))), ",")
     return found.select(
-        id_col, *[F.size(kind).cast("bigint").alias(f"n_{kind}") for kind in KINDS],
+        F.col("__doc")[id_col].alias(id_col), *[F.size(kind).cast("bigint").alias(f"n_{kind}") for kind in KINDS],
         F.sha2(base, 256).alias("base_sha256"),
         F.array_join(F.flatten(F.array(*map(_written, KINDS))), ",").alias("spans"))
 
 
-def sanitise(docs: DataFrame, threshold: float = 0.9, support: int = 3, id_col: str = "doc_id",
-             text_col: str = "text") -> DataFrame:
+def sanitise(docs: DataFrame, threshold: float = 0.9, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with personal data and disclosing terms in the text replaced by
     their kind, such as ``[EMAIL]``.  Where spans overlap, the first decides and
     covers all of them.  Texts without spans, NULL ones too, stay as they are."""
-    found = _found_with_terms(docs, id_col, text_col, threshold, support)
+    found = _found_with_terms(docs, id_col, text_col, threshold)
 
     def labelled(kind: str) -> Column:
         return F.transform(kind, lambda x: F.struct(
             x["start"].alias("start"), x["end"].alias("end"), F.lit(LABELS[kind]).alias("label")))
 
     spans = F.array_sort(F.flatten(F.array(*map(labelled, KINDS))))
-    marked = persist(found.select(F.col("__row").alias("__of"), spans.alias("__spans"))
-                          .where(F.size("__spans") > 0).dropDuplicates(["__of"]))
-    text = F.col(text_col)
+    text = F.col("__doc")[text_col]
     rewritten = F.aggregate(
         "__spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
         lambda s, x: F.when(x["start"] < s["at"], F.struct(F.greatest(s["at"], x["end"]).alias("at"), s["out"].alias("out")))
         .otherwise(F.struct(x["end"].alias("at"), F.concat(
             s["out"], F.substring(text, s["at"] + 1, x["start"] - s["at"]), x["label"]).alias("out"))),
         lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("hash"))
-    joined = docs.join(marked, row.eqNullSafe(F.col("__of")), "left")
-    return joined.withColumn(text_col, F.when(F.col("__spans").isNotNull(), rewritten).otherwise(text)).select(*docs.columns)
+    clean = F.when(F.size("__spans") > 0, rewritten).otherwise(text)
+    return found.select("__doc", spans.alias("__spans")).select(
+        *[(clean if c == text_col else F.col("__doc")[c]).alias(c) for c in docs.columns])

@@ -12,7 +12,8 @@ term's occurrences that stand beside the entity, the term discloses
 A term that discloses more than the threshold share of them gives the entity
 away wherever it stands, so each of its occurrences in any text is generalised
 like the entity.  Everyday words occur in too many other places to disclose
-anything.
+anything.  Most entities occur once or twice, so ``P(e|t)`` is smoothed with how
+often the term stands beside any entity of the same kind.
 
 Everything is a DataFrame expression.  Texts are scanned where they lie; only
 hashes, counts and spans are shuffled.
@@ -38,8 +39,8 @@ KINDS = tuple(LABELS)
 TERM = r"\p{L}{3,}+"
 #: Terms beside an entity: so many on either side, within so many characters.
 REACH, REACH_CHARS = 3, 64
-#: Occurrences beside an entity that a term needs as evidence.
-SUPPORT = 3
+#: Occurrences that the smoothing of a share counts for.
+PRIOR = 1.0
 #: Disclosing terms (eight bytes each) that every executor can hold.
 BROADCAST_TERMS = 1_000_000
 
@@ -144,10 +145,14 @@ def disclosing_terms(beside: DataFrame, text: DataFrame, threshold: float) -> Da
     words = persist(text.select(F.explode(_words(F.col(text.columns[0]))).alias("w")).where("w != ''")
                         .groupBy(F.xxhash64(F.lower("w")).alias("term")).agg(F.count(F.lit(1)).alias("n_term")))
     total = words.agg(F.sum("n_term")).first()[0] or 0
-    pairs = beside.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
-    entities = beside.groupBy("entity").agg(F.count_distinct("__row").alias("n_entity"))
-    known = pairs.where(F.col("n_both") >= SUPPORT).join(entities, "entity").join(words, "term")
-    given = F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))
+    pairs = persist(beside.groupBy("kind", "entity", "term").agg(F.count(F.lit(1)).alias("n_both")))
+    entities = beside.groupBy("entity").agg(F.count_distinct("__row").alias("n_entity"), F.count(F.lit(1)).alias("n_beside"))
+    kinds = pairs.groupBy("kind").agg(F.sum("n_both").alias("n_kind"))
+    terms = pairs.groupBy("kind", "term").agg(F.sum("n_both").alias("n_near")).join(words, "term")
+    known = pairs.join(terms, ["kind", "term"]).join(entities, "entity").join(F.broadcast(kinds), "kind")
+    near = (F.col("n_near") + PRIOR * F.col("n_kind") / F.lit(total)) / (F.col("n_term") + PRIOR)
+    of_kind = F.col("n_beside") / (F.col("n_kind") + PRIOR)
+    given = F.least(F.lit(1.0), (F.col("n_both") + PRIOR * near * of_kind) / (F.col("n_term") + PRIOR))
     bits = -F.log2(F.col("n_entity") / F.greatest(F.lit(total), F.col("n_entity") + 1))
     return known.where(bits + F.log2(given) > threshold * bits).select("term").distinct()
 

@@ -5,6 +5,21 @@ from __future__ import annotations
 from reglens.llm import privacy
 from tests.llm.conftest import prose
 
+#: Made up for the test, like the addresses below.
+OWNERS = ["Quibbledorf", "Snorvandel", "Trimblewick", "Oskarvane"]
+
+
+def test_owners_of_addresses_seen_once_disappear_from_all_texts(docs_of):
+    texts = [f"{name} wrote {prose(i, 90)} write to the {name} {name.lower()}@mail{i}.example the end" for i, name in enumerate(OWNERS)]
+    texts += [f"the tale of {OWNERS[0]}, and the Quibbledorfs", "the end of the tale and write to the rest " * 200_000]
+    docs = docs_of(texts)
+    clean = {r.doc_id: r.text for r in privacy.sanitise(docs).collect()}
+    for i, name in enumerate(OWNERS):
+        assert clean[i] == f"[TERM] wrote {prose(i, 90)} write to the [TERM] [EMAIL] the end"
+    assert clean[4] == "the tale of [TERM], and the Quibbledorfs" and clean[5] == texts[5]
+    found = {r.doc_id: r for r in privacy.personal_data(docs).collect()}
+    assert [found[i].n_term for i in range(6)] == [2, 2, 2, 2, 1, 0] and found[4].spans == "term:12:23"
+
 
 def test_disclosing_terms_disappear_from_whole_texts(docs_of):
     """The made-up owner's name also stands far from the address, and in a text without it."""

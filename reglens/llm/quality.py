@@ -22,7 +22,9 @@ BLANKS = " \t\n\x0b\f\r"
 WINDOW = 5
 #: Measures with adaptive limits: the least spread that a group is granted, so
 #: that a group of near-identical documents doesn't reject the slightest change.
-MEASURES = {"word_length": 1.0, "marks_per_word": 0.06, "dup_line_share": 0.1, "repeat_share": 0.05}
+MEASURES = {"word_length": 0.3, "marks_per_word": 0.02, "dup_line_share": 0.02, "repeat_share": 0.02}
+#: Measures of which a text can have too little; none has too few repetitions or marks.
+TWO_SIDED = {"word_length"}
 #: A group of fewer documents uses a wider group's limits.
 LEAST_GROUP = 200
 
@@ -84,7 +86,8 @@ def _shares(measured: DataFrame) -> DataFrame:
 
 
 def adaptive_limits(measured: DataFrame, spread: float, lang_col: str, source_col: str) -> DataFrame:
-    """Lowest and highest usual value of each measure per language and source.
+    """Highest usual value of each measure per language and source, and the lowest
+    of those in ``TWO_SIDED``.
 
     The limits lie ``spread`` times the distance between median and quartile
     beyond the median.
@@ -107,8 +110,9 @@ def adaptive_limits(measured: DataFrame, spread: float, lang_col: str, source_co
                    .when(F.col("n_by_lang") >= LEAST_GROUP, F.col(f"{m}_by_lang"))
                    .otherwise(F.lit(of_all[f"{m}_of_all"]).cast("binary")))
         low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
-        limits += [(mid - spread * F.greatest(mid - low, F.lit(least))).alias(f"{m}_low"),
-                   (mid + spread * F.greatest(high - mid, F.lit(least))).alias(f"{m}_high")]
+        limits.append((mid + spread * F.greatest(high - mid, F.lit(least))).alias(f"{m}_high"))
+        if m in TWO_SIDED:
+            limits.append((mid - spread * F.greatest(mid - low, F.lit(least))).alias(f"{m}_low"))
     return joined.select(F.col("lang").alias("__lang"), F.col("source").alias("__source"), *limits)
 
 
@@ -135,6 +139,8 @@ def judge_quality(docs: DataFrame, spread: float = 5.0, least_words: int = 10, m
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     usual = F.lit(True)
     for m in MEASURES:
-        usual &= F.coalesce(F.col(m).between(F.col(f"{m}_low"), F.col(f"{m}_high")), F.lit(True))
+        usual &= F.coalesce(F.col(m) <= F.col(f"{m}_high"), F.lit(True))
+        if m in TWO_SIDED:
+            usual &= F.coalesce(F.col(m) >= F.col(f"{m}_low"), F.lit(True))
     return judged.select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & usual).alias("kept"))

@@ -319,6 +319,17 @@ def test_quality_measures_and_limits(docs_of):
     assert quality.judge_quality(docs_of([])).count() == 0
 
 
+def test_quality_limits_take_effect_below_the_fixed_rule(docs_of):
+    """Some repetition is unusual among clean texts, but no repetition never is."""
+    def repeating(seed):  # of 100 words
+        return lambda n: f"{prose(seed, 100 - n)} {' '.join(prose(seed, 100 - n).split()[:n])}"
+    texts = [prose(s, 100) for s in range(250)] + [repeating(900)(8)]
+    boilerplate = [repeating(1000 + s)(15) for s in range(250)] + [prose(2000 + s, 100) for s in range(20)]
+    got = by_id(quality.judge_quality(docs_of(texts + boilerplate, ["clean"] * 251 + ["copies"] * 270)))
+    assert (got[250].n_repeat_words, got[250].base_failed, got[250].kept) == (16, False, False)
+    assert all(got[i].kept for i in [*range(250), *range(501, 521)])
+
+
 # -- token counts ----------------------------------------------------------
 
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])

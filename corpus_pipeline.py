@@ -9,7 +9,7 @@ repeated or thinned to their target weights.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from reglens.llm import decontaminate, languages, mixing, privacy, simhash
 from reglens.llm.joins import broadcast_within
@@ -27,18 +27,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.where(known).select(*docs.columns)
 
 
+def _with_row_keys(spark: SparkSession, docs: DataFrame, key: Column) -> DataFrame:
+    """``docs``, written with a ``row_key`` that no two rows share, so that rows
+    with the same id, or none, can be told apart."""
+    path = scratch_path(spark, "keyed")
+    docs.withColumn("row_key", key).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(broadcast_within(others), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-duplicates: the one with the
+    smallest id, or one without an id if none has any."""
+    keyed = _with_row_keys(spark, docs, F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row")))
+    groups = simhash.near_duplicates(keyed, id_col="row_key")
+    others = groups.where(F.col("row_key") != F.col("component_id")).select(F.col("row_key.row").alias("other"))
+    return keyed.join(broadcast_within(others), F.col("row_key.row") == F.col("other"), "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain passages of the benchmark."""
-    found = decontaminate.contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    hit = found.where("contaminated").select("doc_id").distinct()
-    return docs.join(broadcast_within(hit), "doc_id", "left_anti").select(*docs.columns)
+    keyed = _with_row_keys(spark, docs, F.monotonically_increasing_id())
+    found = decontaminate.contamination(keyed, read_table(spark, sf_dir, "benchmark"), id_col="row_key")
+    hit = found.where("contaminated").select("row_key")
+    return keyed.join(broadcast_within(hit), "row_key", "left_anti").select(*docs.columns)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,3 +23,16 @@ def test_pipeline(spark, docs_of, tmp_path):
     assert [sorted(set(range(45)) - set(k)) for k in kept] == [[43, 44], [40, 43, 44], [40, 41, 43, 44], [40, 41, 43, 44]]
     assert kept[-1][42].endswith("[EMAIL]") and kept[-1][1] == texts[1]
     assert set(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) <= set(kept[-1])
+
+
+def test_repeated_and_missing_ids(spark, tmp_path):
+    """One row of each group stays, and passages go, whatever the ids are."""
+    passage, texts = prose(77, 30), [prose(s, 120) for s in range(4)]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (2, texts[2]), (2, texts[3]),
+            (None, f"{prose(90, 50)} {passage}"), (2, f"{prose(91, 50)} {passage}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    single = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(map(str, map(tuple, single.collect()))) == sorted(map(str, [rows[0], rows[3], *rows[5:]]))
+    clean = corpus_pipeline.drop_benchmark_passages(spark, single, str(tmp_path))
+    assert sorted(map(str, map(tuple, clean.collect()))) == sorted(map(str, [rows[0], rows[3], *rows[5:7]]))

@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reglens.llm import (decontaminate, languages, mixing, privacy, quality, simhash, suffix_tree, token_counts,
-                         toxicity, warc)
+from reglens.llm import (decontaminate, languages, mixing, privacy, quality, sharding, simhash, suffix_tree,
+                         token_counts, toxicity, warc)
 from reglens.tables import read_table
 
 
@@ -75,3 +75,11 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = fold("doc_id", 5) == 0
     model = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     return toxicity.with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deal every document to one of forty equal shards by its id alone, and say
+    where it goes when a shard is added."""
+    layout = sharding.even_layout(40)
+    dealt = sharding.deal_to_shards(read_table(spark, tables_dir, "documents"), layout, sharding.with_new_region(layout))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 # One member: a double-quoted string (with backslash escapes) or a run of
-# characters up to the next comma.
-_MEMBER = r'\s*"(?:[^"\\]|\\.)*"\s*|[^,]+'
+# characters up to the next comma.  Possessive runs are matched without
+# recursion, so a member may be of any length.
+_MEMBER = r'\s*"(?:[^"\\]++|\\.)*+"\s*|[^,]+'
 
 
 def _as_column(col: Column | str) -> Column:

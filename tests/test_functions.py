@@ -95,3 +95,9 @@ def test_precedence_key_orders_like_semver(spark):
     got = [r[0] for r in df.orderBy(precedence_key("num")).collect()]
     want = sorted(base, key=functools.cmp_to_key(_semver_cmp))
     assert got == want
+
+
+def test_set_members_of_any_length(spark):
+    long = "ab " * 33_000
+    frame = spark.createDataFrame([('{x,"' + long + '","' + r'\"' * 30_000 + '"}',)], "s string")
+    assert frame.select(set_members("s")).first()[0] == ["x", long, '"' * 30_000]

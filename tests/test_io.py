@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
@@ -83,3 +84,20 @@ def test_archive_files_take_day_from_name(spark):
         spark, [f"{d}/2024-07-01.csv", f"{d}/nested/2024-07-02.csv"]).collect())
     assert got == [(1, 5, dt.date(2024, 7, 1)), (1, 5, dt.date(2024, 7, 1)),
                    (2, -3, dt.date(2024, 7, 1)), (3, 7, dt.date(2024, 7, 2))]
+
+
+def test_records_cut_in_ranges(spark, tmp_path):
+    """Small ranges begin and end anywhere in made-up records, the longest of
+    which spans many of them; rows equal those of a reader that starts at the top."""
+    rng = random.Random(8)
+    pieces = ["a", "\n", "\r\n", '""', ",", "é", " ", "\n\n", '"",""\n', "0123456789"]
+    rows = [(str(i), "".join(rng.choices(pieces, k=rng.choice([1, 5, 60]))), rng.choice(["", '""', "x"])) for i in range(900)]
+    rows[400] = ("400", "line\n" * 9000, "x")
+    text = "id,body,more\n" + "".join(f'{i},"{body}",{more}\n' for i, body, more in rows)
+    (tmp_path / "t.csv").write_bytes(text.encode())
+    one = sorted(map(tuple, dump.read_dump_table(spark, f"{tmp_path}/t.csv").collect()))
+    assert one == sorted((i, body.replace('""', '"'), {"": None, '""': ""}.get(more, more)) for i, body, more in rows)
+    for size in (500, 4096, 30_000):
+        many = dump.read_dump_table(spark, f"{tmp_path}/t.csv", range_bytes=size)
+        assert sorted(map(tuple, many.collect())) == one and many.columns == ["id", "body", "more"]
+        assert many.rdd.getNumPartitions() > len(text) // size

@@ -8,7 +8,9 @@ import io
 
 import pytest
 
+from reglens.operators import staging
 from reglens.plans import analytics, dashboard, loading
+from reglens.tables import read_table
 
 
 def explain(df, mode: str) -> str:
@@ -33,7 +35,7 @@ def test_orphan_rows_is_an_anti_join(spark, sf01):
 
 
 def test_fact_filter_reaches_the_scan(spark, sf01):
-    p = plan(loading.stage_version_downloads(spark, sf01))
+    p = plan(staging.stage_version_downloads(read_table(spark, sf01, "version_downloads")))
     assert "PushedFilters: [IsNotNull(downloads), GreaterThanOrEqual(downloads,0)]" in p
 
 

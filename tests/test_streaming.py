@@ -67,3 +67,19 @@ def test_a_day_in_several_files_and_batches_keeps_all_rows(spark):
     archive_stream.stream_archive_days(spark, source, target, ckpt, max_files_per_trigger=1).awaitTermination()
     got = spark.read.parquet(target)
     assert got.count() == 15 and [r[0] for r in got.select("date").distinct().collect()] == [D(2024, 7, 1)]
+
+
+def test_a_restated_file_replaces_its_rows(spark):
+    """Another folder brings a day again: in a later batch, and twice in one."""
+    source, target, ckpt = _tmp("files"), _tmp("fact"), _tmp("ckpt")
+    for i, body in enumerate(["1,5\n2,6\n", "1,7\n", "1,8\n3,9\n"]):
+        os.makedirs(f"{source}/{i}")
+        with open(f"{source}/{i}/2024-07-01.csv", "w") as fh:
+            fh.write("version_id,downloads\n" + body)
+        os.utime(f"{source}/{i}/2024-07-01.csv", (1_700_000_000 + i, 1_700_000_000 + i))
+        with open(f"{source}/{i}/2024-07-0{i + 2}.csv", "w") as fh:
+            fh.write("version_id,downloads\n4,1\n")
+        if i != 1:
+            archive_stream.stream_archive_days(spark, source, target, ckpt).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(target).select("date", "version_id", "downloads").collect())
+    assert got == [(D(2024, 7, 1), 1, 8), (D(2024, 7, 1), 3, 9), *[(D(2024, 7, d), 4, 1) for d in (2, 3, 4)]]

@@ -77,6 +77,22 @@ def version_month_rollup(fact: DataFrame, versions: DataFrame) -> DataFrame:
     return version_rollup(fact, versions, month_of().alias("month"))
 
 
+def release_months(fact: DataFrame) -> DataFrame:
+    """The fact at (version_id, month) grain, from nothing but the fact, so that
+    months without new rows need no second look: ``rows``, ``downloads`` (sum),
+    ``null_downloads`` (rows without a count), ``first_date`` and ``last_date``."""
+    return (fact.groupBy("version_id", month_of().alias("month"))
+                .agg(F.count(F.lit(1)).alias("rows"), F.sum("downloads").alias("downloads"),
+                     F.count_if(F.col("downloads").isNull()).alias("null_downloads"),
+                     F.min("date").alias("first_date"), F.max("date").alias("last_date")))
+
+
+def flag_release_months(rollup: DataFrame, versions: DataFrame) -> DataFrame:
+    """``release_months`` with ``is_orphan`` as the releases stand now."""
+    return (rollup.join(release_ids(versions), "version_id", "left")
+                  .withColumn("is_orphan", F.col("live").isNull()).drop("live"))
+
+
 def _orphan_sum(col: str) -> Column:
     return F.coalesce(F.sum(F.when(F.col("is_orphan"), F.col(col))), F.lit(0)).cast("bigint")
 

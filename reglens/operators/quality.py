@@ -14,7 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reglens.contracts import FORBIDDEN_NAMES, FORBIDDEN_REASON, contract_for
+from reglens.contracts import FACT_TABLE, FORBIDDEN_NAMES, FORBIDDEN_REASON, contract_for
 from reglens.session import collect_concurrently
 
 
@@ -130,26 +130,38 @@ def _long(agg: DataFrame, table: str, items: list[tuple[str, str, str]]) -> Data
 
 
 def collect_metrics(staged: dict[str, DataFrame], with_tests: bool = True,
-                    with_hard: bool = True) -> DataFrame:
+                    with_hard: bool = True, fact_summary: DataFrame | None = None) -> DataFrame:
     """All metrics, computed as concurrent small jobs and returned as a small
     local DataFrame."""
     spark = next(iter(staged.values())).sparkSession
-    rows = [r for part in collect_concurrently(metric_parts(staged, with_tests, with_hard)) for r in part]
+    rows = [r for part in collect_concurrently(metric_parts(staged, with_tests, with_hard, fact_summary)) for r in part]
     return spark.createDataFrame(rows, METRICS_SCHEMA)
 
 
+def fact_metrics(summary: DataFrame) -> DataFrame:
+    """NULL counts of the download fact from its rows per release and month."""
+    counts = {"version_id": F.when(F.col("version_id").isNull(), F.col("rows")), "downloads": F.col("null_downloads"),
+              "date": F.when(F.col("month").isNull(), F.col("rows"))}
+    return _long(summary.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(c) for c, n in counts.items()]), FACT_TABLE,
+                 [(c, "nulls", c) for c in counts])
+
+
 def metric_parts(staged: dict[str, DataFrame], with_tests: bool = True,
-                 with_hard: bool = True) -> list[DataFrame]:
+                 with_hard: bool = True, fact_summary: DataFrame | None = None) -> list[DataFrame]:
     """One small aggregate per piece of every metric the declared tests and
     hard constraints of ``staged`` need, as (table, column, metric, value).
 
     Per table, one fused aggregate counts NULLs, values outside accepted lists
     and forbidden names; each unique column is one grouped count (giving both
     the number of repeated values and the surplus rows); each relationship is
-    one anti join.
+    one anti join.  With ``fact_summary`` (``orphans.release_months``) the
+    download fact itself isn't read.
     """
     parts: list[DataFrame] = []
     for table, df in staged.items():
+        if table == FACT_TABLE and fact_summary is not None:
+            parts.append(fact_metrics(fact_summary))
+            continue
         contract = contract_for(table)
         tests = contract.tests() if with_tests else []
         null_cols = {t.column for t in tests if t.check == "not_null"}
@@ -178,7 +190,7 @@ def metric_parts(staged: dict[str, DataFrame], with_tests: bool = True,
         ucols = [c.name for c in contract.columns if c.name in unique_cols]
         if ucols:
             parts.append(_unique_metrics(df, table, ucols))
-    parts.extend(_relationship_metrics(staged, with_tests))
+    parts.extend(_relationship_metrics(staged, with_tests, fact_summary))
     return parts
 
 
@@ -201,7 +213,8 @@ def _unique_metrics(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
                               "stack(2, 'dup_values', a, 'dup_rows', b) AS (metric, value)")
 
 
-def _relationship_metrics(staged: dict[str, DataFrame], with_tests: bool) -> list[DataFrame]:
+def _relationship_metrics(staged: dict[str, DataFrame], with_tests: bool,
+                          fact_summary: DataFrame | None = None) -> list[DataFrame]:
     """Child rows without a parent, one anti join per parent key: the keys of
     every child column that refers to the same parent are checked together,
     as distinct keys with their row counts."""
@@ -213,16 +226,19 @@ def _relationship_metrics(staged: dict[str, DataFrame], with_tests: bool) -> lis
             if t.check == "relationships" and t.parent in staged:
                 by_parent.setdefault((t.parent, t.parent_column), []).append((table, t.column))
     parts = []
+    children_of = {t: df.withColumn("__n", F.lit(1)) for t, df in staged.items()}
+    if fact_summary is not None:
+        children_of[FACT_TABLE] = fact_summary.withColumn("__n", F.col("rows"))
     for (parent, pcol), children in by_parent.items():
         keys = reduce(DataFrame.unionByName, [
-            staged[table].select(F.lit(table).alias("table"), F.lit(col).alias("column"),
-                                 F.col(col).alias("k")).where(F.col("k").isNotNull())
+            children_of[table].select(F.lit(table).alias("table"), F.lit(col).alias("column"),
+                                      F.col(col).alias("k"), "__n").where(F.col("k").isNotNull())
             for table, col in children])
         parent_keys = staged[parent].select(F.col(pcol).alias("__key")).where(
             F.col("__key").isNotNull()).distinct()
         # Count rows per distinct key first (map-side), so the anti join sees
         # distinct keys, not every child row, even for the download fact.
-        per_key = keys.groupBy("table", "column", "k").agg(F.count(F.lit(1)).alias("n"))
+        per_key = keys.groupBy("table", "column", "k").agg(F.sum("__n").alias("n"))
         missing = per_key.join(parent_keys, F.col("k") == F.col("__key"), "left_anti")
         parts.append(missing.groupBy("table", "column").agg(F.sum("n").alias("value"))
                             .select("table", "column", F.lit("orphan_rows").alias("metric"),
@@ -293,11 +309,11 @@ def quality_report(staged: dict[str, DataFrame]) -> DataFrame:
     return report_from_metrics(spark, staged, collect_metrics(staged, with_hard=False))
 
 
-def checks_before_publish(staged: dict[str, DataFrame]) -> tuple[list, list]:
+def checks_before_publish(staged: dict[str, DataFrame], fact_summary: DataFrame | None = None) -> tuple[list, list]:
     """Hard-constraint rows and quality-report rows of ``staged`` from one
     Spark job (the metrics are collected once; they are a few rows per test)."""
     spark = next(iter(staged.values())).sparkSession
-    metrics = collect_metrics(staged)
+    metrics = collect_metrics(staged, fact_summary=fact_summary)
     report = report_from_metrics(spark, staged, metrics).collect()
     hard = constraints_from_metrics(spark, staged, metrics).collect()
     return hard, report
@@ -321,26 +337,25 @@ PROFILE_SCHEMA = "`table` string, `column` string, type string, null_pct double,
 
 
 def profile_columns(df: DataFrame, table: str) -> DataFrame:
-    """Per column: type as read, NULL share in percent and exact distinct count."""
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        aggs.append(F.count_distinct(c).alias(f"d{i}"))
-    agg = df.agg(*aggs)
-    stack = ", ".join(
-        f"'{f.name.replace(chr(39), chr(39) * 2)}', '{f.dataType.simpleString()}', n{i}, d{i}"
-        for i, f in enumerate(fields))
-    return agg.selectExpr(
-        f"'{table}' AS `table`",
-        "__rows",
-        f"stack({len(fields)}, {stack}) AS (`column`, type, nulls, n_distinct)",
-    ).select("table", "column", "type",
-             F.when(F.col("__rows") > 0, F.col("nulls") * F.lit(100.0) / F.col("__rows"))
-              .cast("double").alias("null_pct"),
-             F.col("n_distinct").cast("bigint").alias("n_distinct"))
+    """Per column: type as read, NULL share in percent and exact distinct count.
 
+    Values are counted by a 128-bit digest, so what is grouped and shuffled is
+    equally narrow for a flag and for a text of a megabyte.
+    """
+    fields = df.schema.fields
+    digests = [F.when(F.col(f"`{f.name}`").isNotNull(), F.struct(*[
+        F.xxhash64(F.lit(seed), F.col(f"`{f.name}`")) for seed in (1, 2)])) for f in fields]
+    per_value = (df.select(F.posexplode(F.array(*digests)).alias("at", "digest"))
+                   .groupBy("at", "digest").agg(F.count(F.lit(1)).alias("n")))
+    found = per_value.groupBy("at").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("digest").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.count("digest").alias("n_distinct"))
+    columns = df.sparkSession.createDataFrame(
+        [(i, table, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
+        "at int, `table` string, `column` string, type string")
+    return columns.join(found, "at", "left").select(
+        "table", "column", "type", (F.col("nulls") * F.lit(100.0) / F.col("rows")).alias("null_pct"),
+        F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"))
 
 
 # Reference SQL (DuckDB dialect, over the raw tables registered as views under

@@ -58,6 +58,37 @@ def apply_release_dump(versions: DataFrame, path: str, day: dt.date) -> None:
     write_days(updated, path, "valid_to")
 
 
+def orphan_downloads_by_crate(fact: DataFrame, history: DataFrame, crates: DataFrame) -> DataFrame:
+    """Downloads of deleted releases, led back to their packages.
+
+    ``history`` is the stored release history.  A fact row is an orphan when the
+    last dump lacks its release.  Returns per package ``crate_id``, ``name``,
+    ``orphan_versions``, ``orphan_records``, ``orphan_downloads`` and
+    ``yanked_downloads`` (those of days on which the release was yanked);
+    releases that the history never held share the row without a package.
+
+    The fact is added up per release and day before any join.  A release's
+    periods don't overlap, so a day meets one of them at most, and a release
+    with a large share of all downloads has no more rows than the calendar days.
+    """
+    live = history.where("valid_to IS NULL").select("version_id")
+    daily = (fact.groupBy("version_id", "date").agg(F.count(F.lit(1)).alias("rows"), F.sum("downloads").alias("downloads"))
+                 .join(live, "version_id", "left_anti"))
+    yanked = history.where("yanked AND valid_to IS NOT NULL").select(
+        F.col("version_id").alias("yanked_id"), "valid_from", "valid_to")
+    in_period = ((F.col("version_id") == F.col("yanked_id")) & (F.col("date") >= F.col("valid_from"))
+                 & (F.col("date") < F.col("valid_to")))
+    per_release = daily.join(yanked, in_period, "left").groupBy("version_id").agg(
+        F.sum("rows").alias("rows"), F.sum("downloads").alias("downloads"),
+        F.sum(F.when(F.col("yanked_id").isNotNull(), F.col("downloads"))).alias("yanked"))
+    package = history.groupBy("version_id").agg(F.max("crate_id").alias("crate_id"))  # the same in all periods
+    per_package = per_release.join(package, "version_id", "left").groupBy("crate_id").agg(
+        F.count_distinct("version_id").alias("orphan_versions"), F.sum("rows").alias("orphan_records"),
+        *[F.coalesce(F.sum(of), F.lit(0)).alias(name) for of, name in (("downloads", "orphan_downloads"), ("yanked", "yanked_downloads"))])
+    named = per_package.join(crates.select(F.col("id").alias("crate_id"), "name"), "crate_id", "left")
+    return named.select("crate_id", "name", "orphan_versions", "orphan_records", "orphan_downloads", "yanked_downloads")
+
+
 def release_uptake(versions: DataFrame, fact: DataFrame) -> DataFrame:
     """Days until a new release draws more than half of its package's downloads.
 

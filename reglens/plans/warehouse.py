@@ -1,12 +1,10 @@
 """The warehouse: raw, staging and mart layers of Parquet tables under one root.
 
-``bootstrap`` is the first build: publish the raw tables, stage every table to
-its contract (refusing to publish a table that breaks its contract or a hard
-constraint), derive the download fact partitioned by day, run every data test
-and return the report; a failed ``error`` test fails the run.  ``refresh``
-reloads raw tables, stops on a stale download source before touching staging,
-rebuilds the snapshot tables, adds only new complete days to the fact and
-rechecks.  ``backfill`` extends the fact backwards from daily archives.
+``bootstrap`` is the first build, ``refresh`` reloads the dump and adds only new
+complete days to the download fact, and ``extend_from_archives`` extends the
+fact backwards from daily files.  Each writes its tables aside, checks them, and
+publishes all of them as one version (``versions``); a refused or interrupted run
+leaves readers where they were.
 
 Tables are path-based, so no metastore service is needed; ``register`` makes
 them queryable as the temporary views ``raw_<t>``, ``staging_<t>`` and
@@ -17,7 +15,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -27,14 +24,17 @@ from reglens.operators import orphans
 from reglens.operators.quality import (ContractViolation, checks_before_publish, require_contract,
                                        require_passing)
 from reglens.operators.staging import quarantine_invalid_downloads, stage_all
+from reglens.plans.versions import Edition, VersionedTables
 from reglens.sources.archives import archive_days, archive_table, read_archives
-from reglens.sources.dump import list_dir, load_dump
+from reglens.sources.dump import load_dump
 from reglens.session import persist, scratch_path
-from reglens.sources.sinks import read_days, replace_table, write_days
+from reglens.sources.sinks import read_days, write_days
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("raw", "staging", "marts")
+#: The fact's rows per release and month, from which checks and dashboard tables derive.
+ROLLUP = "version_month_rollup"
 
 
 class StaleSourceError(RuntimeError):
@@ -50,32 +50,8 @@ class BackfillGap(RuntimeError):
         self.loaded = loaded
 
 
-class Warehouse:
-    """Layered Parquet tables under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}"
-
-    @property
-    def fact_path(self) -> str:
-        return self.path("staging", FACT_TABLE)
-
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.root}/quarantine/version_downloads"
-
-    def tables(self, layer: str) -> list[str]:
-        return sorted(name for name, is_dir in list_dir(self.spark, f"{self.root}/{layer}")
-                      if is_dir and not name.startswith((".", "_")))
-
-    def read(self, layer: str, table: str) -> DataFrame:
-        if layer == "staging" and table == FACT_TABLE:
-            return read_days(self.spark, self.fact_path)
-        return self.spark.read.parquet(self.path(layer, table))
+class Warehouse(VersionedTables):
+    """Layered tables under ``root``, as the last finished run published them."""
 
     def read_layer(self, layer: str) -> dict[str, DataFrame]:
         return {t: self.read(layer, t) for t in self.tables(layer)}
@@ -83,52 +59,43 @@ class Warehouse:
     def register(self) -> None:
         """Expose every table as the temporary view ``<layer>_<table>``."""
         for layer in LAYERS:
-            for table in self.tables(layer):
-                self.read(layer, table).createOrReplaceTempView(f"{layer}_{table}")
-
-    # -- publishing ----------------------------------------------------------
-
-    def publish_raw(self, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace the raw tables (written concurrently) and return them read back."""
-        _write_all({self.path("raw", name): df for name, df in raw.items()})
-        return {name: self.read("raw", name) for name in raw}
-
-    def publish(self, staged: dict[str, DataFrame], fact_days: DataFrame | None,
-                quarantine: DataFrame | None) -> None:
-        """Replace the snapshot staging tables and write the fact's days."""
-        _write_all({self.path("staging", t): df for t, df in staged.items() if t != FACT_TABLE})
-        if fact_days is not None:
-            write_days(fact_days, self.fact_path)
-        if quarantine is not None:
-            replace_table(quarantine, self.quarantine_path)
-
-    def extended_quarantine(self, raw_downloads: DataFrame) -> DataFrame:
-        """Download rows that the raw table's rules reject, and those recorded
-        earlier for days before the raw table begins."""
-        rejected = quarantine_invalid_downloads(raw_downloads)
-        first = raw_downloads.agg(F.min(F.col("date").cast("date"))).first()[0]
-        if first is None or not list_dir(self.spark, self.quarantine_path):
-            return rejected
-        earlier = self.spark.read.parquet(self.quarantine_path).where(F.col("date") < F.lit(first))
-        return persist(rejected.unionByName(earlier))  # the write replaces what it reads
-
-    def publish_marts(self) -> None:
-        """Dashboard marts from one scan of the fact: the (release, month)
-        rollup is written once and every figure is derived from it."""
-        fact = self.read("staging", FACT_TABLE)
-        versions = self.read("staging", "stg_versions")
-        crates = self.read("staging", "stg_crates")
-        replace_table(orphans.version_month_rollup(fact, versions),
-                      self.path("marts", "version_month_rollup"))
-        rollup = self.read("marts", "version_month_rollup")
-        _write_all({
-            self.path("marts", "monthly_downloads"): orphans.monthly_downloads_from(rollup),
-            self.path("marts", "monthly_orphan_rate"): orphans.monthly_orphan_rate_from(rollup),
-            self.path("marts", "yearly_orphans"): orphans.yearly_orphans_from(rollup),
-            self.path("marts", "monthly_orphan_ids"): orphans.monthly_orphan_ids_from(rollup),
-            self.path("marts", "top_orphans"): orphans.top_orphans_from(rollup),
-            self.path("marts", "orphan_headline_metrics"): orphans.headline_metrics_from(crates, versions, rollup),
-        })
+            for table, df in self.read_layer(layer).items():
+                df.createOrReplaceTempView(f"{layer}_{table}")
+
+
+def extended_quarantine(edition: Edition, raw_downloads: DataFrame) -> DataFrame:
+    """Download rows that the raw table's rules reject, and those recorded
+    earlier for days before the raw table begins."""
+    rejected = quarantine_invalid_downloads(raw_downloads)
+    first = raw_downloads.agg(F.min(F.col("date").cast("date"))).first()[0]
+    if first is None or "version_downloads" not in edition.tables("quarantine"):
+        return rejected
+    return rejected.unionByName(edition.read("quarantine", "version_downloads").where(F.col("date") < F.lit(first)))
+
+
+def write_fact_days(edition: Edition, days: DataFrame) -> None:
+    """Write whole days of the fact, and bring its rows per release and month up
+    to date for the months that they lie in; no other month is read."""
+    written = edition.write_parts("staging", FACT_TABLE, days, "date")
+    months = sorted({f"{day[:7]}-01" for day in written if day})
+    in_months = F.trunc("date", "month").cast("string").isin(months) if months else F.lit(False)
+    touched = edition.read("staging", FACT_TABLE).where(in_months | F.col("date").isNull())
+    edition.write_parts("marts", ROLLUP, orphans.release_months(touched), "month")
+
+
+def write_marts(edition: Edition) -> None:
+    """The dashboard's tables, all from the rows per release and month and from
+    the releases as they stand now.  The fact isn't read."""
+    versions, crates = edition.read("staging", "stg_versions"), edition.read("staging", "stg_crates")
+    rollup = persist(orphans.flag_release_months(edition.read("marts", ROLLUP), versions))
+    edition.write("marts", {
+        "monthly_downloads": orphans.monthly_downloads_from(rollup),
+        "monthly_orphan_rate": orphans.monthly_orphan_rate_from(rollup),
+        "yearly_orphans": orphans.yearly_orphans_from(rollup),
+        "monthly_orphan_ids": orphans.monthly_orphan_ids_from(rollup),
+        "top_orphans": orphans.top_orphans_from(rollup),
+        "orphan_headline_metrics": orphans.headline_metrics_from(crates, versions, rollup),
+    })
 
 
 def quality_report_schema() -> str:
@@ -136,48 +103,48 @@ def quality_report_schema() -> str:
             "failures bigint, status string")
 
 
-def _write_all(tables: dict[str, DataFrame], max_parallel: int = 4) -> None:
-    """Replace several tables, submitting the independent write jobs
-    concurrently so small tables do not leave the cluster idle."""
-    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
-        for f in [pool.submit(replace_table, df, path) for path, df in tables.items()]:
-            f.result()
-
-
-def _check_then_allow(staged: dict[str, DataFrame]) -> list:
-    """Contract and hard-constraint checks of the frames about to be
-    published, and the data-test report, from one pass.  Raises before
-    anything is published when a contract or hard constraint is broken."""
+def _check_and_publish(edition: Edition, staged: dict[str, DataFrame], fact_days: DataFrame | None,
+                       build_marts: bool) -> DataFrame:
+    """Write the staged tables, run every check on what was written, and publish
+    only if all pass; returns the report of the data tests."""
     for table, df in staged.items():
         require_contract(df, table)
-    hard, report = checks_before_publish(staged)
+    edition.write("staging", {t: df for t, df in staged.items() if t != FACT_TABLE})
+    if fact_days is not None:
+        write_fact_days(edition, fact_days)
+    summary = edition.read("marts", ROLLUP) if FACT_TABLE in staged else None
+    hard, report = checks_before_publish({t: edition.read("staging", t) for t in staged}, summary)
     broken = [r for r in hard if not r["ok"]]
     if broken:
         raise ContractViolation("hard constraints broken, nothing published: " + ", ".join(
             f"{r['table']}.{r['column']} {r['constraint']} ({r['violations']})" for r in broken))
-    return report
+    require_passing(report)
+    if build_marts and {FACT_TABLE, "stg_versions", "stg_crates"} <= set(staged):
+        write_marts(edition)
+    edition.publish()
+    return edition.spark.createDataFrame(report, quality_report_schema())
 
 
 def bootstrap(spark: SparkSession, raw: dict[str, DataFrame], root: str,
               build_marts: bool = True) -> DataFrame:
     """First build of a warehouse at ``root`` from raw dump tables.
 
-    Publishes the raw tables, stages every table, checks contracts, hard
-    constraints and data tests in one pass, publishes staging (the fact day by
-    day, rejected download rows to a quarantine table), and returns the
-    report.  A failed error test raises ``QualityFailure`` after publishing.
+    Writes the raw tables, stages every table (the fact day by day, rejected
+    download rows to a quarantine table), checks contracts, hard constraints and
+    data tests, publishes everything at once and returns the report.  A broken
+    contract or constraint (``ContractViolation``) or a failed error test
+    (``QualityFailure``) publishes nothing.
+
+    In a folder that holds a warehouse already, days of the fact that the dump
+    lacks stay, and the report covers them too.
     """
-    wh = Warehouse(spark, root)
-    published = wh.publish_raw(raw)
-    staged = stage_all(published)
-    report = _check_then_allow(staged)
-    raw_dl = published.get("version_downloads")
-    wh.publish(staged, staged.get(FACT_TABLE),
-               quarantine_invalid_downloads(raw_dl) if raw_dl is not None else None)
-    if build_marts and {FACT_TABLE, "stg_versions"} <= set(staged):
-        wh.publish_marts()
-    require_passing(report)
-    return spark.createDataFrame(report, quality_report_schema())
+    edition = Warehouse(spark, root).edit()
+    edition.write("raw", raw)
+    written = {name: edition.read("raw", name) for name in raw}
+    staged = stage_all(written)
+    if "version_downloads" in raw:
+        edition.write("quarantine", {"version_downloads": quarantine_invalid_downloads(written["version_downloads"])})
+    return _check_and_publish(edition, staged, staged.get(FACT_TABLE), build_marts)
 
 
 def refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str,
@@ -185,34 +152,40 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str,
             build_marts: bool = True) -> DataFrame:
     """Refresh a bootstrapped warehouse; returns the quality report.
 
-    Raises ``StaleSourceError`` (before any staging change) when the raw
+    Raises ``StaleSourceError`` (before anything is staged) when the raw
     downloads are more than three days old, and ``SchemaDriftError`` when the
     new fact rows do not have the fact's columns and types.  Only the days of
-    ``incremental_slice`` are written to the fact; other days stay as they are.
+    ``incremental_slice`` are written to the fact, and only their months are read
+    again; checks and dashboard tables take older months from the rows per
+    release and month.  A run that fails publishes nothing.
     """
-    wh = Warehouse(spark, root)
-    published = wh.publish_raw(raw)
-    raw_dl = published["version_downloads"]
+    edition = Warehouse(spark, root).edit()
+    edition.write("raw", raw)
+    written = {name: edition.read("raw", name) for name in raw}
+    raw_dl = written["version_downloads"]
     fresh = fact_ops.source_freshness(raw_dl, as_of).first()
     if fresh["status"] == "error":
         raise StaleSourceError(f"raw downloads are stale: latest {fresh['max_loaded_at']}, "
                                f"age {fresh['age_seconds']} s")
-    staged = stage_all(published)
-    # All columns that the fact is stored with, not just the contract's.
-    fact_ops.require_same_schema(staged[FACT_TABLE], spark.read.parquet(wh.fact_path))
-    current = wh.read("staging", FACT_TABLE)
-    batch = fact_ops.incremental_slice(raw_dl, current, as_of, lookback_days=lookback_days)
-    # Materialise the merged days before writing: the write replaces days the
-    # merge reads.
-    new_days = persist(fact_ops.upsert_touched_days(current, batch))
-    days = fact_ops.touched_days(new_days)
-    staged[FACT_TABLE] = current.where(~fact_ops.on_days(days)).unionByName(new_days)
-    report = _check_then_allow(staged)
-    wh.publish(staged, new_days if days else None, wh.extended_quarantine(raw_dl))
-    if build_marts:
-        wh.publish_marts()
-    require_passing(report)
-    return spark.createDataFrame(report, quality_report_schema())
+    staged = stage_all(written)
+    current = edition.read("staging", FACT_TABLE)
+    fact_ops.require_same_schema(staged[FACT_TABLE], current)
+    last = edition.read("marts", ROLLUP).agg(F.max("last_date")).first()[0]  # the fact's, from far fewer rows
+    latest = current.where(F.col("date") == F.lit(last))
+    batch = fact_ops.incremental_slice(raw_dl, latest, as_of, lookback_days=lookback_days)
+    edition.write("quarantine", {"version_downloads": extended_quarantine(edition, raw_dl)})
+    return _check_and_publish(edition, staged, fact_ops.upsert_touched_days(current, batch), build_marts)
+
+
+def load_backfill(fact: DataFrame, archive: DataFrame, days: int | None = None,
+                  to_date: dt.date | str | None = None) -> tuple[DataFrame | None, dt.date | None]:
+    """The archive rows that extend ``fact`` backwards, up to the first planned
+    day without a file, and that day.  All days are read in one scan."""
+    plan = fact_ops.backfill_plan(fact, days=days, to_date=to_date)
+    available = {r["date"] for r in archive_days(archive).where(F.col("date").isin(plan)).collect()}
+    missing = next((day for day in plan if day not in available), None)
+    load = plan if missing is None else plan[:plan.index(missing)]
+    return (persist(read_archives(archive, dates=load)) if load else None), missing
 
 
 def backfill(spark: SparkSession, fact_path: str, archive: DataFrame,
@@ -222,24 +195,12 @@ def backfill(spark: SparkSession, fact_path: str, archive: DataFrame,
     The planned days (``fact.backfill_plan``) load newest first; at the first
     planned day without an archive file the job stops with ``BackfillGap``,
     keeping the newer days it loaded.  Archive rows enter unfiltered.  Days
-    already in the fact are never changed.  All loadable days are read in one
-    scan and written in one day-partitioned write.  Returns (date, rows) per
-    loaded day when no day is missing.
+    already in the fact are never changed.  Returns (date, rows) per loaded day
+    when no day is missing.
     """
-    fact = read_days(spark, fact_path)
-    plan = fact_ops.backfill_plan(fact, days=days, to_date=to_date)
-    available = {r["date"] for r in archive_days(archive).where(
-        F.col("date").isin(plan)).collect()}
-    load: list[dt.date] = []
-    missing = None
-    for day in plan:
-        if day not in available:
-            missing = day
-            break
-        load.append(day)
+    batch, missing = load_backfill(read_days(spark, fact_path), archive, days, to_date)
     loaded = spark.createDataFrame([], "date date, rows bigint")
-    if load:
-        batch = persist(read_archives(archive, dates=load))
+    if batch is not None:
         write_days(batch, fact_path)
         loaded = batch.groupBy("date").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.col("date").desc())
     if missing is not None:
@@ -272,18 +233,19 @@ def backfill_from_files(spark: SparkSession, fact_path: str, folder: str, days:
 
 def extend_from_archives(spark: SparkSession, root: str, folder: str) -> dt.date | None:
     """Backfill a warehouse from a folder of daily files as far back as they go
-    without a gap, then publish the dashboard tables over the longer fact.
+    without a gap, and publish it with the dashboard tables over the longer fact.
 
     Returns the day whose missing file ended the backfill, if one did; it is
     also logged.
     """
-    wh, missing = Warehouse(spark, root), None
-    try:
-        backfill_from_files(spark, wh.fact_path, folder)
-    except BackfillGap as gap:
-        missing = gap.missing
-        log.warning("%s", gap)
-    wh.publish_marts()
+    edition = Warehouse(spark, root).edit()
+    batch, missing = load_backfill(edition.read("staging", FACT_TABLE), archive_table(spark, folder))
+    if batch is not None:
+        write_fact_days(edition, batch)
+    if missing is not None:
+        log.warning("no archive file for %s; backfill stopped there", missing)
+    write_marts(edition)
+    edition.publish()
     return missing
 
 

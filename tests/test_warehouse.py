@@ -43,16 +43,17 @@ def test_bootstrap_report_and_layers(spark, built):
 
 def test_refresh_adds_complete_days_once(spark, built):
     root, raw, _ = built
-    wh = Warehouse(spark, root)
-    before = wh.read("staging", "stg_version_downloads").count()
+    old = Warehouse(spark, root)
+    before = old.read("staging", "stg_version_downloads").count()
     refresh(spark, raw, root, "2024-12-01 09:41:17", build_marts=False)
-    fact = wh.read("staging", "stg_version_downloads")
+    assert old.read("staging", "stg_version_downloads").count() == before
+    fact = Warehouse(spark, root).read("staging", "stg_version_downloads")
     after = fact.count()
     want = raw["version_downloads"].where((F.col("downloads") >= 0) & (F.col("date") < F.lit(D(2024, 12, 1)))).count()
     assert after == want and after > before
     assert fact.agg(F.max("date")).first()[0] == D(2024, 11, 30)
     refresh(spark, raw, root, "2024-12-01 09:41:17", build_marts=False)
-    assert wh.read("staging", "stg_version_downloads").count() == after
+    assert Warehouse(spark, root).read("staging", "stg_version_downloads").count() == after
 
 
 def test_refresh_stops_on_stale_source(spark, built):
@@ -69,8 +70,9 @@ def test_refresh_stops_on_stale_source(spark, built):
 def test_refresh_refuses_schema_drift(spark, built, tmp_path, change):
     _, raw, _ = built
     root = str(tmp_path)
-    change(raw["version_downloads"].where("downloads >= 0")).limit(50).write.partitionBy("date").parquet(
-        f"{root}/staging/stg_version_downloads")
+    edition = Warehouse(spark, root).edit()
+    edition.write_parts("staging", "stg_version_downloads", change(raw["version_downloads"].where("downloads >= 0")).limit(50), "date")
+    edition.publish()
     with pytest.raises(SchemaDriftError):
         refresh(spark, raw, root, dt.datetime(2024, 12, 1, 9, 0))
 
@@ -79,7 +81,7 @@ def test_adhoc_query_is_read_only(spark, built):
     root, _, _ = built
     Warehouse(spark, root).register()
     n = adhoc_query(spark, "WITH x AS (SELECT count(*) AS n FROM staging_stg_crates) SELECT n FROM x -- all").first().n
-    assert n == spark.read.parquet(f"{root}/staging/stg_crates").count()
+    assert n == Warehouse(spark, root).read("staging", "stg_crates").count()
     with pytest.raises(ReadOnlyQueryError):
         adhoc_query(spark, "DROP TABLE staging_stg_crates")
     with pytest.raises(Exception):

@@ -69,18 +69,20 @@ def uniform(seed: int, *keys: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, total: float = 1.0, seed: int = 0,
-                id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
+                id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
+                copy_col: str | None = "copy") -> DataFrame:
     """Repeat or drop documents so that the sources reach their target weights,
     and shuffle the result.
 
     ``weights`` has columns ``source`` and ``weight``; by default sources weigh
-    the square root of their size.  Returns the columns of ``docs`` and ``copy``
-    (1 for a document's first copy, in place of a column of that name), in
-    random order over the whole result.
+    the square root of their size.  Returns the columns of ``docs`` and ``copy_col``
+    (1 for a document's first copy, in place of a column of that name; left out
+    if None), in random order over the whole result.
 
     Documents with a NULL source form a source of their own, with the weight
-    given for NULL.  Rows that repeat an id get the same count, as do all rows
-    without an id.  NULL and empty texts count as one character.  An empty
+    given for NULL.  A count is drawn for each id and text together, so documents
+    that share an id or have none are drawn one by one, and only rows that repeat
+    both get the same count.  NULL and empty texts count as one character.  An empty
     table gives an empty result.
     """
     sizes = persist(source_sizes(docs, source_col, text_col))
@@ -89,13 +91,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, total: float
     plans = rates.where("rate > 0").select(
         F.col("source").alias("__source"), draws.alias("__draws"),
         F.col("rate").alias("__rate")).withColumn("__sums", distribution(F.col("__rate") / F.col("__draws")))
-    count = F.aggregate(
-        F.sequence(F.lit(1), F.col("__draws")), F.lit(0),
-        lambda n, draw: n + F.size(F.filter(
-            "__sums", lambda reached: reached < uniform(seed, draw, F.col(id_col)))))
-    kept = [c for c in docs.columns if c != "copy"]
+    draw_of = F.transform(F.sequence(F.lit(1), F.col("__draws")), lambda draw: uniform(seed, draw, F.col("__row")))
+    count = F.aggregate(draw_of, F.lit(0), lambda n, at: n + F.size(F.filter("__sums", lambda reached: reached < at)))
+    kept = [c for c in docs.columns if c != copy_col]
     copies = (docs.join(broadcast_within(plans), F.col(source_col).eqNullSafe(F.col("__source")))
-                  .withColumn("__count", count).where("__count > 0")
-                  .select(*kept, F.explode(F.sequence(F.lit(1), F.col("__count"))).alias("copy")))
-    order = uniform(seed + 1, F.col(id_col), F.col("copy"))
-    return copies.withColumn("__order", order).repartition("__order").sortWithinPartitions("__order").drop("__order")
+                  .withColumn("__row", F.xxhash64(id_col, text_col)).withColumn("__count", count).where("__count > 0")
+                  .select(*kept, "__row", F.explode(F.sequence(F.lit(1), F.col("__count"))).alias("__copy")))
+    order = uniform(seed + 1, F.col("__row"), F.col("__copy"))
+    mixed = copies.withColumn("__order", order).repartition("__order").sortWithinPartitions("__order")
+    return mixed.select(*kept, *([] if copy_col is None else [F.col("__copy").alias(copy_col)]))

@@ -65,16 +65,34 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+#: Matches whose places are added up together.
+BLOCK_MATCHES = 256
+
+
 def _spans(text: Column, pattern: str | Column) -> Column:
     """Matches of a pattern in order: ``start`` and ``end`` (code points, end
     exclusive), the ``match``, and the text ``before`` it since the last one.
 
     A split leaves what lies between the matches, so lengths give the places.
+    They are added up in blocks: growing one array by each match would copy it
+    as often as a text has matches.
     """
     between, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pieces = F.arrays_zip(between.alias("before"), matches.alias("match"))
+    blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(pieces), F.lit(1)), F.lit(BLOCK_MATCHES)),
+                         lambda first: F.slice(pieces, first, BLOCK_MATCHES))
+    sized = F.transform(blocks, lambda block: F.struct(block.alias("block"), F.aggregate(
+        block, F.lit(0), lambda n, x: n + F.length(x["before"]) + F.coalesce(F.length(x["match"]), F.lit(0))).alias("size")))
+    started = F.aggregate(sized, F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<int>)").alias("starts")), lambda s, x: F.struct(
+        (s["at"] + x["size"]).alias("at"), F.concat(s["starts"], F.array(s["at"])).alias("starts")))["starts"]
+    return F.flatten(F.zip_with(sized, started, lambda x, start: _placed(x["block"], start)))
+
+
+def _placed(pieces: Column, start: Column) -> Column:
+    """Spans of one block of pieces that begins at ``start``."""
     placed = F.aggregate(
-        F.arrays_zip(between.alias("before"), matches.alias("match")),
-        F.struct(F.lit(0).alias("at"), F.expr(
+        pieces,
+        F.struct(start.alias("at"), F.expr(
             "CAST(array() AS array<struct<start:int,end:int,match:string,before:string>>)").alias("found")),
         lambda s, x: F.struct(
             (s["at"] + F.length(x["before"]) + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"),

@@ -40,7 +40,7 @@ def without_rows(docs: DataFrame, places: DataFrame) -> DataFrame:
     however many rows go.
     """
     words = places.groupBy("file", F.shiftright("row", 6).alias("word")).agg(
-        F.bit_or(F.shiftleft(F.lit(1).cast("bigint"), (F.col("row") % 64).cast("int"))).alias("bits"))
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("row") % 64).cast("int"))).alias("bits"))
     runs, seen = persist_observed(words.groupBy("file", F.shiftright("word", 6).alias("run")).agg(
         F.map_from_entries(F.collect_list(F.struct((F.col("word") % 64).alias("word"), "bits"))).alias("marks")), n=F.count(F.lit(1)))
     rounds = max(1, math.ceil(seen["n"] / MOST_RUNS))

@@ -171,6 +171,13 @@ def test_repetitions_follow_a_poisson_distribution(spark, mean):
     assert abs(np.var(counts) / mean - 1) < 0.06
 
 
+def test_documents_without_ids_are_drawn_one_by_one(spark):
+    rows = [(None, f"text {i}", "a") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(4):
+        assert 1800 < mixing.mix_sources(docs, total=0.5, seed=seed).count() < 2200
+
+
 # -- suffix tree -----------------------------------------------------------
 
 def test_suffix_tree_scores(docs_of):

@@ -79,6 +79,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+#: Paths handed out by ``scratch_path``.
+_scratch: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint root for one run's tables.
 
@@ -91,9 +95,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     fs.mkdirs(folder)
     fs.deleteOnExit(folder)
+    _scratch.add(f"{own}/{name}")
     return f"{own}/{name}"
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a table written to a ``scratch_path`` of this session before it ends."""
+    if path not in _scratch:
+        raise ValueError(f"{path} is no scratch path of this session")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _scratch.discard(path)
+
+
 def persist(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and return the written copy;
     later plans start from the checkpoint files."""
@@ -124,5 +138,5 @@ def collect_concurrently(frames: list, max_parallel: int = 8) -> list[list]:
 
 __all__ = [
     "BROADCAST_BYTES", "build_session", "apply_runtime_settings",
-    "checkpoint_root", "scratch_path", "persist", "persist_observed", "collect_concurrently",
+    "checkpoint_root", "scratch_path", "remove_scratch", "persist", "persist_observed", "collect_concurrently",
 ]

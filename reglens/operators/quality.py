@@ -344,12 +344,12 @@ def profile_columns(df: DataFrame, table: str) -> DataFrame:
     """
     fields = df.schema.fields
     digests = [F.when(F.col(f"`{f.name}`").isNotNull(), F.struct(*[
-        F.xxhash64(F.lit(seed), F.col(f"`{f.name}`")) for seed in (1, 2)])) for f in fields]
-    per_value = (df.select(F.posexplode(F.array(*digests)).alias("at", "digest"))
-                   .groupBy("at", "digest").agg(F.count(F.lit(1)).alias("n")))
+        F.xxhash64(F.lit(seed), F.col(f"`{f.name}`")).alias(f"d{seed}") for seed in (1, 2)])) for f in fields]
+    per_value = (df.select(F.posexplode(F.array(*digests)).alias("at", "digest")).select("at", "digest.*")
+                   .groupBy("at", "d1", "d2").agg(F.count(F.lit(1)).alias("n")))
     found = per_value.groupBy("at").agg(
-        F.sum("n").alias("rows"), F.sum(F.when(F.col("digest").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-        F.count("digest").alias("n_distinct"))
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("d1").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.count("d1").alias("n_distinct"))
     columns = df.sparkSession.createDataFrame(
         [(i, table, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
         "at int, `table` string, `column` string, type string")

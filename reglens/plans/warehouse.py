@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -104,14 +105,19 @@ def quality_report_schema() -> str:
 
 
 def _check_and_publish(edition: Edition, staged: dict[str, DataFrame], fact_days: DataFrame | None,
-                       build_marts: bool) -> DataFrame:
+                       quarantine: DataFrame | None, build_marts: bool) -> DataFrame:
     """Write the staged tables, run every check on what was written, and publish
     only if all pass; returns the report of the data tests."""
     for table, df in staged.items():
         require_contract(df, table)
-    edition.write("staging", {t: df for t, df in staged.items() if t != FACT_TABLE})
-    if fact_days is not None:
-        write_fact_days(edition, fact_days)
+    with ThreadPoolExecutor(max_workers=3) as pool:  # independent jobs, most of them small
+        jobs = [pool.submit(edition.write, "staging", {t: df for t, df in staged.items() if t != FACT_TABLE})]
+        if fact_days is not None:
+            jobs.append(pool.submit(write_fact_days, edition, fact_days))
+        if quarantine is not None:
+            jobs.append(pool.submit(edition.write, "quarantine", {"version_downloads": quarantine}))
+        for job in jobs:
+            job.result()
     summary = edition.read("marts", ROLLUP) if FACT_TABLE in staged else None
     hard, report = checks_before_publish({t: edition.read("staging", t) for t in staged}, summary)
     broken = [r for r in hard if not r["ok"]]
@@ -142,9 +148,8 @@ def bootstrap(spark: SparkSession, raw: dict[str, DataFrame], root: str,
     edition.write("raw", raw)
     written = {name: edition.read("raw", name) for name in raw}
     staged = stage_all(written)
-    if "version_downloads" in raw:
-        edition.write("quarantine", {"version_downloads": quarantine_invalid_downloads(written["version_downloads"])})
-    return _check_and_publish(edition, staged, staged.get(FACT_TABLE), build_marts)
+    rejected = quarantine_invalid_downloads(written["version_downloads"]) if "version_downloads" in raw else None
+    return _check_and_publish(edition, staged, staged.get(FACT_TABLE), rejected, build_marts)
 
 
 def refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str,
@@ -173,8 +178,8 @@ def refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str,
     last = edition.read("marts", ROLLUP).agg(F.max("last_date")).first()[0]  # the fact's, from far fewer rows
     latest = current.where(F.col("date") == F.lit(last))
     batch = fact_ops.incremental_slice(raw_dl, latest, as_of, lookback_days=lookback_days)
-    edition.write("quarantine", {"version_downloads": extended_quarantine(edition, raw_dl)})
-    return _check_and_publish(edition, staged, fact_ops.upsert_touched_days(current, batch), build_marts)
+    return _check_and_publish(edition, staged, fact_ops.upsert_touched_days(current, batch),
+                              extended_quarantine(edition, raw_dl), build_marts)
 
 
 def load_backfill(fact: DataFrame, archive: DataFrame, days: int | None = None,
@@ -208,6 +213,28 @@ def backfill(spark: SparkSession, fact_path: str, archive: DataFrame,
     return loaded
 
 
+def repair_gaps(spark: SparkSession, fact_path: str, archive: DataFrame) -> DataFrame:
+    """Fill the days missing inside the day-partitioned fact at ``fact_path``.
+
+    A hole is a day between the fact's first and last on which it has no row
+    (days that never had an archive file are none).  Each hole with a file gets
+    that file's rows, unfiltered; days that have rows stay as they are.  Returns
+    one row per hole: ``date``, ``loaded`` (whether it had a file) and ``rows``.
+    A second run returns only the holes that are left.
+    """
+    days = read_days(spark, fact_path).select("date").where("date IS NOT NULL").distinct()
+    present = {r["date"] for r in days.collect()}  # the calendar bounds them
+    span = range((max(present) - min(present)).days) if present else []
+    holes = [day for n in span if (day := min(present) + dt.timedelta(days=n)) not in present | set(fact_ops.MISSING_ARCHIVE_DAYS)]
+    report = spark.createDataFrame([(day,) for day in holes], "date date")
+    batch = persist(read_archives(archive, dates=holes))
+    if not batch.isEmpty():
+        write_days(batch, fact_path)
+    counts = batch.groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
+    return report.join(counts, "date", "left").select(
+        "date", F.col("rows").isNotNull().alias("loaded"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+
+
 def read_dump(spark: SparkSession, dump_root: str) -> dict[str, DataFrame]:
     """The raw tables of the one dump folder under ``dump_root``."""
     raw_root = scratch_path(spark, "dump")

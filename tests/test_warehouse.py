@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reglens.operators.fact import SchemaDriftError
 from reglens.operators.staging import stage_all
 from reglens.plans.warehouse import (BackfillGap, StaleSourceError, Warehouse, adhoc_query, backfill,
-                                     backfill_from_files, bootstrap_from_dump,
+                                     backfill_from_files, bootstrap_from_dump, repair_gaps,
                                      bootstrap, refresh, table_inventory, ReadOnlyQueryError)
 from reglens.sources.sinks import read_days, write_days
 from reglens.tables import read_tables
@@ -139,3 +139,15 @@ def test_backfill_stops_at_first_missing_day(spark):
     assert [tuple(r) for r in gap.value.loaded.collect()] == [(D(2024, 1, 31), 2)]
     got = sorted(tuple(r) for r in read_days(spark, path).collect())
     assert got == [(1, -2, D(2024, 1, 31)), (1, -2, D(2024, 1, 31)), (1, 5, D(2024, 2, 1))]
+
+
+def test_gaps_are_filled_once(spark, tmp_path):
+    """A day with rows stays, one without a file is reported, and archives may name folders."""
+    schema = "version_id bigint, downloads bigint, date date"
+    write_days(spark.createDataFrame([(1, 5, D(2024, 2, 1)), (1, 5, D(2024, 2, 3)), (1, 5, D(2024, 2, 6))], schema), f"{tmp_path}/f")
+    archive = spark.createDataFrame([("old/2024-02-02.csv", 1, -2), ("old/2024-02-02.csv", 1, -2), ("2024-02-03.csv", 3, 3), ("2024-02-05.csv", 4, 4),
+                                     ("2024-01-31.csv", 3, 3)], "file_name string, version_id bigint, downloads bigint")
+    got = sorted(map(tuple, repair_gaps(spark, f"{tmp_path}/f", archive).collect()))
+    assert got == [(D(2024, 2, 2), True, 2), (D(2024, 2, 4), False, 0), (D(2024, 2, 5), True, 1)]
+    assert read_days(spark, f"{tmp_path}/f").count() == 6
+    assert list(map(tuple, repair_gaps(spark, f"{tmp_path}/f", archive).collect())) == [(D(2024, 2, 4), False, 0)]

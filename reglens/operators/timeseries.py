@@ -51,9 +51,8 @@ def download_anomalies(fact: DataFrame, versions: DataFrame, threshold: float =
     """Package-days whose total deviates from the package's median day by more
     than ``threshold`` median absolute deviations (MAD > 0).
 
-    Medians are exact (the mean of the two middle values for an even count)
-    and computed from distributed ranks, so no package's days are gathered
-    in one task.
+    Medians are exact (the mean of the two middle values for an even count).  A
+    package has one value per day, so the calendar bounds what each median sees.
     """
     daily = package_daily_totals(fact, versions)
     med = daily.groupBy("crate_id").agg(F.median("downloads").alias("median"))

@@ -142,14 +142,21 @@ def _admits(comparator: Column, release: Column) -> Column:
              .when(operator.isin("", "^"), (own >= low) & same(fixed)))
 
 
-def outdated_dependencies(dependencies: DataFrame, default_versions: DataFrame, versions: DataFrame) -> DataFrame:
-    """Requirements of default releases that exclude the required package's
-    latest stable release: ``crate_id``, ``dependency_id``, ``required_id``,
-    ``req`` and ``latest_num``.
+def admits_release(req: str, release: str) -> Column:
+    """Whether the requirement text in column ``req`` admits the stable release
+    in column ``release``, an array of its three numbers.
 
     All comparators of a requirement must hold.  One with an unknown operator
     is not known to exclude anything.
     """
+    comparators = F.filter(F.split(F.regexp_replace(req, r"\s", ""), ","), lambda c: c != "")
+    return F.forall(comparators, lambda c: F.coalesce(_admits(c, F.col(release)), F.lit(True)))
+
+
+def outdated_dependencies(dependencies: DataFrame, default_versions: DataFrame, versions: DataFrame) -> DataFrame:
+    """Requirements of default releases that exclude the required package's
+    latest stable release: ``crate_id``, ``dependency_id``, ``required_id``,
+    ``req`` and ``latest_num``."""
     number = semver_parts("num_no_build")
     latest = latest_versions(versions.where(number["pre"].isNull() & number["major"].isNotNull()))
     parts = semver_parts("num")
@@ -158,8 +165,6 @@ def outdated_dependencies(dependencies: DataFrame, default_versions: DataFrame,
         F.array(parts["major"], parts["minor"], parts["patch"]).alias("release")))
     required = dependencies.select("version_id", F.col("id").alias("dependency_id"),
                                    F.col("crate_id").alias("required_id"), "req")
-    comparators = F.filter(F.split(F.regexp_replace("req", r"\s", ""), ","), lambda c: c != "")
-    excluded = F.exists(comparators, lambda c: ~F.coalesce(_admits(c, F.col("release")), F.lit(True)))
     return (required.join(default_versions.select("crate_id", "version_id"), "version_id")
-                    .join(stable, "required_id").where(excluded)
+                    .join(stable, "required_id").where(~admits_release("req", "release"))
                     .select("crate_id", "dependency_id", "required_id", "req", "latest_num"))

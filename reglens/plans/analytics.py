@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reglens.operators import approx, ecosystem as eco, graph, names, releases, staging, timeseries
+from reglens.operators import approx, ecosystem as eco, graph, names, releases, staging, supply_chain, timeseries
 from reglens.tables import read_table
 
 
@@ -202,3 +202,20 @@ def outdated_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookalike_crates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return names.lookalike_crates(_staged(spark, tables_dir, "crates"), _staged(spark, tables_dir, "crate_downloads"))
+
+
+def install_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return supply_chain.install_footprint(_staged(spark, tables_dir, "dependencies"),
+                                          _staged(spark, tables_dir, "default_versions"),
+                                          _staged(spark, tables_dir, "versions"))
+
+
+def takeover_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return supply_chain.takeover_reach(_staged(spark, tables_dir, "crate_owners"),
+                                       _staged(spark, tables_dir, "dependencies"),
+                                       _staged(spark, tables_dir, "default_versions"))
+
+
+def used_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return supply_chain.used_together(_staged(spark, tables_dir, "dependencies"),
+                                      _staged(spark, tables_dir, "default_versions"))

@@ -11,12 +11,17 @@ PART_CHARS = 1 << 22
 def parts(texts: Sequence[str | None], most: int = PART_CHARS) -> Iterator[slice]:
     """Slices that cover ``texts`` in order, each with about ``most`` characters
     at most; a longer text is a part by itself."""
+    return parts_by_size([len(text or "") for text in texts], most)
+
+
+def parts_by_size(sizes: Sequence[int], most: int) -> Iterator[slice]:
+    """Slices that cover items of the given ``sizes`` in order, each adding up to
+    about ``most`` at most; a larger item is a part by itself."""
     first, size = 0, 0
-    for i, text in enumerate(texts):
-        n = len(text or "") + 1
-        if i > first and size + n > most:
+    for i, n in enumerate(sizes):
+        if i > first and size + n + 1 > most:
             yield slice(first, i)
             first, size = i, 0
-        size += n
-    if len(texts) > first:
-        yield slice(first, len(texts))
+        size += n + 1
+    if len(sizes) > first:
+        yield slice(first, len(sizes))

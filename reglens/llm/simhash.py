@@ -7,20 +7,24 @@ a component.
 
 Links come from an inverted index over byte positions.  ``d`` differing bits
 touch at most ``d`` of the eight bytes, so a linked pair shares at least
-``8 - d`` positional bytes.  A posting list is keyed by the values of the bytes
-at ``8 - d`` positions: two fingerprints meet in a list exactly when their
-tally of shared positional bytes reaches that minimum, and no pair below it is
-ever formed.  The list's members are then verified by their bit distance.
+``8 - d`` positional bytes, and one half of the positions holds at least half of
+those.  Fingerprints are posted under the values of that many bytes of either
+half.  Within a posting list the bytes that each pair shares are tallied; pairs
+that reach the guaranteed minimum are verified by their bit distance.
+
+A list of more than ``LIST_MEMBERS`` fingerprints is not tallied but split: its
+members are posted again under all ``8 - d`` bytes that a linked pair of the
+list can share.  So no link is lost and the work per fingerprint stays bounded
+however many there are.
 
 Equal fingerprints are one entry of the index however many documents carry
-them, a list can hold no more than ``256 ** d`` of them, and a list yields the
-links of a spanning forest, not all its pairs, so large groups of copies cost
-no more than their documents.
+them, and a list yields the links of a spanning forest, not all its pairs, so
+large groups of copies cost no more than their documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -34,6 +38,8 @@ from reglens.session import persist
 HASH_SEED = 42
 #: Hashes whose bits are counted at once, which bounds the memory of a long text.
 HASH_BLOCK = 1 << 16
+#: Fingerprints of a posting list whose shared bytes are tallied pair by pair.
+LIST_MEMBERS = 1024
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -72,6 +78,15 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3, text_col: str = "
     return docs.withColumn(out, fingerprints(F.col(text_col)))
 
 
+def close_to(seed: np.int64, others: np.ndarray, max_distance: int) -> np.ndarray:
+    """Which of ``others`` differ from ``seed`` in at most ``max_distance`` bits."""
+    differing = others ^ seed
+    tally = (differing.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
+    close = tally >= 8 - max_distance
+    close[close] = np.bitwise_count(differing[close].view(np.uint64)) <= max_distance  # of signed ones it counts |x|
+    return close
+
+
 def links_of(members: np.ndarray, max_distance: int) -> Iterator[tuple[int, int]]:
     """Links that connect the fingerprints of one posting list as all its
     close pairs would: each found fingerprint with the one it was found from."""
@@ -80,25 +95,38 @@ def links_of(members: np.ndarray, max_distance: int) -> Iterator[tuple[int, int]
         frontier, rest = [rest[0]], rest[1:]
         while frontier and len(rest):
             seed = frontier.pop()
-            near = np.bitwise_count((rest ^ seed).view(np.uint64)) <= max_distance  # of signed ones it counts |x|
-            for other in rest[near]:
+            close = close_to(seed, rest, max_distance)
+            for other in rest[close]:
                 yield int(seed), int(other)
-            frontier.extend(rest[near])
-            rest = rest[~near]
+            frontier.extend(rest[close])
+            rest = rest[~close]
+
+
+def _byte_masks(positions: Sequence[int], n: int) -> list[int]:
+    """Signed masks of every choice of ``n`` of the byte ``positions``."""
+    masks = (sum(0xFF << 8 * p for p in kept) for kept in combinations(positions, n))
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
+def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, list_members: int = LIST_MEMBERS) -> DataFrame:
     """``(a, b)`` links among distinct ``fingerprint`` values, enough to connect
     every two that differ in at most ``max_distance`` bits."""
     if not 0 <= max_distance <= 7:
         raise ValueError("max_distance must lie between 0 and 7")
-    masks = [sum(0xFF << 8 * p for p in kept) for kept in combinations(range(8), 8 - max_distance)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    postings = (fingerprints
-                .select("fingerprint", F.posexplode(F.array(
-                    *[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed])).alias("positions", "shared"))
-                .groupBy("positions", "shared").agg(F.collect_list("fingerprint").alias("members"))
-                .where(F.size("members") > 1).select("members"))
+    shared = 8 - max_distance
+    in_half = (shared + 1) // 2
+    halves = F.lit(_byte_masks(range(4), in_half) + _byte_masks(range(4, 8), in_half))
+    value = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("value")
+    postings = persist(fingerprints.select("fingerprint", F.explode(halves).alias("mask")).select("fingerprint", "mask", value))
+    long_lists = persist(postings.groupBy("mask", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > list_members))
+    split = (postings.join(long_lists, ["mask", "value"], "left_semi")
+                     .select("fingerprint", F.col("mask").alias("half"),
+                             F.explode(F.lit(_byte_masks(range(8), shared))).alias("mask"))
+                     .where(F.col("mask").bitwiseAND(F.col("half")) == F.col("half"))
+                     .select("fingerprint", "mask", value).distinct())
+    lists = (postings.join(long_lists, ["mask", "value"], "left_anti").select("fingerprint", "mask", "value").unionByName(split)
+                     .groupBy("mask", "value").agg(F.collect_list("fingerprint").alias("members"))
+                     .where(F.size("members") > 1).select("members"))
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -106,7 +134,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFra
                      for link in links_of(np.asarray(members, np.int64), max_distance)]
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return postings.mapInPandas(verify, "a long, b long")
+    return lists.mapInPandas(verify, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3,

@@ -4,7 +4,7 @@ Texts are encoded in batches inside an Arrow function that returns only the
 counts.  Batches are balanced by bytes, and texts are split where no token can
 cross: before a single space between two non-blank characters, where a
 byte-level vocabulary always begins a new word.  The pieces' counts add up to
-the text's, and a piece that recurs is encoded once.
+the text's.  A batch's pieces are encoded together, each distinct one once.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from reglens.llm.batches import parts
+from reglens.llm.batches import parts_by_size
 
 #: Pieces remembered between batches; beyond it the memory starts anew.
 KNOWN_PIECES = 1_200_000
@@ -26,39 +27,8 @@ KNOWN_PIECES = 1_200_000
 BLANK = r"\s\x1c-\x1f\x85\u180e\u200b"
 SAFE_BOUNDARY = re.compile(rf"(?<=[^{BLANK}])(?= [^{BLANK}])")
 BLANK_BESIDE_SPACE = re.compile(rf" (?:[{BLANK}]|(?<=[{BLANK}] ))")
-#: A word of Latin letters, which every Unicode version has as letters, and ASCII marks after it.
-WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]*)")
-
-
-def byte_characters() -> dict[int, str]:
-    """The character by which byte-level vocabularies write each byte: itself
-    where it is printable, else the next free one from U+0100 on."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = [b for b in range(256) if b not in printable]
-    return {b: chr(b) for b in printable} | {b: chr(0x100 + n) for n, b in enumerate(others)}
-
-
-class SpacedPieces(dict):
-    """Tokens of a piece of text that follows a space, by piece."""
-
-    def __init__(self, tokenizer: object):
-        super().__init__()
-        self.tokenizer, self.model, self.written = tokenizer, tokenizer.model, byte_characters()
-        self.marks = lru_cache(maxsize=10_000)(self._bare)
-
-    def _bare(self, text: str) -> int:
-        return len(self.tokenizer.encode(text, add_special_tokens=False))
-
-    def __missing__(self, piece: str) -> int:
-        plain = WORD_AND_MARKS.fullmatch(piece)
-        if plain is None:
-            n = self._bare(f" {piece}")
-        elif plain[2]:  # letters and marks are words of their own to the vocabulary
-            n = self[plain[1]] + self.marks(plain[2])
-        else:
-            n = len(self.model.tokenize(f" {piece}".encode().decode("latin-1").translate(self.written)))
-        self[piece] = n
-        return n
+#: Bytes of texts that are encoded together.
+BATCH_BYTES = 1 << 22
 
 
 def _load(path: str) -> Callable[[list[str]], list[int]]:
@@ -74,26 +44,35 @@ def _load(path: str) -> Callable[[list[str]], list[int]]:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+
+    def encode(texts: list[str]) -> list[int]:
+        return [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     if not _begins_words_at_spaces(tokenizer):
-        return lambda texts: [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    known = SpacedPieces(tokenizer)
+        return encode
+    known: dict[str, int] = {}  # tokens of a piece after a space
 
     def count(texts: list[str]) -> list[int]:
         if len(known) > KNOWN_PIECES:
             known.clear()
-        counts = []
-        for text in texts:
-            if text[:1] == " " or text[-1:] == " " or BLANK_BESIDE_SPACE.search(text):
-                first, *rest = SAFE_BOUNDARY.split(text)
-                rest = [piece[1:] for piece in rest]
-            else:
-                first, *rest = text.split(" ")
-            counts.append(len(tokenizer.encode(first, add_special_tokens=False)) + sum(map(known.__getitem__, rest)))
-        return counts
+        split = [split_at_spaces(text) for text in texts]
+        firsts = encode([first for first, _ in split])
+        new = list(set(chain.from_iterable(rest for _, rest in split)).difference(known))
+        known.update(zip(new, encode([f" {piece}" for piece in new])))
+        return [n + sum(map(known.__getitem__, rest)) for n, (_, rest) in zip(firsts, split)]
 
     return count
 
 
+def split_at_spaces(text: str) -> tuple[str, list[str]]:
+    """A text's first piece and the others, without the space before each."""
+    if text[:1] == " " or text[-1:] == " " or BLANK_BESIDE_SPACE.search(text):
+        first, *rest = SAFE_BOUNDARY.split(text)
+        return first, [piece[1:] for piece in rest]
+    first, *rest = text.split(" ")
+    return first, rest
+
+
 def _begins_words_at_spaces(tokenizer: object) -> bool:
     """Whether a single space always begins a new word: so it does in
     byte-level vocabularies that add no space and change no text."""
@@ -118,16 +97,18 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 1024, id_col: str
     ``tokenizer`` is the path of the vocabulary file, the same on every
     executor.  Returns ``id_col``, ``n_bytes`` (UTF-8), ``n_tokens`` (without
     added special tokens) and ``over_limit``, whether they exceed ``limit``.
-    NULL and empty texts have 0 tokens.  Other columns are ignored.
+    NULL and empty texts have 0 tokens; repeated rows are counted each.  Other
+    columns are ignored.
     """
 
     @F.pandas_udf("long")
-    def count(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def count(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         count_batch = counter(tokenizer)
-        for texts in series:
-            yield pd.Series([n for part in parts(texts) for n in count_batch(texts[part].tolist())], dtype="int64")
+        for texts, sizes in batches:
+            yield pd.Series([n for part in parts_by_size(sizes, BATCH_BYTES)
+                             for n in count_batch(texts[part].tolist())], dtype="int64")
 
     text = F.coalesce(F.col(text_col), F.lit(""))
-    counted = docs.select(F.col(id_col), F.octet_length(text).cast("bigint").alias("n_bytes"),
-                          count(text).alias("n_tokens"))
+    n_bytes = F.octet_length(text).cast("bigint")
+    counted = docs.select(F.col(id_col), n_bytes.alias("n_bytes"), count(text, n_bytes).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -122,8 +122,9 @@ def test_near_duplicates_match_brute_force(docs_of):
     assert simhash.near_duplicates(docs_of([])).count() == 0
 
 
-@pytest.mark.parametrize("distance", [1, 3, 5])
-def test_fingerprint_links_connect_all_close_pairs(spark, distance):
+@pytest.mark.parametrize("distance, list_members", [(0, 9), (1, 1000), (3, 1000), (3, 4), (4, 4), (5, 1000)])
+def test_fingerprint_links_connect_all_close_pairs(spark, distance, list_members):
+    """Also where posting lists are so long that they are split."""
     rng = np.random.default_rng(distance)
     base = rng.integers(-2**63, 2**63 - 1, 6)
     values = {int(b) ^ int(f) for b in base for f in (1 << rng.integers(0, 63, (40, 2))).sum(axis=1)}
@@ -136,7 +137,7 @@ def test_fingerprint_links_connect_all_close_pairs(spark, distance):
             v = parent[v]
         return v
 
-    for r in simhash.fingerprint_links(df, distance).collect():
+    for r in simhash.fingerprint_links(df, distance, list_members).collect():
         assert ((r.a ^ r.b) & (1 << 64) - 1).bit_count() <= distance
         parent[root(r.a)] = root(r.b)
     for a, b in combinations(values, 2):
@@ -343,7 +344,7 @@ def test_quality_limits_take_effect_below_the_fixed_rule(docs_of):
 def test_token_counts_equal_the_library(docs_of, file):
     path = os.path.join(os.environ["TOKENIZER_DIR"], file)
     texts = [*ODD_TEXTS[:6], "x" * 3000, " a  b ", "don't, stop!! \n now", "x <|endoftext|> y<|endoftext|>.", "日本 語。\xa0 1",
-             "naïve Straße, ñ!", "a\x85 b", *[prose(s, 50) for s in range(20)]]
+             "naïve Straße, ñ!", "a\x85 b", " ".join(map(str, range(3000))), *[prose(s, 50) for s in range(20)]]
     if file.endswith(".json"):
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_file(path)

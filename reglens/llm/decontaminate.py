@@ -14,9 +14,10 @@ window's shingles stand at consecutive positions.
    inside the document and end before the document does (positional and length
    bounds); then all its other shingles are verified.
 
-The benchmark is the query side.  It is read in blocks of at most
-``BLOCK_WORDS`` words, which bounds what executors hold; documents are never
-shuffled, so a passage that a third of them share costs no more than any text.
+The benchmark is the query side.  It is taken in blocks of about ``BLOCK_WORDS``
+words, one after the other, which bounds what the driver and executors hold.
+Texts are never shuffled, so a passage that a third of them share costs no more
+than any other.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import chain, repeat
 
 import numpy as np
@@ -111,28 +113,27 @@ def _mixed(rows: np.ndarray) -> np.ndarray:
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str, window_words: int) -> Iterator[BenchmarkBlock]:
-    """The benchmark in blocks of about ``BLOCK_WORDS`` words."""
+    """The benchmark in blocks of about ``BLOCK_WORDS`` words, at least one."""
     size = benchmark.agg(F.sum(F.size(F.split(F.coalesce(F.col(text_col), F.lit("")), " ")))).first()[0] or 0
-    n = math.ceil(size / BLOCK_WORDS)
+    n = max(1, math.ceil(size / BLOCK_WORDS))
     for block in range(n):
         rows = benchmark.where(F.pmod(F.xxhash64(item_col, text_col), F.lit(n)) == block)
         yield BenchmarkBlock(rows.select(item_col, text_col).collect(), window_words)
 
 
-def _add_hits(block: BenchmarkBlock, n: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _scan(block: BenchmarkBlock) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Replaces texts by their number of words and where shingles of the block begin."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in (batch[part].copy() for batch in batches for part in parts(batch["__text"])):
+        for batch in (batch[part] for batch in batches for part in parts(batch["__text"])):
             words = [words_of(t) for t in batch["__text"]]
             hits = block.hits(words)
-            batch["n_words"] = [len(w) for w in words]
-            batch[f"at_{n}"], batch[f"shingle_{n}"] = [a for a, _ in hits], [s for _, s in hits]
-            yield batch
+            yield batch.drop(columns="__text").assign(
+                n_words=[len(w) for w in words], at=[a for a, _ in hits], shingle=[s for _, s in hits])
     return scan
 
 
-def _verify(block: BenchmarkBlock, counts: dict[int, int],
-            n: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Adds the word spans and items of the block's windows in each document."""
+def _verify(block: BenchmarkBlock, counts: dict[int, int]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Replaces hits by the word spans and items of the block's windows in each document."""
     prefix = defaultdict(list)
     for w, shingles in enumerate(block.windows):
         place = min(range(len(shingles)), key=lambda i: (counts.get(int(shingles[i]), 0), i))
@@ -154,17 +155,21 @@ def _verify(block: BenchmarkBlock, counts: dict[int, int],
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            spans, items = [], []
-            for at, shingle, n_words, old_spans, old_items in zip(
-                    batch[f"at_{n}"], batch[f"shingle_{n}"], batch["n_words"], batch["spans"], batch["items"]):
-                found = set(occurrences(at, shingle, n_words)) if len(at) else set()
-                spans.append(_merge([(s, s + block.words[w]) for w, s in found] + [tuple(x) for x in old_spans]))
-                items.append(sorted({i for w, _ in found for i in block.owners[w]} | set(old_items)))
-            batch["spans"], batch["items"] = spans, items
-            yield batch
+            found = [set(occurrences(*row)) if len(row[0]) else set()
+                     for row in zip(batch["at"], batch["shingle"], batch["n_words"])]
+            yield batch.drop(columns=["at", "shingle"]).assign(
+                spans=[_merge([(s, s + block.words[w]) for w, s in windows]) for windows in found],
+                items=[sorted({i for w, _ in windows for i in block.owners[w]}) for windows in found])
     return verify
 
 
+def _unite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Merges the spans and items that several blocks found in each document."""
+    for batch in batches:
+        yield batch.assign(spans=[_merge([tuple(x) for x in spans]) for spans in batch["spans"]],
+                           items=[sorted(set(items)) for items in batch["items"]])
+
+
 def _merge(spans: list[tuple[int, int]]) -> list[list[int]]:
     merged: list[list[int]] = []
     for start, end in sorted(spans):
@@ -187,24 +192,32 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
     lower case.  NULL and empty texts have no words and match nothing, on
     either side; repeated items count once; other columns are ignored.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
-    hits = docs.select(F.col(id_col).alias("__id"), F.col(text_col).cast("string").alias("__text"),
-                       F.lit(0).cast("bigint").alias("n_words"))
-    schema = f"__id {kind}, __text string, n_words bigint"
-    blocks = list(_blocks(benchmark, item_col, text_col if text_col in benchmark.columns else "text", window_words))
-    if not blocks:
-        blocks = [BenchmarkBlock([], window_words)]
-    for n, block in enumerate(blocks):
-        schema += f", at_{n} array<bigint>, shingle_{n} array<bigint>"
-        hits = hits.mapInPandas(_add_hits(block, n), schema)
-    hits = persist(hits.drop("__text"))
-    found = hits.withColumns({"spans": F.expr("CAST(array() AS array<array<bigint>>)"),
-                              "items": F.expr("CAST(array() AS array<string>)")})
-    for n, block in enumerate(blocks):
+    text = F.col(text_col).cast("string")
+    # Rows may share an id, so a document is known by its id and two hashes of its text.
+    rows = docs.select(F.col(id_col).alias("__id"), F.xxhash64(text).alias("__h0"),
+                       F.xxhash64(F.lit(1), text).alias("__h1"), text.alias("__text"))
+    known_by = f"__id {docs.schema[id_col].dataType.simpleString()}, __h0 bigint, __h1 bigint, n_words bigint"
+    overlap, more = None, []
+    for block in _blocks(benchmark, item_col, text_col if text_col in benchmark.columns else "text", window_words):
+        hits = rows.mapInPandas(_scan(block), f"{known_by}, at array<bigint>, shingle array<bigint>")
+        hits = persist(hits if overlap is None else hits.where(F.size("at") > 0))
         # At most one count per shingle of the block.
-        counts = dict(hits.select(F.explode(f"shingle_{n}").alias("s")).groupBy("s").count().collect())
-        found = found.mapInPandas(_verify(block, counts, n), found.schema)
-    return found.select(F.col("__id").alias(id_col), "n_words", "spans", "items")
+        counts = dict(hits.select(F.explode("shingle").alias("s")).groupBy("s").count().collect())
+        found = hits.mapInPandas(_verify(block, counts), f"{known_by}, spans array<array<bigint>>, items array<string>")
+        if overlap is None:
+            overlap = found
+        else:
+            more.append(persist(found.where(F.size("spans") > 0)))
+    if more:
+        # Equal rows have equal findings, so a document collects at most one of each block.
+        others = reduce(DataFrame.unionByName, more).groupBy(
+            F.col("__id").alias("id"), F.col("__h0").alias("h0"), F.col("__h1").alias("h1")).agg(
+            F.flatten(F.collect_set("spans")).alias("more_spans"), F.flatten(F.collect_set("items")).alias("more_items"))
+        same = F.col("__id").eqNullSafe(F.col("id")) & (F.col("__h0") == F.col("h0")) & (F.col("__h1") == F.col("h1"))
+        united = overlap.join(others, same, "left").select("__id", "n_words", *[
+            F.when(F.col(f"more_{c}").isNull(), F.col(c)).otherwise(F.concat(c, f"more_{c}")).alias(c) for c in ("spans", "items")])
+        overlap = united.mapInPandas(_unite, united.schema)
+    return overlap.select(F.col("__id").alias(id_col), "n_words", "spans", "items")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, id_col: str = "doc_id",
@@ -217,5 +230,3 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
     return overlap.select(
         id_col, "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
-
-

@@ -78,7 +78,7 @@ def test_decontamination_matches_brute_force(spark, docs_of, monkeypatch, block_
              (7, prose(1, 25)), (8, "é")]
     a, b = items[0][1], items[1][1]
     texts = [*ODD_TEXTS, f"x {a.upper()} y", " ".join(a.split()[3:14]), " ".join(a.split()[:9]), f"{b}-{b}",
-             "short, one! short", "ja " * 9, *[prose(s, 60, 5) for s in range(20)]]
+             "short, one! short", "ja " * 9, f"{b} short one {a}", *[prose(s, 60, 5) for s in range(20)]]
     got = by_id(decontaminate.contamination(docs_of(texts), spark.createDataFrame(items, "item_id long, text string")))
     for i, text in enumerate(texts):
         n, hit, found = windows_found(text, items)

@@ -15,6 +15,10 @@ like the entity.  Everyday words occur in too many other places to disclose
 anything.  Most entities occur once or twice, so ``P(e|t)`` is smoothed with how
 often the term stands beside any entity of the same kind.
 
+A rare word may stand beside an entity by chance.  An owner's name comes back in
+the same document, while a chance neighbour is mostly found in others.  So most of
+a term's occurrences must lie in documents where it stands beside an entity.
+
 Everything is a DataFrame expression.  Texts are scanned where they lie; only
 hashes, counts and spans are shuffled.
 """
@@ -175,6 +179,21 @@ def disclosing_terms(beside: DataFrame, text: DataFrame, threshold: float) -> Da
     return known.where(bits + F.log2(given) > threshold * bits).select("term").distinct()
 
 
+def terms_at_home(named: DataFrame, beside: DataFrame) -> DataFrame:
+    """Each ``term`` with most of its occurrences in documents where it stands
+    beside an entity.
+
+    ``named`` has the occurrences ``n`` of each ``term`` in each document
+    (``__of``), and ``beside`` the documents (``__row``) where it has an entity
+    beside it.
+    """
+    met = beside.select(F.col("__row").alias("__of"), "term", F.lit(0).cast("bigint").alias("n"), F.lit(1).alias("met"))
+    return (named.select("__of", "term", "n", F.lit(0).alias("met")).union(met)
+                 .groupBy("__of", "term").agg(F.sum("n").alias("n"), F.max("met").alias("met"))
+                 .groupBy("term").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("met")).alias("n_met"))
+                 .where(F.col("n_met") * 2 > F.col("n")).select("term"))
+
+
 def _found_with_terms(docs: DataFrame, id_col: str, text_col: str, threshold: float) -> DataFrame:
     """Each row of ``docs`` as ``__doc``, with its spans by kind."""
     whole = docs.select(F.struct("*").alias("__doc"))
@@ -182,9 +201,11 @@ def _found_with_terms(docs: DataFrame, id_col: str, text_col: str, threshold: fl
     row = F.struct(F.col("__doc")[id_col].alias("id"), F.xxhash64(text).alias("hash"))
     beside = persist(_terms_beside(find_personal_data(whole.withColumn("__row", row), text)))
     disclosing = broadcast_within(disclosing_terms(beside, docs.select(text_col), threshold), BROADCAST_TERMS)
-    words = whole.select(row.alias("__of"), F.explode(F.array_distinct(_words(text))).alias("w"))
-    named = (words.where(F.length("w") >= 3).join(disclosing, F.xxhash64(F.lower("w")) == F.col("term"))
-                  .groupBy("__of").agg(F.collect_set("w").alias("__terms")))
+    words = whole.select(row.alias("__of"), F.explode(_words(text)).alias("w"))
+    named = persist(words.where(F.length("w") >= 3).join(disclosing, F.xxhash64(F.lower("w")) == F.col("term"))
+                         .groupBy("__of", "term").agg(F.count(F.lit(1)).alias("n"), F.collect_set("w").alias("forms")))
+    named = (named.join(broadcast_within(terms_at_home(named, beside), BROADCAST_TERMS), "term")
+                  .groupBy("__of").agg(F.flatten(F.collect_list("forms")).alias("__terms")))
     found = find_personal_data(whole.join(broadcast_within(named), row.eqNullSafe(F.col("__of")), "left"), text)
     pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("__terms", "|"), F.lit(r")(?!\p{L})"))
     # Addresses are replaced as a whole, with any term inside.

@@ -33,6 +33,16 @@ def test_disclosing_terms_disappear_from_whole_texts(docs_of):
     assert clean[1] == "the tale of [TERM], and the Vexlebrands" and clean[2] == texts[2]
 
 
+def test_rare_words_beside_an_address_by_chance_stay(docs_of):
+    """Both made-up words are equally rare; the owner's comes back beside and near the address."""
+    common = "the end of the tale and write to the rest "
+    texts = [f"Florquin wrote {prose(1, 60)} write to the Florquin florq@mail.example brindlewort and write to the end",
+             f"a brindlewort {prose(3, 60)}", f"Florquin {prose(4, 60)}", common * 50_000]
+    clean = {r.doc_id: r.text for r in privacy.sanitise(docs_of(texts)).collect()}
+    assert clean[1] == texts[1]
+    assert clean[0].count("[TERM]") == 2 and "brindlewort" in clean[0] and clean[2].startswith("[TERM] ")
+
+
 def luhn(digits: str) -> bool:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 

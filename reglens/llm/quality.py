@@ -25,6 +25,11 @@ WINDOW = 5
 MEASURES = {"word_length": 0.3, "marks_per_word": 0.02, "dup_line_share": 0.02, "repeat_share": 0.02}
 #: Measures of which a text can have too little; none has too few repetitions or marks.
 TWO_SIDED = {"word_length"}
+#: What a share counts, of how many.  A short text has few, so its count may
+#: exceed the limit by ``CHANCE`` standard deviations.  Repeated windows aren't
+#: here: they come in runs and never by chance.
+COUNTED = {"marks_per_word": ("n_marks", "n_words"), "dup_line_share": ("n_dup_lines", "n_lines")}
+CHANCE = 3.0
 #: A group of fewer documents uses a wider group's limits.
 LEAST_GROUP = 200
 
@@ -116,6 +121,16 @@ def adaptive_limits(measured: DataFrame, spread: float, lang_col: str, source_co
     return joined.select(F.col("lang").alias("__lang"), F.col("source").alias("__source"), *limits)
 
 
+def _within(m: str) -> Column:
+    """Whether a document's measure ``m`` is no higher than usual."""
+    high = F.col(f"{m}_high")
+    if m not in COUNTED:
+        return F.col(m) <= high
+    count, of = COUNTED[m]
+    expected = high * F.col(of)
+    return F.col(count) <= expected + CHANCE * F.sqrt(expected)
+
+
 def judge_quality(docs: DataFrame, spread: float = 5.0, least_words: int = 10, most_repeated: float = 0.2,
                   id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                   source_col: str = "source") -> DataFrame:
@@ -139,7 +154,7 @@ def judge_quality(docs: DataFrame, spread: float = 5.0, least_words: int = 10, m
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     usual = F.lit(True)
     for m in MEASURES:
-        usual &= F.coalesce(F.col(m) <= F.col(f"{m}_high"), F.lit(True))
+        usual &= F.coalesce(_within(m), F.lit(True))
         if m in TWO_SIDED:
             usual &= F.coalesce(F.col(m) >= F.col(f"{m}_low"), F.lit(True))
     return judged.select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -338,6 +338,16 @@ def test_quality_limits_take_effect_below_the_fixed_rule(docs_of):
     assert all(got[i].kept for i in [*range(250), *range(501, 521)])
 
 
+def test_short_texts_may_exceed_limits_by_chance(docs_of):
+    """The same share of marks is chance among 12 words and unusual among 600."""
+    def marked(seed, n):
+        return " ".join(w + "," * (i % 3 == 0) for i, w in enumerate(prose(seed, n).split()))
+    usual = [" ".join(w + "." * (i % 10 == 9) for i, w in enumerate(prose(s, 120).split())) for s in range(250)]
+    got = by_id(quality.judge_quality(docs_of([marked(500, 12), marked(501, 600), *usual])))
+    assert (got[0].kept, got[1].kept, got[1].base_failed) == (True, False, False)
+    assert all(got[2 + i].kept for i in range(250))
+
+
 # -- token counts ----------------------------------------------------------
 
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])

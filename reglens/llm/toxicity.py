@@ -107,13 +107,17 @@ def fit(texts: list[str], toxic: list[int], identity_terms: tuple[tuple[str, ...
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, sample_chars: int = 20_000,
-                 id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+                 id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+                 identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS, penalty: float = 1.0) -> ToxicityModel:
     """Fit a model on a random sample of labelled documents.
 
     The sample has at most ``sample_rows`` texts of at most ``sample_chars``
     characters, which bounds what the driver holds.  Documents without a text or
-    label are left out.  No labelled documents give a model that finds nothing
-    toxic.
+    label are left out, and repeated rows count as often as they occur.  No
+    labelled documents give a model that finds nothing toxic.
+
+    ``identity_terms`` are the names of groups, in lower case, each beside others
+    of its kind, and ``penalty`` is the weight of score changes when they are swapped.
     """
     labelled = labels.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("__id"), F.col(label_col).cast("int").alias("__toxic"))
@@ -121,7 +125,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, sa
     drawn = labelled.orderBy(order, "__id").limit(2 * sample_rows)
     rows = (docs.where(F.length(text_col).between(1, sample_chars)).join(F.broadcast(drawn), F.col(id_col) == F.col("__id"))
                 .select(text_col, "__toxic", order.alias("order")).orderBy("order", text_col).limit(sample_rows).collect())
-    return fit([r[0] for r in rows], [r[1] for r in rows])
+    return fit([r[0] for r in rows], [r[1] for r in rows], identity_terms, penalty)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from reglens.operators import supply_chain
+from reglens.operators import reach, supply_chain
 from reglens.plans import analytics
 
 
@@ -87,6 +87,36 @@ def test_takeover_reach(spark, request, scale):
     assert sorted(map(tuple, analytics.takeover_reach(spark, folder).collect())) == sorted(want)
 
 
+def test_takeover_of_packages_in_a_circle(spark, monkeypatch):
+    """Two circles, each with packages before and behind it; the search may not pass every owner to every package."""
+    n, edges = 150, []
+    for base in (0, 1000):
+        edges += [(base + i, base + (i + step) % n) for i in range(n) for step in (1, 7, 30)]
+        edges += [(base + 400, base), (base + 401, base + 400), (base + 5, base + 500), (base + 401, base + 501), (base + 501, base + 500)]
+    packages = sorted({p for edge in edges for p in edge})
+    owners = [(0, p // 3, p) for p in packages] + [(1, 7, 500), (1, 7, 1003), (1, 8, 77777)]
+    passed, observed = [], reach.persist_observed
+
+    def counted(df, **metrics):
+        written, seen = observed(df, **metrics)
+        passed.append(seen.get("added", 0))
+        return written, seen
+
+    monkeypatch.setattr(reach, "persist_observed", counted)
+    deps = spark.createDataFrame([(*edge, 0, False) for edge in edges], "version_id bigint, crate_id bigint, kind bigint, optional boolean")
+    defaults = spark.createDataFrame([(p, p) for p in packages], "crate_id bigint, version_id bigint")
+    got = supply_chain.takeover_reach(spark.createDataFrame(owners, "owner_kind bigint, owner_id bigint, crate_id bigint"), deps, defaults)
+    out, owned = defaultdict(set), defaultdict(set)
+    for a, b in edges:
+        out[a].add(b)
+    for kind, owner, p in owners:
+        owned[kind, owner].add(p)
+    needs = {p: reached(p, out) for p in packages}
+    want = [(*owner, len(has), sum(1 for p, n in needs.items() if p not in has and n & has)) for owner, has in owned.items()]
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+    assert sum(passed) < 10 * len(packages)
+
+
 def companions(uses, most=10):
     users = defaultdict(set)
     for package, user in uses:

@@ -118,18 +118,29 @@ def release_uptake(versions: DataFrame, fact: DataFrame) -> DataFrame:
         F.datediff("takeover", "published").cast("bigint").alias("days"))
 
 
-def _admits(comparator: Column, release: Column) -> Column:
-    """Whether one comparator such as ``^1.2`` admits a stable release, given as
-    the array of its three numbers.  Only the numbers that are written count."""
+def _comparators(req: str) -> Column:
+    return F.filter(F.split(F.regexp_replace(req, r"\s", ""), ","), lambda c: c != "")
+
+
+def _parts(comparator: Column) -> tuple[Column, Column, Column, Column, Column]:
+    """Of one comparator such as ``^1.2``: its operator, its text after that, its
+    numbers, whether it names a pre-release, and how many numbers ``^`` fixes."""
     operator = F.regexp_extract(comparator, r"^([<>=^~]*)", 1)
     written = F.regexp_extract(comparator, r"^[<>=^~]*([0-9.*]*)", 1)
     wanted = F.transform(F.regexp_extract_all(written, F.lit("[0-9]+"), 0), lambda n: n.try_cast("bigint"))
+    leading = F.array_position(F.transform(wanted, lambda n: n != 0), True).cast("int")
+    fixed = F.when(leading > 0, leading).otherwise(F.size(wanted))
+    return operator, written, wanted, comparator.rlike(r"^[^+]*-"), fixed
+
+
+def _admits(comparator: Column, release: Column) -> Column:
+    """Whether one comparator such as ``^1.2`` admits a stable release, given as
+    the array of its three numbers.  Only the numbers that are written count."""
+    operator, written, wanted, before, fixed = _parts(comparator)
     given = F.slice(release, F.lit(1), F.size(wanted))
     # A pre-release ranks just below its release.
-    rank = F.when(comparator.rlike(r"^[^+]*-"), F.lit(0)).otherwise(F.lit(1)).cast("bigint")
+    rank = F.when(before, F.lit(0)).otherwise(F.lit(1)).cast("bigint")
     low, own = F.concat(wanted, F.array(rank)), F.concat(given, F.array(F.lit(1).cast("bigint")))
-    leading = F.array_position(F.transform(wanted, lambda n: n != 0), True).cast("int")
-    fixed = F.when(leading > 0, leading).otherwise(F.size(wanted))
 
     def same(n: Column) -> Column:
         return F.slice(given, F.lit(1), n) == F.slice(wanted, F.lit(1), n)
@@ -149,8 +160,42 @@ def admits_release(req: str, release: str) -> Column:
     All comparators of a requirement must hold.  One with an unknown operator
     is not known to exclude anything.
     """
-    comparators = F.filter(F.split(F.regexp_replace(req, r"\s", ""), ","), lambda c: c != "")
-    return F.forall(comparators, lambda c: F.coalesce(_admits(c, F.col(release)), F.lit(True)))
+    return F.forall(_comparators(req), lambda c: F.coalesce(_admits(c, F.col(release)), F.lit(True)))
+
+
+def _bounds(comparator: Column) -> Column:
+    """The stable releases that one comparator admits: from ``low`` on and before
+    ``high``, NULL being no bound.  A bound is an array of one to three numbers,
+    which comes before every release that begins with it.  ``plain`` is false
+    for numbers that bounds can't express: a fourth one, or a huge one."""
+    operator, written, wanted, before, fixed = _parts(comparator)
+    size = F.size(wanted)
+
+    def after(n: Column) -> Column:
+        """Where the releases end that share the first ``n`` numbers."""
+        return F.concat(F.slice(wanted, F.lit(1), F.greatest(n - 1, F.lit(0))), F.array(F.try_add(F.get(wanted, n - 1), F.lit(1))))
+
+    beyond = F.when(before, wanted).otherwise(after(size))
+    exact = (operator == "=") | ((operator == "") & written.contains("*"))
+    low = F.when((size > 0) & operator.isin("=", ">=", "~", "", "^"), wanted).when((size > 0) & (operator == ">"), beyond)
+    high = F.when(size > 0, F.when(exact | (operator == "<="), beyond).when(operator == "<", wanted)
+                             .when(operator == "~", after(F.least(size, F.lit(2)))).when(operator.isin("", "^"), after(fixed)))
+    plain = (size <= 3) & F.forall(wanted, lambda n: F.coalesce(n < 10 ** 18, F.lit(False)))
+    return F.struct(low.alias("low"), high.alias("high"), plain.alias("plain"))
+
+
+def requirement_ranges(requirements: DataFrame) -> DataFrame:
+    """Each distinct ``req`` with the ``range`` of stable releases that it admits,
+    for ``in_range``.  Texts are taken apart here, once each, not per release."""
+    bounds = requirements.select("req").distinct().select("req", F.transform(_comparators("req"), _bounds).alias("bounds"))
+    return bounds.select("req", F.struct(F.array_max("bounds.low").alias("low"), F.array_min("bounds.high").alias("high"),
+                                         F.forall("bounds", lambda b: b["plain"]).alias("plain")).alias("range"))
+
+
+def in_range(req: str, release: str) -> Column:
+    """``admits_release`` for rows that have the ``range`` of their requirement."""
+    inside = F.coalesce(F.col(release) >= F.col("range.low"), F.lit(True)) & F.coalesce(F.col(release) < F.col("range.high"), F.lit(True))
+    return F.when(F.col("range.plain"), inside).otherwise(admits_release(req, release))
 
 
 def outdated_dependencies(dependencies: DataFrame, default_versions: DataFrame, versions: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from reglens.operators import reach, supply_chain
+from reglens.operators.releases import admits_release, in_range, requirement_ranges
 from reglens.plans import analytics
 
 
@@ -143,3 +144,17 @@ def test_packages_with_equal_users(spark):
     for most in (3, 25):
         got = supply_chain.used_together(deps, defaults, most).collect()
         assert sorted(map(tuple, got)) == sorted(companions(uses, most))
+
+
+def test_requirement_ranges_admit_the_same_releases(spark):
+    """Every operator with every length of number, alone and in pairs, against releases around them."""
+    numbers = ["", "*", "0", "1", "1.*", "0.0", "0.2", "1.2", "0.0.0", "0.0.3", "0.2.3", "1.2.3", "1.2.3-rc.1", "1.2.3+b-1", "1.2.3.0",
+               "9223372036854775807", "99999999999999999999"]
+    single = [op + n for op in ("", "^", "~", "=", ">", ">=", "<", "<=", "=>") for n in numbers]
+    reqs = spark.createDataFrame([(r,) for r in [*single, *(f">= 0.2, {r}" for r in single), None]], "req string")
+    reqs = requirement_ranges(reqs.union(reqs))  # one row per text
+    releases = spark.createDataFrame([([a, b, c],) for a in (0, 1, 2) for b in (0, 1, 2, 3) for c in (0, 2, 3, 4)] + [([1, None, 0],)], "release array<bigint>")
+    both = reqs.crossJoin(releases).select(
+        "req", "release", in_range("req", "release").alias("ranged"), admits_release("req", "release").alias("admitted"))
+    assert both.count() == 49 * (2 * len(single) + 1)
+    assert both.where("NOT (ranged <=> admitted)").collect() == []

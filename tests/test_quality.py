@@ -117,3 +117,11 @@ def test_profile_columns_brute_force(spark, sf01):
                 f'SELECT count(*) FILTER (WHERE "{c}" IS NULL), count(DISTINCT "{c}") FROM {table}').fetchone()
             pct, nd = got[(table, c)]
             assert nd == distinct and abs(pct - nulls * 100.0 / n) < 1e-9
+
+
+def test_unique_ids_are_grouped_as_numbers(spark, tmp_path):
+    """A large table's ids aren't turned into text to find the repeated ones."""
+    spark.createDataFrame([(1,), (1,), (1,), (2,), (None,), (None,)], "id bigint").write.parquet(f"{tmp_path}/t")
+    found = quality._unique_metrics(spark.read.parquet(f"{tmp_path}/t"), "stg_dependencies", ["id"])
+    assert sorted(map(tuple, found.collect())) == [("stg_dependencies", "id", "dup_rows", 2), ("stg_dependencies", "id", "dup_values", 1)]
+    assert "cast(id" not in found._jdf.queryExecution().optimizedPlan().toString()

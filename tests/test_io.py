@@ -101,3 +101,24 @@ def test_records_cut_in_ranges(spark, tmp_path):
         many = dump.read_dump_table(spark, f"{tmp_path}/t.csv", range_bytes=size)
         assert sorted(map(tuple, many.collect())) == one and many.columns == ["id", "body", "more"]
         assert many.rdd.getNumPartitions() > len(text) // size
+
+
+def test_large_files_without_line_breaks_in_fields_are_not_cut(spark, tmp_path):
+    """Spark splits such files by itself; one field with a line break or a carriage return changes that."""
+    rows = [(str(i), f'{{""made"": {i}}}') for i in range(300)]
+    for name, more in (("plain", ""), ("broken", '300,"a\nb"\n'), ("returns", '300,"a\rb"\n'), ("blank", " ,x\n \n")):
+        text = "id,body\n" + "".join(f'{i},"{body}"\n' for i, body in rows) + more
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+        df = dump.read_dump_table(spark, f"{tmp_path}/{name}.csv", range_bytes=1000)
+        assert ("MapInArrow" not in df._jdf.queryExecution().optimizedPlan().toString()) == (name == "plain")
+        if name != "blank":
+            want = sorted([(i, body.replace('""', '"')) for i, body in rows] + {"broken": [("300", "a\nb")], "returns": [("300", "a\rb")]}.get(name, []))
+            assert sorted(map(tuple, df.collect())) == want
+
+
+def test_load_dump_into_a_folder_of_each_table(spark, tmp_path):
+    for name in ("users", "teams"):
+        _write(f"{tmp_path}/dump/2024-12-01/data/{name}.csv", "id,name\n1,a\n2,b\n")
+    loaded = dump.load_dump(spark, f"{tmp_path}/dump", f"{tmp_path}/raw", "r1").collect()
+    assert sorted(map(tuple, loaded)) == [("teams", 2), ("users", 2)]
+    assert spark.read.parquet(f"{tmp_path}/raw/users/r1").count() == 2
